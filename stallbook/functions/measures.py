@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.exact import freight_share, quotient
 
+# The type of any sum of money.
+TOTAL = "decimal(20,2)"
+
 
 def lines() -> Column:
     return F.count("*").alias("lines")
@@ -25,6 +28,12 @@ def freight() -> Column:
     return F.sum("freight_value").alias("freight")
 
 
+def summed(totals: DataFrame, *names: str) -> list[Column]:
+    """Sums of columns that are sums already, under the same names and in the same types."""
+    types = dict(totals.dtypes)
+    return [F.expr(f"CAST(sum({name}) AS {types[name]}) AS {name}") for name in names]
+
+
 def freight_totals() -> list[Column]:
     """Sums and counts that can be added across batches, and from which `freight_means` follow."""
     return [lines(), revenue(), freight(), F.count("freight_value").alias("freight_lines")]

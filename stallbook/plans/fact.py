@@ -83,8 +83,4 @@ def _with_buyer(rows: DataFrame, dims: Dimensions, hot: Sequence[int]) -> DataFr
 
 
 def _with_states(rows: DataFrame, dims: Dimensions) -> DataFrame:
-    for zip_column, state in (("customer_zip", "state"), ("seller_zip", "seller_state")):
-        states = dims.dim_geo.selectExpr(f"zip_code_prefix AS {zip_column}", f"state AS {state}")
-        # There are at most 100,000 zips.
-        rows = rows.join(F.broadcast(states), zip_column, "left")
-    return rows
+    return dims.with_state(dims.with_state(rows, "customer_zip"), "seller_zip", "seller_")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.measures import summed
 from stallbook.operators.joins import matching
 from stallbook.operators.keys import ascending, first_per_key, refuse_stored
 from stallbook.operators.rules import accepted
@@ -111,14 +112,8 @@ def refresh_monthly_sales(warehouse: Store, reports: Store) -> None:
     if warehouse.extends(counted, FACT_SALES.name):
         added = sales_by_month(warehouse.read(FACT_SALES.name, since=counted))
         stored = matching(reports.read(MONTHLY_SALES), added.select("year", "month"))
-        months = (
-            stored.unionByName(added)
-            .groupBy("year", "month")
-            .agg(
-                F.sum("lines").alias("lines"),
-                F.sum("revenue").cast(added.schema["revenue"].dataType).alias("revenue"),
-            )
-        )
+        both = stored.unionByName(added)
+        months = both.groupBy("year", "month").agg(*summed(both, "lines", "revenue"))
         reports.upsert(MONTHLY_SALES, months, ["year", "month"])
     else:
         reports.replace(MONTHLY_SALES, sales_by_month(warehouse.read(FACT_SALES.name)))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.functions.geo import great_circle_km
 from stallbook.schema import DIMENSIONS, SALE_COLUMNS, WAREHOUSE_TABLES
 from stallbook.sources.store import Store
 
@@ -22,13 +23,20 @@ class Dimensions:
     def of(cls, store: Store) -> Dimensions:
         return cls(*(store.read(table.name) for table in DIMENSIONS))
 
+    def with_state(self, rows: DataFrame, zip_column: str, prefix: str = "") -> DataFrame:
+        """Add the `state` of a zip, under a name that starts with `prefix`."""
+        return self._with_geo(rows, zip_column, prefix, "state")
+
     def with_position(self, rows: DataFrame, zip_column: str, prefix: str = "") -> DataFrame:
         """Add the `lat` and `lng` of a zip, under names that start with `prefix`."""
-        positions = self.dim_geo.selectExpr(
-            f"zip_code_prefix AS {zip_column}", f"lat AS {prefix}lat", f"lng AS {prefix}lng"
+        return self._with_geo(rows, zip_column, prefix, "lat", "lng")
+
+    def _with_geo(self, rows: DataFrame, zip_column: str, prefix: str, *names: str) -> DataFrame:
+        zips = self.dim_geo.selectExpr(
+            f"zip_code_prefix AS {zip_column}", *(f"{name} AS {prefix}{name}" for name in names)
         )
         # There are at most 100,000 zips.
-        return rows.join(F.broadcast(positions), zip_column, "left")
+        return rows.join(F.broadcast(zips), zip_column, "left")
 
 
 @dataclass(frozen=True)
@@ -53,3 +61,15 @@ class Warehouse(Dimensions):
     def fact_sales(self) -> DataFrame:
         """The sales without the attributes that they carry from the dimensions."""
         return self.sales.select(*SALE_COLUMNS)
+
+    @property
+    def dated_sales(self) -> DataFrame:
+        """The sales whose purchase time is known."""
+        return self.sales.where("purchase_date IS NOT NULL")
+
+    @property
+    def routed_sales(self) -> DataFrame:
+        """The sales with the buyer's and the seller's position, and the `km` between them."""
+        placed = self.with_position(self.sales, "customer_zip")
+        placed = self.with_position(placed, "seller_zip", "seller_")
+        return placed.withColumn("km", great_circle_km("seller_lat", "seller_lng", "lat", "lng"))

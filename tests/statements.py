@@ -1,5 +1,6 @@
 """Which ready-made query computes the same as which SQL statement."""
 
+from stallbook.analytics import queries as analytics
 from stallbook.plans import queries as plans
 from stallbook.quality import queries as quality
 from stallbook.reports import queries as reports
@@ -65,4 +66,19 @@ STATEMENTS = {
     reports.product_bands: "product_bands",
     reports.run_reports: "control_totals",
     reports.scorecard_from_csv: "delivery_scorecard",
+    analytics.state_monthly_growth: "state_monthly_growth",
+    analytics.peak_hours_by_state: "peak_hours_by_state",
+    analytics.sales_cube: "sales_cube",
+    analytics.shipping_lanes: "shipping_lanes",
+    analytics.delivery_performance: "delivery_performance",
+    analytics.zip_state_conflicts: "zip_state_conflicts",
+    analytics.volume_freight_correlation: "volume_freight_correlation",
+    analytics.hub_priorities: "hub_priorities",
+    analytics.buyer_order_history: "buyer_order_history",
+    analytics.retention_cohorts: "retention_cohorts",
+    analytics.buyer_rfm: "buyer_rfm",
+    analytics.seller_scorecard: "seller_scorecard",
+    analytics.category_pairs: "category_pairs",
+    analytics.payment_reconciliation: "payment_reconciliation",
+    analytics.category_review_scores: "category_review_scores",
 }
