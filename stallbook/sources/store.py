@@ -92,16 +92,21 @@ class Store:
         self._extend(name, folder)
         return self._scan(name, [folder])
 
-    def append_screened(self, name: str, rejects: str, screened: DataFrame) -> None:
-        """In one pass, add the accepted rows to one table and the refused rows to another."""
+    def append_screened(self, name: str, rejects: str, screened: DataFrame) -> DataFrame:
+        """`append` the accepted rows, and in the same pass add the refused ones to `rejects`."""
         types = dict(screened.dtypes)
         self._require_types(name, {column: types[column] for column in types if column != REASON})
         self._require_types(rejects, types)
         split = screened.selectExpr("*", f"{REASON} IS NOT NULL AS refused")
         folder = self._write(name, split, "refused")
-        for table, part in ((name, "refused=false"), (rejects, "refused=true")):
-            if files.exists(self.spark, f"{folder}/{part}"):
-                self._extend(table, f"{folder}/{part}")
+        written = files.names_in(self.spark, folder)
+        kept, set_aside = (
+            [f"{folder}/{part}"] if part in written else []
+            for part in ("refused=false", "refused=true")
+        )
+        self._extend(name, *kept)
+        self._extend(rejects, *set_aside)
+        return self._scan(name, kept)
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Remove the rows that match `keys`, rewriting only the files that hold one."""
@@ -174,9 +179,9 @@ class Store:
         if wrong:
             raise TypeError(f"Rows for {name} must have the columns {wrong}")
 
-    def _extend(self, name: str, path: str) -> None:
+    def _extend(self, name: str, *paths: str) -> None:
         with self._extending:
-            self._tables[name] = self._tables[name]._replace(paths=[*self.paths(name), path])
+            self._tables[name] = self._tables[name]._replace(paths=[*self.paths(name), *paths])
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = self._folders.new(f"{self.root}/{name}")

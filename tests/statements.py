@@ -5,6 +5,7 @@ from stallbook.plans import queries as plans
 from stallbook.quality import queries as quality
 from stallbook.reports import queries as reports
 from stallbook.sources import queries as sources
+from stallbook.streaming import queries as streaming
 
 STATEMENTS = {
     sources.record_fields: "record_fields",
@@ -81,4 +82,11 @@ STATEMENTS = {
     analytics.category_pairs: "category_pairs",
     analytics.payment_reconciliation: "payment_reconciliation",
     analytics.category_review_scores: "category_review_scores",
+    streaming.csv_ingest: "file_account",
+    streaming.fact_sales: "fact_sales",
+    streaming.monthly_sales: "monthly_sales",
+    streaming.state_logistics: "diagnosed_states",
+    streaming.hourly_orders: "hourly_orders",
+    streaming.order_line_join: "matched_lines",
+    streaming.repeat_buyers: "repeat_buyers",
 }
