@@ -14,7 +14,7 @@ from stallbook.analytics import (
     sketches,
     trends,
 )
-from stallbook.plans.build import export_warehouse
+from stallbook.plans.build import warehouse_of
 from stallbook.plans.staging import staged_export
 from stallbook.schema import GEOLOCATION, ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS
 from stallbook.session import scratch_folder
@@ -23,84 +23,84 @@ from stallbook.sources.store import Store
 
 def state_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's revenue by month, with growth on the month and the year before."""
-    return trends.state_monthly_growth(export_warehouse(spark, data_dir))
+    return trends.state_monthly_growth(warehouse_of(spark, data_dir))
 
 
 def peak_hours_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest hour of each state and weekday."""
-    return trends.peak_hours_by_state(export_warehouse(spark, data_dir))
+    return trends.peak_hours_by_state(warehouse_of(spark, data_dir))
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals for every combination of month, state and category."""
-    return trends.sales_cube(export_warehouse(spark, data_dir))
+    return trends.sales_cube(warehouse_of(spark, data_dir))
 
 
 def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, freight and distance between each seller state and buyer state."""
-    return logistics.shipping_lanes(export_warehouse(spark, data_dir))
+    return logistics.shipping_lanes(warehouse_of(spark, data_dir))
 
 
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days to delivery and missed promises for each buyer state."""
     orders = staged_export(spark, data_dir, ORDERS)
-    return logistics.delivery_performance(export_warehouse(spark, data_dir), orders)
+    return logistics.delivery_performance(warehouse_of(spark, data_dir), orders)
 
 
 def zip_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zips sampled in several states, and their sales."""
     samples = staged_export(spark, data_dir, GEOLOCATION)
-    return logistics.zip_state_conflicts(export_warehouse(spark, data_dir), samples)
+    return logistics.zip_state_conflicts(warehouse_of(spark, data_dir), samples)
 
 
 def volume_freight_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How volume and freight share go together across categories and across states."""
-    return logistics.volume_freight_correlation(export_warehouse(spark, data_dir))
+    return logistics.volume_freight_correlation(warehouse_of(spark, data_dir))
 
 
 def hub_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states that most need a depot, each with a zip to put it in."""
-    return hubs.hub_priorities(export_warehouse(spark, data_dir))
+    return hubs.hub_priorities(warehouse_of(spark, data_dir))
 
 
 def hub_site_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The point in each busy state that is nearest to its buyers on average."""
-    return hubs.hub_site_median(export_warehouse(spark, data_dir))
+    return hubs.hub_site_median(warehouse_of(spark, data_dir))
 
 
 def hub_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer zips divided among eight depots, regardless of state borders."""
-    return hubs.hub_clusters(export_warehouse(spark, data_dir))
+    return hubs.hub_clusters(warehouse_of(spark, data_dir))
 
 
 def buyer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's orders in sequence."""
-    return buyers.buyer_order_history(export_warehouse(spark, data_dir))
+    return buyers.buyer_order_history(warehouse_of(spark, data_dir))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new buyers return in later months."""
-    return buyers.retention_cohorts(export_warehouse(spark, data_dir))
+    return buyers.retention_cohorts(warehouse_of(spark, data_dir))
 
 
 def buyer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's scores for recency, frequency and spend."""
-    return buyers.buyer_rfm(export_warehouse(spark, data_dir))
+    return buyers.buyer_rfm(warehouse_of(spark, data_dir))
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seller's sales, parcel profile and standing."""
-    return sellers.seller_scorecard(export_warehouse(spark, data_dir))
+    return sellers.seller_scorecard(warehouse_of(spark, data_dir))
 
 
 def category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that are bought in the same order."""
-    return baskets.category_pairs(export_warehouse(spark, data_dir))
+    return baskets.category_pairs(warehouse_of(spark, data_dir))
 
 
 def copurchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of products that are repeatedly ordered together."""
-    return baskets.copurchase_groups(export_warehouse(spark, data_dir))
+    return baskets.copurchase_groups(warehouse_of(spark, data_dir))
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,21 +112,21 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How buyers rate the orders that include each category."""
     reviews = staged_export(spark, data_dir, REVIEWS)
-    return aftersales.category_review_scores(export_warehouse(spark, data_dir), reviews)
+    return aftersales.category_review_scores(warehouse_of(spark, data_dir), reviews)
 
 
 def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly sketches, and estimate distinct orders, people and sellers from them."""
     store = Store(spark, scratch_folder(spark, "sketches"))
-    sketches.store_monthly_sketches(export_warehouse(spark, data_dir), store)
+    sketches.store_monthly_sketches(warehouse_of(spark, data_dir), store)
     return sketches.approx_entity_counts(store)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five estimated percentiles of each category's prices."""
-    return sketches.approx_price_quantiles(export_warehouse(spark, data_dir))
+    return sketches.approx_price_quantiles(warehouse_of(spark, data_dir))
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products with about a thousandth of all sold lines or more."""
-    return sketches.approx_top_products(export_warehouse(spark, data_dir))
+    return sketches.approx_top_products(warehouse_of(spark, data_dir))

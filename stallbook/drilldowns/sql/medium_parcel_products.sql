@@ -1,0 +1,2 @@
+-- uses: dim_product
+FROM dim_product WHERE product_weight_g >= 2000 AND product_weight_g <= 10000

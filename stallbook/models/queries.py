@@ -25,7 +25,7 @@ from stallbook.models import (
     review_text,
 )
 from stallbook.operators.rules import accepted
-from stallbook.plans.build import export_warehouse
+from stallbook.plans.build import warehouse_of
 from stallbook.plans.dimensions import screen_translated_products
 from stallbook.plans.staging import staged_delivery, staged_export
 from stallbook.schema import ORDERS, PRODUCTS, REVIEWS
@@ -39,7 +39,7 @@ def freight_model(
 ) -> DataFrame:
     """The expected freight of every sale but those charged before `cutoff`, which teach it."""
     products = staged_export(spark, data_dir, PRODUCTS)
-    sales = freight.examples(export_warehouse(spark, data_dir), products)
+    sales = freight.examples(warehouse_of(spark, data_dir), products)
     teaches = _before("purchase_date", cutoff) & F.isnotnull("freight_value")
     model = _saved(spark, freight.fit(sales.where(teaches)), model_location)
     scored = freight.score(model, sales.where(~teaches))
@@ -48,7 +48,7 @@ def freight_model(
 
 def hub_savings_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The freight that a depot at the best site of each costly state would have saved."""
-    wh = export_warehouse(spark, data_dir)
+    wh = warehouse_of(spark, data_dir)
     sales = freight.examples(wh, staged_export(spark, data_dir, PRODUCTS))
     sites = hub_site_median(wh).join(costly_states(wh), "state", "left_semi")
     model, depots = together(spark, [partial(freight.fit, sales), partial(checkpoint, sites)])
@@ -60,7 +60,7 @@ def late_delivery_model(
 ) -> DataFrame:
     """The risk of lateness for orders from `cutoff` on, learned from those delivered by then."""
     staged = staged_export(spark, data_dir, ORDERS)
-    orders = checkpoint(late_delivery.examples(export_warehouse(spark, data_dir), staged))
+    orders = checkpoint(late_delivery.examples(warehouse_of(spark, data_dir), staged))
     earlier = _before("purchase_date", cutoff)
     training = orders.where(earlier & _before("delivered_at", cutoff))
     model = _saved(spark, late_delivery.fit(training), model_location)
@@ -79,7 +79,7 @@ def repeat_buyer_model(
 
     Training ends 90 days or more before that period, so its outcomes were all known by then.
     """
-    people = checkpoint(repeat_buyer.examples(export_warehouse(spark, data_dir)))
+    people = checkpoint(repeat_buyer.examples(warehouse_of(spark, data_dir)))
     training = people.where(_before("purchase_date", train_before))
     model = _saved(spark, repeat_buyer.fit(training), model_location)
     new = ~_before("purchase_date", score_from) & _before("purchase_date", score_before)
@@ -118,12 +118,12 @@ def demand_forecast(
     spark: SparkSession, data_dir: str, start: date = date(2023, 12, 4)
 ) -> DataFrame:
     """Each state's forecast and actual lines for the four weeks from `start`."""
-    return demand.demand_forecast(export_warehouse(spark, data_dir), start)
+    return demand.demand_forecast(warehouse_of(spark, data_dir), start)
 
 
 def next_purchase_offers(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Five offers for each person who bought before `cutoff`."""
-    sales = export_warehouse(spark, data_dir).sales
+    sales = warehouse_of(spark, data_dir).sales
     return offers.next_purchase_offers(sales.where(_before("purchase_date", cutoff)))
 
 

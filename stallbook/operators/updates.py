@@ -31,16 +31,18 @@ def update_from_lookup(
     return update_where(joined, column, F.isnotnull("_old"), F.col("_new")).drop("_old", "_new")
 
 
-def reset_unlisted(
-    rows: DataFrame, column: str, listed: DataFrame, default: str, collation: str | None = None
+def flag_unlisted(
+    rows: DataFrame, column: str, listed: DataFrame, collation: str | None = None
 ) -> DataFrame:
-    """Set `column` to `default` where it is NOT IN the one-column `listed`, as SQL means that.
+    """Add `is_unlisted`: whether `column` is NOT IN the one-column `listed`, as SQL means that.
 
-    A null in the list leaves every row alone, and an empty list resets all rows, nulls included.
+    With a null in the list no row is flagged, and with an empty list all are, nulls included.
     Spark would broadcast a NOT IN subquery whatever its size; an outer join has no such limit.
     """
     names = listed.select(_compared(listed.columns[0], collation).alias("_listed")).distinct()
     lists_null = names.selectExpr("bool_or(_listed IS NULL)").scalar()
     joined = rows.join(names, _compared(column, collation) == F.col("_listed"), "left")
-    unlisted = lists_null.isNull() | (~lists_null & F.isnotnull(column) & F.isnull("_listed"))
-    return update_where(joined, column, unlisted, F.lit(default)).drop("_listed")
+    surely_absent = f"NOT _lists_null AND {column} IS NOT NULL AND _listed IS NULL"
+    return joined.withColumn("_lists_null", lists_null).selectExpr(
+        *rows.columns, f"_lists_null IS NULL OR ({surely_absent}) AS is_unlisted"
+    )

@@ -111,9 +111,10 @@ def export_store(spark: SparkSession, data_dir: str) -> Store:
     return build_warehouse(spark, data_dir, location)
 
 
-def export_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The tables of `export_store`."""
-    return Warehouse.of(export_store(spark, data_dir))
+def warehouse_of(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse published in `folder`, or else that of the export which lies there."""
+    published = Store(spark, folder)
+    return Warehouse.of(published if published.version else export_store(spark, folder))
 
 
 class _Build:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.exact import mean
 from stallbook.operators.keys import refuse_stored
 from stallbook.operators.rules import accepted, refuse, screen
-from stallbook.operators.updates import reset_unlisted, update_from_lookup
+from stallbook.operators.updates import flag_unlisted, update_from_lookup, update_where
 from stallbook.plans.staging import Staged
 from stallbook.schema import (
     CUSTOMERS,
@@ -74,7 +74,9 @@ def translate_categories(
     """
     translated = update_from_lookup(products, CATEGORY, translation, collation)
     english = translation.select("product_category_name_english")
-    return reset_unlisted(translated, CATEGORY, english, DEFAULT_CATEGORY, collation)
+    checked = flag_unlisted(translated, CATEGORY, english, collation)
+    reset = update_where(checked, CATEGORY, F.col("is_unlisted"), F.lit(DEFAULT_CATEGORY))
+    return reset.drop("is_unlisted")
 
 
 def screen_translated_products(staged: Staged) -> DataFrame:

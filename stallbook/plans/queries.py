@@ -320,7 +320,7 @@ def _warehouse_and_delivery(spark: SparkSession, data_dir: str) -> list[Store]:
 
 def _monthly_store(spark: SparkSession, data_dir: str) -> Store:
     store = _scratch_store(spark, "by-month")
-    layout.write_by_month(store, build.export_warehouse(spark, data_dir).fact_sales)
+    layout.write_by_month(store, build.warehouse_of(spark, data_dir).fact_sales)
     return store
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.functions.labels import register_weight_band
-from stallbook.plans.build import export_store, export_warehouse
+from stallbook.plans.build import export_store, warehouse_of
 from stallbook.plans.queries import untranslated_products
 from stallbook.reports import people, products, regions, run, sales
 from stallbook.session import scratch_folder
@@ -17,22 +17,22 @@ from stallbook.sources.catalog import register_view
 
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time span that the sales cover."""
-    return sales.date_range(export_warehouse(spark, data_dir))
+    return sales.date_range(warehouse_of(spark, data_dir))
 
 
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of all sold prices."""
-    return sales.total_revenue(export_warehouse(spark, data_dir))
+    return sales.total_revenue(warehouse_of(spark, data_dir))
 
 
 def entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of orders, customer ids and sellers with a sale."""
-    return sales.entity_counts(export_warehouse(spark, data_dir))
+    return sales.entity_counts(warehouse_of(spark, data_dir))
 
 
 def price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dearest and the cheapest sold line."""
-    return sales.price_range(export_warehouse(spark, data_dir))
+    return sales.price_range(warehouse_of(spark, data_dir))
 
 
 def weight_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,67 +42,67 @@ def weight_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and revenue for each month."""
-    return sales.monthly_sales(export_warehouse(spark, data_dir))
+    return sales.monthly_sales(warehouse_of(spark, data_dir))
 
 
 def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per order."""
-    return sales.average_order_value(export_warehouse(spark, data_dir))
+    return sales.average_order_value(warehouse_of(spark, data_dir))
 
 
 def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sellers with the most revenue."""
-    return people.top_sellers(export_warehouse(spark, data_dir))
+    return people.top_sellers(warehouse_of(spark, data_dir))
 
 
 def orders_per_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders over sellers, idle ones included."""
-    return people.orders_per_seller(export_warehouse(spark, data_dir))
+    return people.orders_per_seller(warehouse_of(spark, data_dir))
 
 
 def category_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's sold lines, classed as low, normal or high."""
-    return products.category_volume(export_warehouse(spark, data_dir))
+    return products.category_volume(warehouse_of(spark, data_dir))
 
 
 def loyal_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten repeat buyers with the most orders."""
-    return people.loyal_customers(export_warehouse(spark, data_dir))
+    return people.loyal_customers(warehouse_of(spark, data_dir))
 
 
 def customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer ids with a sale in each state."""
-    return regions.customers_by_state(export_warehouse(spark, data_dir))
+    return regions.customers_by_state(warehouse_of(spark, data_dir))
 
 
 def category_rank_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's categories, ranked by orders."""
-    return regions.category_rank_by_state(export_warehouse(spark, data_dir))
+    return regions.category_rank_by_state(warehouse_of(spark, data_dir))
 
 
 def weight_band_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and freight of light, medium and heavy parcels."""
-    return products.weight_band_economics(export_warehouse(spark, data_dir))
+    return products.weight_band_economics(warehouse_of(spark, data_dir))
 
 
 def demand_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each busy state's centre of demand."""
-    return regions.demand_centroid(export_warehouse(spark, data_dir))
+    return regions.demand_centroid(warehouse_of(spark, data_dir))
 
 
 def repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of people who ordered more than once."""
-    return people.repeat_rate(export_warehouse(spark, data_dir))
+    return people.repeat_rate(warehouse_of(spark, data_dir))
 
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines by hour of the day."""
-    return sales.hourly_demand(export_warehouse(spark, data_dir))
+    return sales.hourly_demand(warehouse_of(spark, data_dir))
 
 
 def state_logistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register each state's prices and freight as the view `state_logistics`, and read it."""
-    report = regions.state_logistics(export_warehouse(spark, data_dir))
+    report = regions.state_logistics(warehouse_of(spark, data_dir))
     return register_view("state_logistics", report)
 
 
@@ -113,7 +113,7 @@ def logistics_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the categories' key figures as the view `category_scorecard`, and read it."""
-    report = products.category_scorecard(export_warehouse(spark, data_dir))
+    report = products.category_scorecard(warehouse_of(spark, data_dir))
     return register_view("category_scorecard", report)
 
 

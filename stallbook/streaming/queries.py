@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stallbook.plans.build import export_warehouse
+from stallbook.plans.build import warehouse_of
 from stallbook.plans.staging import staged_export
 from stallbook.schema import CSV_RECORDS, FACT_SALES, ORDER_ITEMS, ORDERS, SALE_COLUMNS, Table
 from stallbook.session import scratch_folder
@@ -49,7 +49,7 @@ def hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people who have come back, recognised as their orders arrive."""
-    customers = export_warehouse(spark, data_dir).dim_customer
+    customers = warehouse_of(spark, data_dir).dim_customer
     start = partial(orders.start_repeat_buyers, stream_export(spark, data_dir, ORDERS), customers)
     return _catch_up(spark, start, orders.REPEAT_BUYERS)
 
@@ -67,7 +67,7 @@ def _sales(
         sales.start_sales,
         stream_export(spark, data_dir, ORDER_ITEMS),
         staged_export(spark, data_dir, ORDERS),
-        export_warehouse(spark, data_dir),
+        warehouse_of(spark, data_dir),
         reports=reports,
     )
 

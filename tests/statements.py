@@ -1,6 +1,7 @@
 """Which ready-made query computes the same as which SQL statement."""
 
 from stallbook.analytics import queries as analytics
+from stallbook.drilldowns import catalogue, orders, periods, places, sellers
 from stallbook.plans import queries as plans
 from stallbook.quality import queries as quality
 from stallbook.reports import queries as reports
@@ -89,4 +90,45 @@ STATEMENTS = {
     streaming.hourly_orders: "hourly_orders",
     streaming.order_line_join: "matched_lines",
     streaming.repeat_buyers: "repeat_buyers",
+    orders.all_sales: "fact_sales",
+    orders.order_totals: "order_totals",
+    orders.invoice_lines: "invoice_lines",
+    orders.freight_heavy_lines: "freight_heavy_lines",
+    catalogue.medium_parcel_products: "medium_parcel_products",
+    places.shipment_reach: "shipment_reach",
+    catalogue.category_revenue_shares: "category_revenue_shares",
+    orders.order_sizes: "order_sizes",
+    orders.above_average_orders: "above_average_orders",
+    sellers.seller_city_sales: "seller_city_sales",
+    orders.described_sales: "described_sales",
+    places.buyer_city_sales: "buyer_city_sales",
+    sellers.seller_activity: "seller_activity",
+    catalogue.sold_products: "sold_products",
+    catalogue.lost_categories: "lost_categories",
+    catalogue.category_ranges: "category_ranges",
+    orders.takings_by_payment_type: "takings_by_payment_type",
+    orders.typical_payments: "typical_payments",
+    orders.order_progress: "order_progress",
+    sellers.sellers_per_category: "sellers_per_category",
+    places.state_markets: "state_markets",
+    sellers.category_origins: "category_origins",
+    orders.price_histogram: "price_histogram",
+    orders.split_orders: "split_orders",
+    places.free_shipping: "free_shipping",
+    orders.spend_per_person: "spend_per_person",
+    catalogue.freight_per_kilogram: "freight_per_kilogram",
+    periods.state_rank_by_month: "state_rank_by_month",
+    periods.daily_state_sales: "daily_state_sales",
+    catalogue.products_by_revenue: "products_by_revenue",
+    orders.largest_orders: "largest_orders",
+    periods.yearly_sales: "yearly_sales",
+    periods.seasonal_sales: "seasonal_sales",
+    periods.review_hours: "review_hours",
+    places.demand_grid: "demand_grid",
+    catalogue.listed_categories: "listed_categories",
+    orders.line_freight_shares: "line_freight_shares",
+    catalogue.category_mean_weights: "category_mean_weights",
+    sellers.seller_parcel_mix: "seller_parcel_mix",
+    catalogue.looked_up_products: "looked_up_products",
+    catalogue.blank_categories_defaulted: "blank_categories_defaulted",
 }
