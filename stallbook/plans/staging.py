@@ -58,6 +58,14 @@ def staged_delivery(
     return stage(well_formed(read_delivery(spark, input_dir, feed, blanks)), feed)
 
 
+def open_staging(spark: SparkSession, location: str) -> Store:
+    """The store of a delivery that has been staged and not yet dropped."""
+    staging = Store(spark, location)
+    if not _holds_all_feeds(staging):
+        raise FileNotFoundError(f"No delivery is staged at {location}")
+    return staging
+
+
 def staged_in(staging: Store) -> Staged:
     """The feeds as a staging store holds them."""
     return lambda feed: staging.read(feed.name)
@@ -99,7 +107,7 @@ def stage_delivery(
     """
     staging = Store(spark, location)
     source = delivery_id(spark, input_dir, blanks)
-    if staging.notes.get("source") != source or QUARANTINE.name not in staging:
+    if staging.notes.get("source") != source or not _holds_all_feeds(staging):
         stage_feeds(staging, input_dir, FEEDS, blanks)
         staging.publish(source=source)
     return staging
@@ -166,3 +174,7 @@ def staging_account(staging: Store) -> DataFrame:
             ),
         )
     )
+
+
+def _holds_all_feeds(staging: Store) -> bool:
+    return all(feed.name in staging for feed in FEEDS)

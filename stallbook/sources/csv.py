@@ -40,6 +40,9 @@ _FIELDS = rf"""transform(
                 replace(substr(field, 2, length(field) - 2), '""', '"'),
                 field))"""
 
+# Spark's file reader gives up on a whole file at a record with more fields than this.
+_MAX_FIELDS_IN_FILES = 1_000_000
+
 
 def split_records(records: DataFrame) -> DataFrame:
     """Drop the headers of landing-table records and add `fields` and `ragged` to the rest.
@@ -60,17 +63,20 @@ def read_csv_files(spark: SparkSession, folder: str, feed: Table) -> DataFrame:
     Large files are split over tasks, so `record_no` is unknown. Only a feed with free text may hold
     quoted line breaks, and each of its files is read by a single task.
     """
-    names = ", ".join(feed.columns)
+    names, last = ", ".join(feed.columns), feed.columns[-1]
     rows = spark.read.csv(
         folder,
         schema=", ".join(f"{name} string" for name in [*feed.columns, "_ragged"]),
         columnNameOfCorruptRecord="_ragged",
         header=True,
         escape='"',
+        # Left to guess the line ending, Spark would misread mixed ones and alter those in quotes.
+        lineSep="\n",
         multiLine=any(field.type == "string" and not field.width for field in feed.fields),
+        maxColumns=_MAX_FIELDS_IN_FILES,
         pathGlobFilter=f"*{feed.name}*.{{csv,csv.*}}",
         recursiveFileLookup=True,
-    )
+    ).withColumn(last, F.regexp_replace(last, r"\r\z", ""))
     fields = ", ".join(f"coalesce({name}, '')" for name in feed.columns)
     verbatim = "'ignoreLeadingWhiteSpace', 'false', 'ignoreTrailingWhiteSpace', 'false'"
     return rows.selectExpr(
@@ -78,8 +84,8 @@ def read_csv_files(spark: SparkSession, folder: str, feed: Table) -> DataFrame:
         f"'{feed.name}' AS feed",
         "_metadata.file_name AS file_name",
         "CAST(NULL AS int) AS record_no",
-        f"timestampadd(SECOND, unix_seconds(_metadata.file_modification_time),"
-        f" {TIME} '1970-01-01') AS received_at",
+        "timestampadd(SECOND, unix_seconds(_metadata.file_modification_time),"
+        " TIMESTAMP_NTZ '1970-01-01') AS received_at",
         f"coalesce(_ragged, to_csv(struct({names}), map('escape', '\"', {verbatim}))) record_text",
         f"if(_ragged IS NULL, array({fields}), NULL) AS fields",
         "_ragged IS NOT NULL AS ragged",

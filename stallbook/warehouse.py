@@ -12,8 +12,18 @@ from stallbook.schema import DIMENSIONS, SALE_COLUMNS, WAREHOUSE_TABLES
 from stallbook.sources.store import Store
 
 
+def warehouse_store(spark: SparkSession, location: str) -> Store:
+    """The store of an existing warehouse."""
+    store = Store(spark, location)
+    if not all(table.name in store for table in WAREHOUSE_TABLES):
+        raise FileNotFoundError(f"No warehouse has been published at {location}")
+    return store
+
+
 @dataclass(frozen=True)
 class Dimensions:
+    """Zips, products, customers and sellers, each with a unique key that is never null."""
+
     dim_geo: DataFrame
     dim_product: DataFrame
     dim_customer: DataFrame
@@ -52,10 +62,7 @@ class Warehouse(Dimensions):
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Warehouse:
         """The version now published at `location`. Later loads do not change what it reads."""
-        store = Store(spark, location)
-        if not all(table.name in store for table in WAREHOUSE_TABLES):
-            raise FileNotFoundError(f"No warehouse has been published at {location}")
-        return cls.of(store)
+        return cls.of(warehouse_store(spark, location))
 
     @property
     def fact_sales(self) -> DataFrame:

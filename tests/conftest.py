@@ -3,7 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from stallbook.plans.build import export_store, warehouse_of
 from stallbook.session import start_session
+from stallbook.sources.store import Store
+from tests.markets import TINY, dirty_market, write_market
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +30,44 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def dirty_dir(tmp_path_factory):
+    return write_market(tmp_path_factory.mktemp("dirty"), dirty_market(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_market(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def tiny_dir(tmp_path_factory):
+    return write_market(tmp_path_factory.mktemp("tiny"), TINY)
+
+
+@pytest.fixture(scope="session")
+def tiny(spark, tiny_dir):
+    return warehouse_of(spark, tiny_dir)
+
+
+@pytest.fixture
+def tiny_store(spark, tiny_dir, tmp_path):
+    """The tiny warehouse as a store that the test may change."""
+    return export_store(spark, tiny_dir).branch(str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "a store"))

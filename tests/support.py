@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+import io
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pytest
 
+from stallbook.crosscheck import duckdb_sql
 from stallbook.schema import CSV_RECORDS, FEEDS
 from stallbook.sources.export import export_name, export_path
 
@@ -18,6 +20,12 @@ _SPARK_TYPES = {
     "TIMESTAMP": "timestamp_ntz",
 }
 
+# Makes small data behave like large data: joins shuffle, and partitions are not merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def duckdb_over(data_dir):
     """A DuckDB connection with a view for each table of a data folder."""
@@ -38,6 +46,25 @@ def rows_of(frame, *columns):
     return in_order((frame.select(*columns) if columns else frame).collect())
 
 
+def as_text(frame):
+    """The rows in the order that they come, as in 'a 1.50; b None'."""
+    return "; ".join(" ".join(map(str, row)) for row in frame.collect())
+
+
+def final_plan(frame):
+    """The physical plan that ran."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def sql_rows(data_dir, name):
+    """The rows of one of the library's SQL statements, as a pandas DataFrame."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(duckdb_sql(name)).df()
+
+
 def assert_matches_sql(frame, data_dir, sql):
     """Same columns, types and rows. Only doubles may differ, and only by rounding noise."""
     with duckdb_over(data_dir) as connection:
@@ -68,3 +95,14 @@ def settings(spark, changes):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def groups_of(edges):
+    """The sets of nodes that the edges connect."""
+    group = {}
+    for a, b in edges:
+        smaller, larger = sorted((group.setdefault(a, {a}), group.setdefault(b, {b})), key=len)
+        if smaller is not larger:
+            larger |= smaller
+            group.update(dict.fromkeys(smaller, larger))
+    return {frozenset(members) for members in {id(g): g for g in group.values()}.values()}
