@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import HOT_ROWS, hot_keys, salted_join
-from stallbook.session import checkpoint
+from stallbook.session import checkpoint, written
 
 _ITEMS_PER_CHUNK = 1000
 
@@ -86,7 +86,7 @@ def _walk_down(
 
 def _distinct_pairs(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return checkpoint(ordered.distinct())
+    return written(ordered.distinct())
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, hot: Sequence[int]) -> DataFrame:

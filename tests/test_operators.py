@@ -112,7 +112,7 @@ def test_running_aggregates_carry_across_slices(large, group):
 
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     rng = random.Random(0)
-    edges = [(f"chain{n:04}", f"chain{n + 1:04}") for n in range(1000)]
+    edges = [(f"chain{n:05}", f"chain{n + 1:05}") for n in range(50_000)]
     edges += [("star", f"ray{n}") for n in range(300)]
     edges += [tuple(f"n{n}" for n in rng.sample(range(500), 2)) for _ in range(300)]
     components = connected_components(spark.createDataFrame(edges, "a string, b string"))
