@@ -38,7 +38,7 @@ def costly_states(wh: Warehouse) -> DataFrame:
 
 
 def hub_priorities(wh: Warehouse) -> DataFrame:
-    """The costly states, ranked by freight share, each with the zip nearest its centre of demand."""
+    """The costly states by freight share, each with the zip nearest its centre of demand."""
     states = costly_states(wh).join(demand_centroid(wh).drop("lines"), "state")
     zips = wh.dim_geo.dropna().withColumnsRenamed({"lat": "zip_lat", "lng": "zip_lng"})
     km = great_circle_km("lat", "lng", "zip_lat", "zip_lng")

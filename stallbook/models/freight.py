@@ -21,7 +21,7 @@ _MAX_KG, _MAX_PRICE, _MAX_FREIGHT = 100, 10_000, 1_000
 
 
 def examples(wh: Warehouse, products: DataFrame) -> DataFrame:
-    """Every sale with its price, parcel and distance as features. `products` are the staged ones."""
+    """Every sale with its price, parcel and distance as features; `products` must be staged."""
     sizes = products.selectExpr(
         "product_id",
         "double(product_length_cm) * product_height_cm * product_width_cm AS volume_cm3",
@@ -47,11 +47,11 @@ def depot_savings(
 ) -> DataFrame:
     """The freight that each depot (state, lat, lng) would have saved, the best depot first.
 
-    `sales` are `examples`. A line bound for the depot's state may travel to the depot in bulk, where
-    a kilometre costs `trunk_rate` of a parcel kilometre, and on from there as a parcel. It does so
-    only if the learned tariff makes that cheaper, and its real charge falls by the same share as
-    the predicted one. Lines without a charge or a distance save nothing. The cost of running the
-    depot is not included.
+    `sales` are `examples`. A line bound for the depot's state may travel to the depot in bulk,
+    where a kilometre costs `trunk_rate` of a parcel kilometre, and on from there as a parcel. It
+    does so only if the learned tariff makes that cheaper, and its real charge falls by the same
+    share as the predicted one. Lines without a charge or a distance save nothing. The cost of
+    running the depot is not included.
     """
     sites = depots.selectExpr("state", "lat AS depot_lat", "lng AS depot_lng")
     # A state has one depot, and there cannot be more states than the 100,000 zips.

@@ -22,8 +22,8 @@ def next_purchase_offers(history: DataFrame, k: int = 5, min_confidence: float =
     product scores the summed confidence of the rules that lead to it from what the person has, and
     equal scores, no score included, go to the product with more buyers.
 
-    A product has at most two neighbours per buyer, hence at most 2 / `min_confidence` rules, and the
-    work for a person is linear in the length of their history.
+    A product has at most two neighbours per buyer, hence at most 2 / `min_confidence` rules, and
+    the work for a person is linear in the length of their history.
     """
     first_bought = history.groupBy(PERSON, "product_id").agg(
         F.expr("min(struct(purchase_date, order_id, order_item_id)) AS moment"), F.expr("1 AS one")
@@ -38,8 +38,9 @@ def next_purchase_offers(history: DataFrame, k: int = 5, min_confidence: float =
         ).selectExpr(PERSON, "product_id", "had_before", "last_step.product_id AS previous")
     )
     # A person who has n products is sure to lack k of the n + k most popular.
+    next_place = f"had_before + {k}"
     places = owned.selectExpr(
-        PERSON, f"explode(sequence(if(had_before = 0, 0, had_before + {k}), had_before + {k})) place"
+        PERSON, f"explode(sequence(if(had_before = 0, 0, {next_place}), {next_place})) AS place"
     )
     charts, hot_products, hot_places = together(
         history.sparkSession,

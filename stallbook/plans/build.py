@@ -107,8 +107,8 @@ def export_store(spark: SparkSession, data_dir: str) -> Store:
     The first call builds it in the shared scratch folder. Later calls find it built, unless the
     export's files have changed. Jobs that would change it must take a `branch`.
     """
-    location = application_folder(spark, f"warehouse-{files.digest(data_dir)}")
-    return build_warehouse(spark, data_dir, location)
+    with application_folder(spark, f"warehouse-{files.digest(data_dir)}") as location:
+        return build_warehouse(spark, data_dir, location)
 
 
 def warehouse_of(spark: SparkSession, folder: str) -> Warehouse:

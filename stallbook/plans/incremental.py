@@ -70,7 +70,8 @@ def replay_rejected_lines(
     """Move the rejected lines that have become valid into the fact, as one published change.
 
     `orders` holds each order that is known by now, once. A line whose key is in the fact already
-    stays rejected, so a second replay recovers nothing. Returns the new sales with their old reason.
+    stays rejected, so a second replay recovers nothing. Returns the new sales, each with the
+    reason that it had.
     """
     lines = warehouse.read(rejects.name).withColumnRenamed(REASON, "old_reason")
     wanted = checkpoint(orders.join(lines.select("order_id").distinct(), "order_id", "left_semi"))

@@ -62,8 +62,9 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered records that staging set aside, with their origin, reason and text."""
-    return _staged_delivery(spark, data_dir).read(staging.QUARANTINE.name)
+    """Stage the delivery, and read back the records set aside, with origin, reason and text."""
+    staged = staging.stage_delivery(spark, data_dir, scratch_folder(spark, "staging"))
+    return staged.read(staging.QUARANTINE.name)
 
 
 def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,8 +309,8 @@ def _own_warehouse(spark: SparkSession, data_dir: str) -> Store:
 
 def _staged_delivery(spark: SparkSession, data_dir: str) -> Store:
     """Staged once per application, like the warehouse of `export_store`."""
-    location = application_folder(spark, f"staging-{digest(data_dir)}")
-    return staging.stage_delivery(spark, data_dir, location)
+    with application_folder(spark, f"staging-{digest(data_dir)}") as location:
+        return staging.stage_delivery(spark, data_dir, location)
 
 
 def _warehouse_and_delivery(spark: SparkSession, data_dir: str) -> list[Store]:

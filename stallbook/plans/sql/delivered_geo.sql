@@ -1,8 +1,10 @@
 -- uses: delivered_geolocation
 WITH totals AS (
     SELECT geolocation_zip_code_prefix AS zip_code_prefix, geolocation_state AS state,
-           (sum(geolocation_lat) * 100000000)::HUGEINT AS y, nullif(count(geolocation_lat), 0) AS ny,
-           (sum(geolocation_lng) * 100000000)::HUGEINT AS x, nullif(count(geolocation_lng), 0) AS nx
+           (sum(geolocation_lat) * 100000000)::HUGEINT AS y,
+           nullif(count(geolocation_lat), 0) AS ny,
+           (sum(geolocation_lng) * 100000000)::HUGEINT AS x,
+           nullif(count(geolocation_lng), 0) AS nx
     FROM delivered_geolocation
     GROUP BY ALL
 )

@@ -1,6 +1,6 @@
--- uses: record_fields, screened_customers, screened_geolocation, screened_order_items, screened_payments
+-- uses: screened_customers, screened_geolocation, screened_order_items, screened_payments
 -- uses: screened_reviews, screened_orders, screened_products, screened_sellers
--- uses: screened_translation, feed_names
+-- uses: screened_translation, record_fields, feed_names
 SELECT record_id, 'ragged' AS reason FROM record_fields JOIN feed_names USING (feed) WHERE ragged
 UNION ALL SELECT record_id, reason FROM screened_customers
 UNION ALL SELECT record_id, reason FROM screened_geolocation

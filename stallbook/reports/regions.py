@@ -55,7 +55,7 @@ def diagnose_states(
     low: float = OPTIMIZABLE_FROM,
     high: float = OPTIMIZABLE_TO,
 ) -> DataFrame:
-    """Judge the rows of `state_logistics` with more than `above` lines, costliest first."""
+    """Label the rows of `state_logistics` with more than `above` lines, costliest first."""
     diagnosis = freight_diagnosis(F.col("freight_pct"), low, high)
     return (
         logistics.where(F.col("lines") > above)

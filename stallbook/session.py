@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -18,15 +20,24 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting when the measured partitions are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Write accepted and refused rows side by side, instead of sorting them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A stream that runs for months would otherwise keep the checkpoints of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state never expires here, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
 _MAX_CONCURRENT_JOBS = 10
 
+_folder_locks: dict[str, threading.Lock] = {}
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended `SETTINGS`. The jobs give the same results without them."""
@@ -51,14 +62,17 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def application_folder(spark: SparkSession, name: str) -> str:
-    """A shared path that stays the same throughout this Spark application, and for no other."""
-    return f"{shared_folder(spark)}/stallbook-{spark.sparkContext.applicationId}/{name}"
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A shared path that nothing has used yet."""
-    return application_folder(spark, f"{purpose}-{uuid.uuid4().hex}")
+    return f"{_application_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def application_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A shared path that stays the same throughout this application, for one thread at a time."""
+    folder = f"{_application_root(spark)}/{name}"
+    with _folder_locks.setdefault(folder, threading.Lock()):
+        yield folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -87,3 +101,7 @@ def together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _application_root(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/stallbook-{spark.sparkContext.applicationId}"

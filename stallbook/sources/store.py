@@ -130,6 +130,11 @@ class Store:
         self.delete(name, self._scan(name, [folder]).select(*key))
         self._extend(name, folder)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has grown in many small steps; the scan packs its files together."""
+        if len(self.paths(name)) > 1:
+            self.replace(name, self.read(name))
+
     def publish(self, **notes: Any) -> None:
         """Show all changes to readers at once. Fails if another writer has published meanwhile."""
         tables = {name: entry._asdict() for name, entry in self._tables.items()}

@@ -39,7 +39,7 @@ def start_hourly_orders(
 ) -> StreamingQuery:
     """Keep the exact number of distinct orders bought in each clock hour."""
     # The state remembers each order and hour. An aggregate, unlike `dropDuplicates`, merges copies
-    # before the shuffle. The clock stands still within a batch, so equal times mark a first arrival.
+    # before the shuffle. The clock stands still within a batch, so equal times mark a newcomer.
     sightings = (
         orders.dropna(subset=["order_id", "order_purchase_timestamp"])
         .withColumn("batch_time", F.current_timestamp())

@@ -11,6 +11,9 @@ from stallbook.functions.measures import summed
 from stallbook.schema import Table
 from stallbook.sources.store import Store
 
+# Every batch adds files, and now and then they are merged so that reading stays cheap.
+BATCHES_PER_COMPACTION = 200
+
 
 def start(
     stream: DataFrame,
@@ -36,6 +39,9 @@ def start(
         store = Store(spark, location)
         if number > store.notes["last_batch"]:
             apply(store, batch)
+            if (number + 1) % BATCHES_PER_COMPACTION == 0:
+                for table in tables:
+                    store.compact(table.name)
             store.publish(last_batch=number)
         else:
             # Spark saves a stream's state only for batches that were computed.

@@ -6,6 +6,7 @@ from stallbook.plans.audit import Audit, LoadRefused, audit_and_publish, audit_s
 from stallbook.plans.dimensions import translate_categories
 from stallbook.plans.fact import hot_ids, screen_lines
 from stallbook.schema import DIM_PRODUCT, ORDER_ITEMS, ORDERS, SELLERS, TRANSLATION
+from stallbook.session import together
 from stallbook.sources.store import Store
 from stallbook.warehouse import Warehouse
 from tests.markets import TINY, frame, write_market
@@ -96,10 +97,14 @@ def test_an_empty_export_cannot_wipe_a_warehouse(spark, tiny_store, empty_dir):
     assert build.warehouse_of(spark, tiny_store.root).sales.count() == 9
 
 
-def test_the_warehouse_of_an_export_follows_its_files(spark, tmp_path):
-    assert build.warehouse_of(spark, write_market(tmp_path, TINY)).sales.count() == 9
+def test_the_warehouse_of_an_export_is_shared_by_threads_and_follows_its_files(spark, tmp_path):
+    def sales():
+        return build.warehouse_of(spark, str(tmp_path)).sales.count()
+
+    write_market(tmp_path, TINY)
+    assert together(spark, [sales, sales]) == [9, 9]
     write_market(tmp_path, TINY | {ORDERS: TINY[ORDERS][:1]})
-    assert build.warehouse_of(spark, str(tmp_path)).sales.count() == 4
+    assert sales() == 4
 
 
 def test_a_loss_of_exactly_the_limit_passes():

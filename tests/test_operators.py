@@ -96,10 +96,8 @@ def test_salting_evens_out_a_key_with_a_third_of_the_rows(large, hot_value):
 @pytest.mark.parametrize("group", [["g"], []])
 def test_running_aggregates_carry_across_slices(large, group):
     rng = random.Random(0)
-    rows = [
-        (rng.choice(["hot", "hot", f"g{rng.randrange(40)}", "z"]), n, rng.choice([None, -5, n % 97]))
-        for n in range(2000)
-    ]
+    names = [rng.choice(["hot", "hot", f"g{rng.randrange(40)}", "z"]) for _ in range(2000)]
+    rows = [(name, n, rng.choice([None, -5, n % 97])) for n, name in enumerate(names)]
     earlier, expected = defaultdict(list), []
     for g, n, value in rows:
         values = earlier[g if group else None]

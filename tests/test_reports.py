@@ -118,7 +118,8 @@ def test_no_report_shuffles_for_a_join_or_leaves_the_jvm(spark, tiny):
 
 
 def test_a_report_reads_only_its_columns(tiny):
-    assert "ReadSchema: struct<purchase_date:timestamp_ntz>" in final_plan(sales.hourly_demand(tiny))
+    plan = final_plan(sales.hourly_demand(tiny))
+    assert "ReadSchema: struct<purchase_date:timestamp_ntz>" in plan
 
 
 def test_a_rerun_replaces_the_written_reports(spark, tiny_store, tiny, tmp_path):

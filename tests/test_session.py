@@ -36,7 +36,7 @@ def test_a_single_machine_gets_one_temporary_folder():
 
 
 def test_a_checkpoint_fixes_the_rows(spark):
-    fixed = checkpoint(spark.range(50).selectExpr("id", "reflect('java.util.UUID', 'randomUUID') u"))
+    fixed = checkpoint(spark.range(50).selectExpr("reflect('java.util.UUID', 'randomUUID')"))
     assert sorted(fixed.collect()) == sorted(fixed.collect())
 
 

@@ -6,7 +6,7 @@ from stallbook.schema import DIM_SELLER
 from stallbook.sources import catalog, files
 from stallbook.sources.store import Store
 from tests.markets import frame
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 
 def pairs(spark, *rows):
@@ -76,6 +76,16 @@ def test_upsert_rewrites_only_the_files_with_its_keys(spark, store):
     assert set(intact) < set(store.read("t").inputFiles())
 
 
+def test_compacting_leaves_fewer_files_and_the_same_rows(spark, store):
+    rows = [(str(n), n) for n in range(3)]
+    for row in rows:
+        store.append("t", pairs(spark, row))
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        store.compact("t")
+    assert len(store.read("t").inputFiles()) == 1
+    assert rows_of(store.read("t")) == rows
+
+
 def test_discard_removes_unpublished_files_only(spark, store):
     store.append("t", pairs(spark, ("x", 1)))
     store.publish()

@@ -44,6 +44,7 @@ def arrivals(spark, tmp_path):
 def run_roughly(arrivals, dirty_dir, monkeypatch):
     """Stream the dirty market in three batches. The second dies before and after it publishes."""
     publish = Store.publish
+    monkeypatch.setattr("stallbook.streaming.sink.BATCHES_PER_COMPACTION", 2)
 
     def dying(after_publishing):
         def die(store, **notes):
