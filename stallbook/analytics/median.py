@@ -5,8 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 _MAX_STEPS = 500
-_HEAVIEST_STARTS = 4
-_GRID_STARTS = 4
+_FURTHER_STARTS = 6
 _COINCIDENT = 1e-12
 _BALANCED = 1e-6
 
@@ -14,28 +13,33 @@ _BALANCED = 1e-6
 def spherical_median(degrees: np.ndarray, weights: np.ndarray) -> tuple[float, float, float]:
     """The latitude and longitude closest on average to the (lat, lng) rows, and that mean angle.
 
-    Within a region there is one minimum. Positions spread over the globe can have several, so the
-    descent starts from the heaviest positions and from the best points of a coarse grid.
+    Positions within 45 degrees of a point have a single minimum. Spread wider they can have more,
+    so the descent then starts from several heavy positions and the best points of a coarse grid.
     """
     if (degrees == degrees[0]).all():
         return float(degrees[0, 0]), float(degrees[0, 1]), 0.0
     points, weights = _unit_vectors(degrees), weights / weights.sum()
 
-    def mean_angle(site: np.ndarray) -> float:
-        return float(weights @ _bearings(site, points)[0])
+    def cost(site: np.ndarray) -> float:
+        return _mean_angle(site, points, weights)
 
-    grid = _unit_vectors(np.mgrid[-80:81:20, -180:180:20].reshape(2, -1).T)
-    starts = [
-        *points[np.argsort(-weights, kind="stable")[:_HEAVIEST_STARTS]],
-        *sorted(grid, key=mean_angle)[:_GRID_STARTS],
-    ]
-    x, y, z = best = min((_descend(start, points, weights) for start in starts), key=mean_angle)
+    heaviest = points[np.argsort(-weights, kind="stable")[:_FURTHER_STARTS]]
+    if (points @ heaviest[0]).min() > np.cos(np.pi / 4):
+        centre = weights @ points
+        starts = [heaviest[0], centre / np.linalg.norm(centre)]
+    else:
+        grid = _unit_vectors(np.mgrid[-80:81:20, -180:180:20].reshape(2, -1).T)
+        starts = [*heaviest, *sorted(grid, key=cost)[:_FURTHER_STARTS]]
+    x, y, z = best = min((_descend(start, points, weights) for start in starts), key=cost)
     lat, lng = np.degrees([np.arctan2(z, np.hypot(x, y)), np.arctan2(y, x)])
-    return float(lat), float(lng), mean_angle(best)
+    return float(lat), float(lng), cost(best)
 
 
 def _descend(site: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Weiszfeld's iteration, with the step of Vardi and Zhang (2000) for a site on a position."""
+    """Weiszfeld's iteration, with the step of Vardi and Zhang (2000) for a site on a position.
+
+    Each step is doubled for as long as that helps, or it would crawl between two similar towns.
+    """
     for _ in range(_MAX_STEPS):
         angles, directions = _bearings(site, points)
         away = angles > _COINCIDENT
@@ -44,12 +48,24 @@ def _descend(site: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.nd
         surplus = strength - weights[~away].sum()
         if surplus < _BALANCED:
             break
+        origin, lowest = site, weights @ angles
         step = surplus / (weights[away] / angles[away]).sum()
-        site = site * np.cos(step) + pull / strength * np.sin(step)
-        site /= np.linalg.norm(site)
+        while True:
+            trial = origin * np.cos(step) + pull / strength * np.sin(step)
+            trial /= np.linalg.norm(trial)
+            cost = _mean_angle(trial, points, weights)
+            if cost >= lowest:
+                break
+            site, lowest, step = trial, cost, 2 * step
+        if site is origin:
+            break
     return site
 
 
+def _mean_angle(site: np.ndarray, points: np.ndarray, weights: np.ndarray) -> float:
+    return float(weights @ _bearings(site, points)[0])
+
+
 def _bearings(site: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The angle from `site` to each point, and the unit direction in which it lies."""
     cosines = points @ site

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.plans import build, incremental, staging
@@ -27,14 +29,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in ready_made_queries().items():
             print(f"{name:40} {inspect.getdoc(query).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("stallbook").setLevel(logging.INFO)
     try:
         result = args.job(SparkSession.getActiveSession() or start_session(), args)
-    except (LoadRefused, FileNotFoundError) as problem:
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(args.rows, truncate=False)
+    except (LoadRefused, FileNotFoundError, AnalysisException) as problem:
         raise SystemExit(f"stallbook: {problem}") from problem
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=False)
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -1,18 +1,14 @@
-"""Linear models over the columns of a DataFrame whose names start with `x_`.
-
-Features are hashed rather than indexed. That needs no pass over the data and no vocabulary, and a
-state or category that first appears at scoring time simply has no effect.
-"""
+"""Linear models over the columns of a DataFrame whose names start with `x_`."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 
 _HASH_BUCKETS = 2**13
@@ -23,38 +19,50 @@ def features(examples: DataFrame) -> list[str]:
 
 
 def fit_amount(examples: DataFrame, label: str) -> PipelineModel:
-    """Least squares on numeric features, solved in one pass over the examples."""
-    encoder = VectorAssembler(inputCols=features(examples), outputCol="features")
-    # The slight penalty keeps the equations solvable when two features coincide.
-    regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
-    training = _with_prior(examples, label, prior_labels=[0], prior_weight=1e-6)
-    return PipelineModel([encoder, regression.fit(encoder.transform(training))])
+    """Least squares on numeric features. The model adds `prediction`, 0 if it had no examples.
+
+    One aggregation gives the sums of products that the solution needs, and the model is a plain
+    formula. Both run as generated code, several times faster than building a vector for each row.
+    """
+    terms = ["1D", *features(examples)]
+    columns = [*terms, "label"]
+    upper = np.triu_indices(len(columns))
+    sums = [f"nvl(sum({columns[i]} * {columns[j]}), 0)" for i, j in zip(*upper)]
+    totals = examples.selectExpr("*", f"double({label}) AS label").selectExpr(*sums).first()
+    products = np.empty((len(columns), len(columns)))
+    products[upper] = products.T[upper] = totals
+
+    # On a common scale, features that are constant or coincide can be told from merely small ones.
+    scale = np.sqrt(products.diagonal()[:-1])
+    scale[scale == 0] = 1
+    equations = products[:-1, :-1] / np.outer(scale, scale)
+    weights = np.linalg.lstsq(equations, products[:-1, -1] / scale, rcond=1e-9)[0] / scale
+    formula = " + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights.tolist(), terms))
+    statement = f"SELECT *, {formula} AS prediction FROM __THIS__"
+    return PipelineModel([SQLTransformer(statement=statement)])
 
 
 def fit_chance(
     examples: DataFrame, label: str, penalty: float, encoders: Sequence[Transformer] = ()
 ) -> PipelineModel:
-    """Logistic regression for a boolean `label`. `encoders` replace the hashing of the features."""
+    """Logistic regression for a boolean `label`, on hashed features unless `encoders` are given.
+
+    Hashing needs no pass over the data and no vocabulary, and a state or category that first
+    appears at scoring time simply has no effect.
+    """
+    names = features(examples)
     encoders = list(encoders) or [
-        FeatureHasher(inputCols=features(examples), outputCol="features", numFeatures=_HASH_BUCKETS)
+        FeatureHasher(inputCols=names, outputCol="features", numFeatures=_HASH_BUCKETS)
     ]
+    observed = examples.selectExpr(*names, f"double({label}) AS label")
+    # With a featureless example of each outcome, a model exists however few the real ones are.
+    blank = ["''" if kind == "string" else "0" for _, kind in observed.dtypes[:-1]]
+    prior = examples.sparkSession.sql(f"SELECT {', '.join(blank)}, explode(array(0, 1))")
+    training = PipelineModel(encoders).transform(observed.union(prior))
     regression = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-4)
-    training = _with_prior(examples, label, prior_labels=[0, 1], prior_weight=1)
-    return PipelineModel([*encoders, regression.fit(PipelineModel(encoders).transform(training))])
+    return PipelineModel([*encoders, regression.fit(training)])
 
 
 def chance() -> Column:
     """The probability that a model of `fit_chance` gives to a true label."""
     return vector_to_array("probability")[1]
-
-
-def _with_prior(
-    examples: DataFrame, label: str, prior_labels: Sequence[int], prior_weight: float
-) -> DataFrame:
-    """Add a featureless example of each label, so that a model exists however few the examples."""
-    names = features(examples)
-    observed = examples.selectExpr(*names, f"double({label}) AS label", "1D AS weight")
-    blank = ["''" if kind == "string" else "0" for _, kind in observed.dtypes[: len(names)]]
-    labels = f"explode(array({', '.join(map(str, prior_labels))}))"
-    prior = examples.sparkSession.sql(f"SELECT {', '.join(blank)}, {labels}, {prior_weight}D")
-    return observed.union(prior)

@@ -8,6 +8,7 @@ has therefore changed nothing that a reader can see. A store has one writer at a
 from __future__ import annotations
 
 import json
+import logging
 import threading
 from collections.abc import Iterable, Sequence
 from typing import Any, NamedTuple
@@ -19,6 +20,8 @@ from stallbook.operators.joins import matching
 from stallbook.schema import REASON, Table
 from stallbook.sources import files
 
+_log = logging.getLogger(__name__)
+
 
 class _Entry(NamedTuple):
     types: dict[str, str]
@@ -142,6 +145,7 @@ class Store:
         files.create_text(self.spark, self._manifest(self.version + 1), manifest)
         self.notes |= notes
         self.version += 1
+        _log.info("Published version %d of %s %s", self.version, self.root, notes or "")
 
     def discard(self) -> None:
         """Give up the unpublished changes and remove the files written for them."""

@@ -17,7 +17,7 @@ from stallbook.functions.labels import freight_diagnosis
 from stallbook.functions.measures import TOTAL, freight_means, freight_totals
 from stallbook.operators.keys import ascending, first_per_key
 from stallbook.operators.rules import accepted, refused
-from stallbook.plans.fact import screen_lines
+from stallbook.plans.fact import hot_ids, screen_lines
 from stallbook.plans.staging import stage
 from stallbook.reports.regions import FEW_LINES
 from stallbook.reports.sales import sales_by_month
@@ -101,8 +101,8 @@ def start_sales(
     orders = checkpoint(orders.select("order_id", "customer_id", "order_purchase_timestamp"))
 
     def apply(store: Store, batch: DataFrame) -> None:
-        winners, lost = _displace(store, checkpoint(stage(batch, ORDER_ITEMS)))
-        screened = screen_lines(winners, orders, dims)
+        winners, lost = _displace(store, stage(batch, ORDER_ITEMS))
+        screened = screen_lines(winners, orders, dims, hot_ids(batch, orders))
         gained = store.append_screened(FACT_SALES.name, REJECTED_LINES.name, screened)
         for report in reports:
             report.update(store, gained, lost)
@@ -121,6 +121,7 @@ def _displace(store: Store, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
     if not store.paths(FACT_SALES.name) and not store.paths(REJECTED_LINES.name):
         return arrived, sales
 
+    arrived = checkpoint(arrived)
     stored = sales.unionByName(rejected, allowMissingColumns=True)
     held = checkpoint(stored.join(arrived.select(*key), key, "left_semi"))
     rivals = held.selectExpr(*ORDER_ITEMS.columns, "false AS is_new").union(

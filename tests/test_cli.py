@@ -23,6 +23,8 @@ def test_build_load_report_and_query(stallbook, dirty_dir, tmp_path):
     staged, loaded = sql_rows(dirty_dir, "reconciled_counts").iloc[0]
     added = len(sql_rows(dirty_dir, "added_sales"))
 
+    with pytest.raises(SystemExit, match="lost more than 0.01"):
+        stallbook("build", dirty_dir, warehouse, "--max-loss", 0.01)
     assert stallbook("build", dirty_dir, warehouse) == [[str(staged), str(loaded), "0"]]
     assert stallbook("load", dirty_dir, warehouse) == [[str(added)]]
     assert stallbook("load", dirty_dir, warehouse) == [["0"]]
@@ -41,6 +43,8 @@ def test_stage_then_build_from_staging(stallbook, dirty_dir, tmp_path):
 
 
 def test_mistakes_end_with_a_plain_message(stallbook, tmp_path):
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        stallbook("build", tmp_path / "typo", tmp_path / "warehouse")
     with pytest.raises(SystemExit, match="No warehouse"):
         stallbook("report", tmp_path / "typo", tmp_path / "reports")
     with pytest.raises(SystemExit, match="No query"):
