@@ -15,6 +15,11 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # These jobs end long before the optimising compiler would pay for itself.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving time exposes any wall-clock time that gets converted.
             "spark.sql.session.timeZone": "America/New_York",
