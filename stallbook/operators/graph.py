@@ -24,7 +24,7 @@ def repeated_links(contents: DataFrame) -> DataFrame:
     the smaller degree of its two ends, so a huge basket or a best seller stays cheap.
     """
     contents = checkpoint(contents.select("basket", "item").distinct())
-    hot = hot_keys(contents.select(F.explode(F.array("basket", "item")).alias("node")), "node")
+    hot = hot_keys(contents, "basket", "item")
     edges = contents
     for side in ("basket", "item"):
         degrees = contents.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
@@ -57,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[tuple[DataFrame, Sequence[int]]] = []
     while remaining := pairs.count():
         both_ways = pairs.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        hot = hot_keys(both_ways, "node") if remaining >= HOT_ROWS else []
+        hot = hot_keys(pairs, "a", "b") if remaining >= HOT_ROWS else []
         node, neighbour = (
             f"struct(xxhash64({name}, {len(merges)}) AS draw, {name} AS id)"
             for name in both_ways.columns

@@ -13,13 +13,14 @@ _MAX_HOT_KEYS = 200
 _MIN_SALTS = 32
 
 
-def hot_keys(rows: DataFrame, key: str | Sequence[str]) -> list[int]:
-    """Hashes of the commonest keys that fill about `HOT_ROWS` rows or more.
+def hot_keys(rows: DataFrame, *keys: str | Sequence[str]) -> list[int]:
+    """Hashes of the commonest values of any of the `keys` that fill about `HOT_ROWS` rows or more.
 
     The counts are estimates. They only decide which task joins a row, never what the join returns.
     """
-    hashes = rows.sample(_SAMPLE_SHARE, seed=0).select(F.xxhash64(*_columns(key)).alias("hash"))
-    hot = hashes.groupBy("hash").count().where(f"count >= {HOT_ROWS * _SAMPLE_SHARE}")
+    hashes = F.explode(F.array(*(F.xxhash64(*_columns(key)) for key in keys))).alias("hash")
+    counts = rows.sample(_SAMPLE_SHARE, seed=0).select(hashes).groupBy("hash").count()
+    hot = counts.where(f"count >= {HOT_ROWS * _SAMPLE_SHARE}")
     return [row.hash for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
 
 

@@ -55,7 +55,7 @@ def build_warehouse(
     written and audited; running it again then publishes that fact.
     """
     warehouse = Store(spark, location)
-    source = files.fingerprint(spark, [export_path(input_dir, feed) for feed in WAREHOUSE_FEEDS])
+    source = _export_id(spark, input_dir)
     if warehouse.notes.get("source") == source:
         return warehouse
 
@@ -107,16 +107,28 @@ def export_store(spark: SparkSession, data_dir: str) -> Store:
     The first call builds it in the shared scratch folder. Later calls find it built, unless the
     export's files have changed. Jobs that would change it must take a `branch`.
     """
-    with application_folder(spark, f"warehouse-{files.digest(data_dir)}") as location:
+    with application_folder(spark, "warehouse", data_dir) as location:
         return build_warehouse(spark, data_dir, location)
 
 
+def export_dimensions(spark: SparkSession, data_dir: str) -> Store:
+    """The four dimensions of `export_store`, for work that need not wait for the fact."""
+    with application_folder(spark, "warehouse", data_dir) as location:
+        build = _Build(Store(spark, location), _export_id(spark, data_dir))
+        build.write_dimensions(partial(staged_export, spark, data_dir))
+        return build.stages
+
+
 def warehouse_of(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse published in `folder`, or else that of the export which lies there."""
     published = Store(spark, folder)
     return Warehouse.of(published if published.version else export_store(spark, folder))
 
 
+def _export_id(spark: SparkSession, input_dir: str) -> str:
+    return files.fingerprint(spark, [export_path(input_dir, feed) for feed in WAREHOUSE_FEEDS])
+
+
 class _Build:
     """The stages of one build. Each returns at once if an earlier run has finished it."""
 
@@ -138,7 +150,7 @@ class _Build:
             load_dimensions(self.stages, staged)
             self.stages.publish()
         # A first build has no sales that its dimensions could contradict, so they can show early.
-        if "source" not in self.warehouse.notes:
+        if FACT_SALES.name not in self.warehouse:
             self.warehouse.create(FACT_SALES)
             self.warehouse.adopt(self.stages, _DIMENSION_TABLES)
             self.warehouse.publish()

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stallbook.operators.joins import hot_keys, salted_join
 from stallbook.operators.rules import refuse
 from stallbook.schema import FACT_SALES, REASON, SALE_COLUMNS
+from stallbook.session import together
 from stallbook.warehouse import Dimensions
 
 BAD_AMOUNT = " OR ".join(
@@ -19,8 +19,14 @@ BAD_AMOUNT = " OR ".join(
 
 def hot_ids(lines: DataFrame, orders: DataFrame) -> list[int]:
     """The orders, products, sellers and customers that would each swamp a task of the joins."""
-    on_lines = _ids(lines, "order_id", "product_id", "seller_id")
-    return hot_keys(on_lines.union(_ids(orders, "customer_id")), "id")
+    on_lines, on_orders = together(
+        orders.sparkSession,
+        [
+            lambda: hot_keys(lines, "order_id", "product_id", "seller_id"),
+            lambda: hot_keys(orders, "customer_id"),
+        ],
+    )
+    return on_lines + on_orders
 
 
 def screen_lines(
@@ -55,17 +61,13 @@ def star_join(sales: DataFrame, dims: Dimensions) -> DataFrame:
 
     This is the slow way to the same values, and so the way to check that the five tables agree.
     """
-    hot = hot_keys(_ids(sales, "customer_id", "product_id", "seller_id"), "id")
+    hot = hot_keys(sales, "customer_id", "product_id", "seller_id")
     goods = _with_product_and_seller(sales.select(*SALE_COLUMNS), dims, hot)
     return _with_states(_with_buyer(goods, dims, hot), dims).select(
         *SALE_COLUMNS, "customer_unique_id", "state", "seller_state", "category", "product_weight_g"
     )
 
 
-def _ids(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.select(F.explode(F.array(*columns)).alias("id"))
-
-
 def _with_product_and_seller(rows: DataFrame, dims: Dimensions, hot: Sequence[int]) -> DataFrame:
     sellers = dims.dim_seller.selectExpr("seller_id", "seller_zip_code_prefix AS seller_zip")
     products = dims.dim_product.selectExpr(

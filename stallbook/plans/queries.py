@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.measures import lines, revenue
-from stallbook.operators.keys import flag_stored
 from stallbook.operators.rules import accepted, refused
 from stallbook.operators.updates import IGNORE_CASE_AND_ACCENTS
 from stallbook.plans import build, dimensions, fact, incremental, inserts, layout, staging
@@ -38,7 +37,6 @@ from stallbook.session import application_folder, scratch_folder, together
 from stallbook.sources import catalog
 from stallbook.sources.csv import read_delivery, well_formed
 from stallbook.sources.export import read_export
-from stallbook.sources.files import digest
 from stallbook.sources.store import Store
 from stallbook.warehouse import Dimensions, Warehouse
 
@@ -217,14 +215,13 @@ def refresh_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after the delivered customers were appended, and appended again."""
-    warehouse = _own_warehouse(spark, data_dir)
-    before = warehouse.at()
+    store = build.export_dimensions(spark, data_dir).branch(scratch_folder(spark, "dimensions"))
+    before = store.at()
     batch = well_formed(read_delivery(spark, data_dir, CUSTOMERS))
     for _ in range(2):
-        inserts.append_ignore(warehouse, DIM_CUSTOMER, batch)
-    name = DIM_CUSTOMER.name
-    customers = flag_stored(warehouse.read(name), before.read(name), DIM_CUSTOMER.key)
-    return customers.selectExpr(*DIM_CUSTOMER.columns, "NOT is_stored AS added")
+        inserts.append_ignore(store, DIM_CUSTOMER, batch)
+    kept, added = before.read(DIM_CUSTOMER.name), store.read(DIM_CUSTOMER.name, since=before)
+    return kept.selectExpr("*", "false AS added").union(added.selectExpr("*", "true"))
 
 
 def append_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,7 +306,7 @@ def _own_warehouse(spark: SparkSession, data_dir: str) -> Store:
 
 def _staged_delivery(spark: SparkSession, data_dir: str) -> Store:
     """Staged once per application, like the warehouse of `export_store`."""
-    with application_folder(spark, f"staging-{digest(data_dir)}") as location:
+    with application_folder(spark, "staging", data_dir) as location:
         return staging.stage_delivery(spark, data_dir, location)
 
 

@@ -68,9 +68,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def application_folder(spark: SparkSession, name: str) -> Iterator[str]:
-    """A shared path that stays the same throughout this application, for one thread at a time."""
-    folder = f"{_application_root(spark)}/{name}"
+def application_folder(spark: SparkSession, purpose: str, source: str) -> Iterator[str]:
+    """The shared path where this application keeps its work on `source`, one thread at a time."""
+    folder = f"{_application_root(spark)}/{purpose}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
     with _folder_locks.setdefault(folder, threading.Lock()):
         yield folder
 

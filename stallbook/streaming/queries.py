@@ -8,13 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stallbook.plans.build import warehouse_of
+from stallbook.plans.build import export_dimensions
 from stallbook.plans.staging import staged_export
 from stallbook.schema import CSV_RECORDS, FACT_SALES, ORDER_ITEMS, ORDERS, SALE_COLUMNS, Table
 from stallbook.session import scratch_folder
 from stallbook.sources.export import stream_export
 from stallbook.sources.store import Store
 from stallbook.streaming import ingest, orders, sales
+from stallbook.warehouse import Dimensions
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people who have come back, recognised as their orders arrive."""
-    customers = warehouse_of(spark, data_dir).dim_customer
+    customers = Dimensions.of(export_dimensions(spark, data_dir)).dim_customer
     start = partial(orders.start_repeat_buyers, stream_export(spark, data_dir, ORDERS), customers)
     return _catch_up(spark, start, orders.REPEAT_BUYERS)
 
@@ -67,7 +68,7 @@ def _sales(
         sales.start_sales,
         stream_export(spark, data_dir, ORDER_ITEMS),
         staged_export(spark, data_dir, ORDERS),
-        warehouse_of(spark, data_dir),
+        Dimensions.of(export_dimensions(spark, data_dir)),
         reports=reports,
     )
 
