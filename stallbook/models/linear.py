@@ -59,7 +59,7 @@ def fit_chance(
     blank = ["''" if kind == "string" else "0" for _, kind in observed.dtypes[:-1]]
     prior = examples.sparkSession.sql(f"SELECT {', '.join(blank)}, explode(array(0, 1))")
     training = PipelineModel(encoders).transform(observed.union(prior))
-    regression = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-4)
+    regression = LogisticRegression(regParam=penalty, maxIter=20, tol=1e-4)
     return PipelineModel([*encoders, regression.fit(training)])
 
 

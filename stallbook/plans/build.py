@@ -1,8 +1,8 @@
 """Building a whole warehouse, in stages that a restarted job does not repeat.
 
-A build is identified by its input files. It keeps its finished stages under
-`<warehouse>/_builds/<input>`, where readers do not look, and the warehouse adopts their tables at
-the end. Building the same input again does nothing; another input replaces all five tables at once.
+A build is identified by its input files and the declared rules. It keeps its finished stages under
+`<warehouse>/_builds/<id>`, where readers do not look, and the warehouse adopts their tables at the
+end. Building the same input again does nothing; another input replaces all five tables at once.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from stallbook.plans.staging import (
     staged_in,
 )
 from stallbook.schema import (
+    DECLARATIONS,
     DIMENSIONS,
     FACT_SALES,
     ORDER_ITEMS,
@@ -126,7 +127,8 @@ def warehouse_of(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def _export_id(spark: SparkSession, input_dir: str) -> str:
-    return files.fingerprint(spark, [export_path(input_dir, feed) for feed in WAREHOUSE_FEEDS])
+    inputs = files.fingerprint(spark, [export_path(input_dir, feed) for feed in WAREHOUSE_FEEDS])
+    return files.digest(f"{inputs} {DECLARATIONS}")
 
 
 class _Build:

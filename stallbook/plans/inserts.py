@@ -9,7 +9,7 @@ from stallbook.operators.joins import hot_keys, matching
 from stallbook.operators.keys import ascending, flag_stored, refuse_repeats, refuse_stored
 from stallbook.operators.rules import conform, screen
 from stallbook.schema import REASON, Table
-from stallbook.session import checkpoint
+from stallbook.session import checkpoint, written
 from stallbook.sources.store import Store
 
 
@@ -42,7 +42,7 @@ def append_batches(store: Store, table: Table, rows: DataFrame, batch: Column) -
     """
     store.create(table)
     key = list(table.key)
-    candidates = checkpoint(_screen_for(store, table, rows).withColumn("batch", batch))
+    candidates = written(_screen_for(store, table, rows)).withColumn("batch", batch)
     per_key = candidates.groupBy("batch", *key).agg(
         F.count("*").alias("copies"), F.count(REASON).alias("invalid")
     )

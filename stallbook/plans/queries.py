@@ -182,9 +182,9 @@ def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery into the export's warehouse, and read back the sales that it added."""
-    warehouse, delivery = _warehouse_and_delivery(spark, data_dir)
+    warehouse = _own_warehouse(spark, data_dir)
     before = warehouse.at()
-    incremental.load_delivery(warehouse, delivery)
+    incremental.load_csv(warehouse, data_dir)
     added = warehouse.read(FACT_SALES.name, since=before)
     return fact.star_join(added, Dimensions.of(warehouse)).drop("seller_state", "product_weight_g")
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from stallbook.operators.keys import ascending, first_per_key, refuse_repeats
 from stallbook.operators.rules import null_key, refuse, too_long
-from stallbook.schema import FEEDS, REASON, Field, Table
+from stallbook.schema import DECLARATIONS, FEEDS, REASON, Field, Table
 from stallbook.session import together
 from stallbook.sources import catalog
 from stallbook.sources.csv import Blanks, delivery_fingerprint, read_delivery, well_formed
 from stallbook.sources.export import read_export
+from stallbook.sources.files import digest
 from stallbook.sources.store import Store
 
 Staged = Callable[[Table], DataFrame]
@@ -95,7 +96,7 @@ def store_records(store: Store, feed: Table, screened: DataFrame) -> None:
 
 def delivery_id(spark: SparkSession, input_dir: str, blanks: Blanks = "zero") -> str:
     """Equal for two loads only if they stage the same files in the same way."""
-    return f"{delivery_fingerprint(spark, input_dir)}-{blanks}"
+    return digest(f"{delivery_fingerprint(spark, input_dir)} {blanks} {DECLARATIONS}")
 
 
 def stage_delivery(

@@ -273,6 +273,9 @@ _CARRIED = (
 FACT_SALES = Table("fact_sales", _SALE + _CARRIED, key=ORDER_ITEMS.key)
 WAREHOUSE_TABLES = (*DIMENSIONS, FACT_SALES)
 
+# Part of the identity of every load, so that changing a declaration makes finished loads run again.
+DECLARATIONS = repr((FEEDS, WAREHOUSE_TABLES))
+
 REASON = "reason"
 REJECTED_LINES = ORDER_ITEMS.named("rejected_lines", Field(REASON))
 REJECTED_DELIVERY_LINES = REJECTED_LINES.named("rejected_delivery_lines")

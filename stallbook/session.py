@@ -10,28 +10,30 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-SETTINGS = {
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream that runs for months would otherwise keep the checkpoints of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+}
+SQL_DEFAULTS = {
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting when the measured partitions are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Write accepted and refused rows side by side, instead of sorting them apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Recording the Python call site of every column expression slows plan building severalfold.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A stream that runs for months would otherwise keep the checkpoints of all its batches.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state never expires here, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.ui.enabled": "false",
 }
 
 _MAX_CONCURRENT_JOBS = 10
@@ -40,9 +42,16 @@ _folder_locks: dict[str, threading.Lock] = {}
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended `SETTINGS`. The jobs give the same results without them."""
-    conf = SparkConf().setAll(list({**SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName("stallbook").config(conf=conf).getOrCreate()
+    """A session tuned for these jobs, which give the same results in any other.
+
+    The `SQL_DEFAULTS` yield to whatever the cluster or `settings` say.
+    """
+    builder = SparkSession.builder.appName("stallbook")
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -84,8 +93,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def written(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table, which Spark plans by its real size.
 
-    A checkpoint inherits the size estimate of its plan. In a loop of joins those estimates multiply
-    until merely computing them takes hours, so a loop must use this.
+    A checkpoint inherits the size estimate of its plan, and a join multiplies those. So Spark would
+    not broadcast a small result, and in a loop merely computing the estimates soon takes hours.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")

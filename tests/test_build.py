@@ -91,6 +91,15 @@ def test_a_rebuild_shows_nothing_until_it_passes_and_then_everything(spark, tiny
     assert visible() == (1, 2)
 
 
+def test_changed_rules_rebuild_the_same_input(spark, tiny_dir, tiny_store, monkeypatch):
+    def fact_files():
+        return build.build_warehouse(spark, tiny_dir, tiny_store.root).paths("fact_sales")
+
+    assert fact_files() == tiny_store.paths("fact_sales")
+    monkeypatch.setattr(build, "DECLARATIONS", "stricter")
+    assert fact_files() != tiny_store.paths("fact_sales")
+
+
 def test_an_empty_export_cannot_wipe_a_warehouse(spark, tiny_store, empty_dir):
     with pytest.raises(LoadRefused, match="empty"):
         build.build_warehouse(spark, empty_dir, tiny_store.root)

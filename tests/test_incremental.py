@@ -162,13 +162,14 @@ def test_merge_overwrites_whole_rows_and_repeats_without_effect(spark, store):
     assert merged == [("a", None, None), ("b", "x", 1), ("c", "y", 2)]
 
 
-def test_a_busy_month_is_written_by_many_tasks_in_purchase_order(spark, tmp_path):
+@pytest.mark.parametrize("open_files", ["0", "4"])
+def test_a_busy_month_is_written_by_many_tasks_in_purchase_order(spark, tmp_path, open_files):
     sales = spark.range(8000).selectExpr(
         "string(id) AS order_id",
         "1 AS order_item_id",
         "timestampadd(MINUTE, pmod(hash(id), 3), TIMESTAMP_NTZ '2023-11-17') AS purchase_date",
     )
-    with settings(spark, AS_IF_LARGE):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.maxConcurrentOutputFileWriters": open_files}):
         layout.write_by_month(Store(spark, str(tmp_path)), sales)
     files = [pq.ParquetFile(path).read() for path in tmp_path.rglob("ym=202311/*.parquet")]
     assert sum(map(len, files)) == 8000

@@ -2,7 +2,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from stallbook.session import checkpoint, scratch_folder, shared_folder, together
+from stallbook.session import checkpoint, scratch_folder, shared_folder, start_session, together
+from tests.support import settings
 
 
 def session_on(master, configured=None):
@@ -18,6 +19,13 @@ def session_on(master, configured=None):
     return spark
 
 
+def test_defaults_yield_to_configured_settings(spark):
+    key = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    assert spark.conf.get(key) == "true"
+    with settings(spark, {key: "false"}):
+        assert start_session().conf.get(key) == "false"
+
+
 def test_the_configured_folder_is_used():
     spark = session_on("yarn", "hdfs:///scratch/")
     assert scratch_folder(spark, "job").startswith("hdfs:///scratch/stallbook-")
