@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import HOT_ROWS, hot_keys, salted_join
-from stallbook.session import checkpoint, written
+from stallbook.session import checkpoint, scratch_folder
 
 _ITEMS_PER_CHUNK = 1000
 
@@ -85,8 +85,15 @@ def _walk_down(
 
 
 def _distinct_pairs(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return written(ordered.distinct())
+    """Kept as a table, since a checkpoint would inherit the size estimate of its plan.
+
+    Every join multiplies that estimate, and after a dozen passes merely computing it takes hours.
+    """
+    spark = edges.sparkSession
+    pairs = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    folder = scratch_folder(spark, "edges")
+    pairs.write.parquet(folder)
+    return spark.read.schema(pairs.schema).parquet(folder)
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, hot: Sequence[int]) -> DataFrame:

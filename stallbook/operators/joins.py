@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 HOT_ROWS = 20_000
 _SAMPLE_SHARE = 0.01
 _MAX_HOT_KEYS = 200
-_MIN_SALTS = 32
+_MIN_SALTS, _MAX_SALTS = 32, 4000
 
 
 def hot_keys(rows: DataFrame, *keys: str | Sequence[str]) -> list[int]:
@@ -31,15 +31,16 @@ def salted_join(
     hot: Sequence[int],
     how: str = "inner",
 ) -> DataFrame:
-    """An inner or left join that spreads the left rows of each `hot` key over all tasks.
+    """An inner or left join that spreads the left rows of each `hot` key over many tasks.
 
-    Only the right rows of hot keys are copied. Skew in the other keys is left to adaptive
+    Only the right rows of hot keys are copied. Any skew that remains is left to adaptive
     execution, and so is the choice to broadcast a right side that turns out small.
     """
     key = _columns(key)
     if not hot:
         return left.join(right, key, how)
-    salts = max(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(max(tasks, _MIN_SALTS), _MAX_SALTS)
     is_hot = f"xxhash64({', '.join(key)}) IN ({', '.join(f'{value}L' for value in hot)})"
     # A retried task draws the same salts. The partition number also parts exact copies.
     salt = f"pmod(hash(*, spark_partition_id()), {salts})"

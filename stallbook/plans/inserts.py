@@ -9,7 +9,7 @@ from stallbook.operators.joins import hot_keys, matching
 from stallbook.operators.keys import ascending, flag_stored, refuse_repeats, refuse_stored
 from stallbook.operators.rules import conform, screen
 from stallbook.schema import REASON, Table
-from stallbook.session import checkpoint, written
+from stallbook.session import checkpoint
 from stallbook.sources.store import Store
 
 
@@ -37,32 +37,17 @@ def append_batches(store: Store, table: Table, rows: DataFrame, batch: Column) -
     """Append each batch of `rows` whole if none of its rows violates anything, and publish.
 
     `batch` is an expression over the table's columns. However many batches there are, they are
-    judged together and written together. Returns one row for each: `batch`, `candidate_rows`, the
+    checked together and written together. Returns one row for each: `batch`, `candidate_rows`, the
     counts of violations `invalid_rows`, `stored_key_rows` and `repeated_key_rows`, and `passed`.
     """
     store.create(table)
-    key = list(table.key)
-    candidates = written(_screen_for(store, table, rows)).withColumn("batch", batch)
-    per_key = candidates.groupBy("batch", *key).agg(
-        F.count("*").alias("copies"), F.count(REASON).alias("invalid")
-    )
-    repeated = candidates.groupBy(*key).count().where("count > 1")
-    verdicts = checkpoint(
-        flag_stored(per_key, store.read(table.name), key)
-        .join(repeated, key, "left")
-        .groupBy("batch")
-        .agg(
-            F.expr("sum(copies) AS candidate_rows"),
-            F.expr("sum(invalid) AS invalid_rows"),
-            F.expr("sum(if(is_stored, copies, 0)) AS stored_key_rows"),
-            F.expr("sum(if(count > 1, copies, 0)) AS repeated_key_rows"),
-        )
-        .selectExpr("*", "invalid_rows + stored_key_rows + repeated_key_rows = 0 AS passed")
-    )
-    passing = matching(candidates, verdicts.where("passed").select("batch"))
-    if not verdicts.where("passed").isEmpty():
-        store.append(table.name, passing.select(*table.columns))
-        store.publish()
+    with store.scratch(_screen_for(store, table, rows)) as screened:
+        candidates = screened.withColumn("batch", batch)
+        verdicts = checkpoint(_verdicts(candidates, store.read(table.name), list(table.key)))
+        passed = verdicts.where("passed").select("batch")
+        if not passed.isEmpty():
+            store.append(table.name, matching(candidates, passed).select(*table.columns))
+            store.publish()
     return verdicts
 
 
@@ -95,3 +80,22 @@ def merge(store: Store, table: Table, changes: DataFrame) -> None:
 def _screen_for(store: Store, table: Table, rows: DataFrame) -> DataFrame:
     parents = {f.parent: store.read(f.parent.name) for f in table.fields if f.parent}
     return screen(conform(rows, table), table, parents)
+
+
+def _verdicts(candidates: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    per_key = candidates.groupBy("batch", *key).agg(
+        F.count("*").alias("copies"), F.count(REASON).alias("invalid")
+    )
+    repeated = candidates.groupBy(*key).count().where("count > 1")
+    return (
+        flag_stored(per_key, stored, key)
+        .join(repeated, key, "left")
+        .groupBy("batch")
+        .agg(
+            F.expr("sum(copies) AS candidate_rows"),
+            F.expr("sum(invalid) AS invalid_rows"),
+            F.expr("sum(if(is_stored, copies, 0)) AS stored_key_rows"),
+            F.expr("sum(if(count > 1, copies, 0)) AS repeated_key_rows"),
+        )
+        .selectExpr("*", "invalid_rows + stored_key_rows + repeated_key_rows = 0 AS passed")
+    )

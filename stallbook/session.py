@@ -90,18 +90,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as a Parquet table, which Spark plans by its real size.
-
-    A checkpoint inherits the size estimate of its plan, and a join multiplies those. So Spark would
-    not broadcast a small result, and in a loop merely computing the estimates soon takes hours.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small ones do not leave executors idle.
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import logging
 import threading
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -138,6 +139,18 @@ class Store:
         if len(self.paths(name)) > 1:
             self.replace(name, self.read(name))
 
+    @contextmanager
+    def scratch(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """`rows` as a table that lasts for one block.
+
+        Unlike with a checkpoint, Spark knows its real size, and broadcasts it if it is small.
+        """
+        folder = self._write("_scratch", rows)
+        try:
+            yield self.spark.read.schema(rows.schema).parquet(folder)
+        finally:
+            self._folders.release([folder], needed=[])
+
     def publish(self, **notes: Any) -> None:
         """Show all changes to readers at once. Fails if another writer has published meanwhile."""
         tables = {name: entry._asdict() for name, entry in self._tables.items()}

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.operators.joins import hot_keys, matching, salted_join
 from stallbook.schema import FACT_SALES, ORDER_ITEMS, SALE_COLUMNS, TIME, Field, Table
-from stallbook.session import together, written
+from stallbook.session import together
 from stallbook.sources.store import Store
 from stallbook.streaming import sink
 
@@ -132,8 +132,9 @@ def start_order_line_join(
 def _append_unseen(store: Store, table: Table, rows: DataFrame) -> DataFrame:
     """Append the distinct rows that the table lacks, and return them."""
     rows = rows.select(*table.columns).distinct()
-    if store.paths(table.name):
-        rows = written(rows)
+    if not store.paths(table.name):
+        return store.append(table.name, rows)
+    with store.scratch(rows) as batch:
         # Asked this way round, a small batch is broadcast and the stored table is not shuffled.
-        rows = matching(rows, matching(store.read(table.name), rows), "left_anti")
-    return store.append(table.name, rows)
+        seen = matching(store.read(table.name), batch)
+        return store.append(table.name, matching(batch, seen, "left_anti"))

@@ -22,7 +22,7 @@ from stallbook.plans.staging import stage
 from stallbook.reports.regions import FEW_LINES
 from stallbook.reports.sales import sales_by_month
 from stallbook.schema import FACT_SALES, MONEY, ORDER_ITEMS, REJECTED_LINES, Field, Table
-from stallbook.session import checkpoint, written
+from stallbook.session import checkpoint
 from stallbook.sources.store import Store
 from stallbook.streaming import sink
 from stallbook.warehouse import Dimensions
@@ -133,5 +133,6 @@ def _displace(store: Store, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
     losers = held.join(winners, key, "left_semi")
     for table, removed in ((FACT_SALES, accepted(losers)), (REJECTED_LINES, refused(losers))):
         if not removed.isEmpty():
-            store.delete(table.name, written(removed.select(*key)))
+            with store.scratch(removed.select(*key)) as keys:
+                store.delete(table.name, keys)
     return winners, accepted(losers)

@@ -11,7 +11,6 @@ from stallbook.operators.keys import ascending, first_per_key, flag_stored, refu
 from stallbook.operators.rules import accepted, conform, screen
 from stallbook.operators.running import with_preceding
 from stallbook.schema import DIM_GEO, DIM_PRODUCT, DIM_SELLER
-from stallbook.session import written
 from tests.markets import frame
 from tests.support import AS_IF_LARGE, final_plan, groups_of, in_order, rows_of, settings
 
@@ -75,12 +74,12 @@ def test_copies_of_a_key_are_dropped_before_the_shuffle(large):
     assert plan.index("Exchange") < plan.index("row_number(), 1, Partial")
 
 
-def test_a_small_batch_is_checked_without_shuffling_the_stored_keys(spark):
+def test_a_small_batch_is_checked_without_shuffling_the_stored_keys(spark, store):
     stored = spark.range(5_000_000).toDF("k")
-    batch = written(stored.join(spark.range(3).toDF("k"), "k").selectExpr("k - 1 AS k"))
-    flagged = flag_stored(batch, stored, ["k"])
-    assert rows_of(flagged) == [(-1, False), (0, True), (1, True)]
-    below_join = final_plan(flagged).partition("LeftSemi")[2]
+    with store.scratch(stored.join(spark.range(3).toDF("k"), "k").selectExpr("k - 1 k")) as batch:
+        flagged = flag_stored(batch, stored, ["k"])
+        assert rows_of(flagged) == [(-1, False), (0, True), (1, True)]
+        below_join = final_plan(flagged).partition("LeftSemi")[2]
     assert "Exchange" not in below_join[: below_join.index("Range")]
 
 

@@ -86,6 +86,12 @@ def test_compacting_leaves_fewer_files_and_the_same_rows(spark, store):
     assert rows_of(store.read("t")) == rows
 
 
+def test_a_scratch_table_leaves_no_file(spark, store):
+    with store.scratch(pairs(spark, ("x", 1))) as rows:
+        assert rows_of(rows) == [("x", 1)]
+    assert not data_files(store)
+
+
 def test_discard_removes_unpublished_files_only(spark, store):
     store.append("t", pairs(spark, ("x", 1)))
     store.publish()
