@@ -25,11 +25,9 @@ def repeated_links(contents: DataFrame) -> DataFrame:
     """
     contents = checkpoint(contents.select("basket", "item").distinct())
     hot = hot_keys(contents, "basket", "item")
-    edges = contents
-    for side in ("basket", "item"):
-        degrees = contents.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-        edges = salted_join(edges, degrees.where(f"{side}_degree > 1"), side, hot)
-    edges = checkpoint(edges)
+    contents = salted_join(contents, _telling_baskets(contents), "basket", hot)
+    items = contents.groupBy("item").agg(F.count("*").alias("item_degree")).where("item_degree > 1")
+    edges = checkpoint(salted_join(contents, items, "item", hot))
 
     item_to_item = _walk_down(edges, "item", "basket", "item_degree >= basket_degree", hot)
     from_items = item_to_item.groupBy("top", "item").count().where("count > 1")
@@ -73,6 +71,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _telling_baskets(contents: DataFrame) -> DataFrame:
+    """The baskets that can add a link, with their `basket_degree`.
+
+    Those have several items. Two equal baskets already link all of theirs, so further copies add
+    nothing; they are recognised by a 128-bit digest of their items.
+    """
+    digest = [F.expr(f"bit_xor(xxhash64({half}, item)) AS digest_{half}") for half in (0, 1)]
+    baskets = contents.groupBy("basket").agg(F.count("*").alias("basket_degree"), *digest)
+    copies = Window.partitionBy("basket_degree", "digest_0", "digest_1").orderBy("basket")
+    numbered = baskets.where("basket_degree > 1").withColumn("copy", F.row_number().over(copies))
+    return numbered.where("copy <= 2").select("basket", "basket_degree")
+
+
 def _walk_down(
     edges: DataFrame, end: str, middle: str, end_is_higher: str, hot: Sequence[int]
 ) -> DataFrame:

@@ -146,3 +146,8 @@ def test_huge_baskets_and_a_best_seller_give_few_links(spark):
     small = spark.range(100_000).selectExpr("id div 2", "if(id % 2 = 0, -1, 100000 + id)")
     links = repeated_links(twins.union(small))
     assert tuple(links.selectExpr("count(*)", "count(DISTINCT b)").first()) == (49_999, 49_999)
+
+
+def test_many_copies_of_a_large_basket_cost_no_more_than_two(spark):
+    copies = spark.range(500_000).selectExpr("id div 1000 AS basket", "id % 1000 AS item")
+    assert rows_of(repeated_links(copies)) == [(0, item) for item in range(1, 1000)]
