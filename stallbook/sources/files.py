@@ -88,7 +88,6 @@ def digest(text: str) -> str:
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """Identify an input by the names, sizes and modification times of its files."""
     listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    summary = listing.coalesce(1).selectExpr(
-        "count(*)", "bit_xor(xxhash64(path, length, modificationTime))"
-    )
-    return digest(str(tuple(summary.first())))
+    # One number comes back for each file, far less than the listing that Spark already holds.
+    stamps = listing.selectExpr("xxhash64(path, length, modificationTime)").collect()
+    return digest(str(sorted(stamp for (stamp,) in stamps)))
