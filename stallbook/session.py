@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from stallbook.sources import files
+
 T = TypeVar("T")
 
 STARTUP_SETTINGS = {
@@ -22,6 +27,13 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
+# Streaming state never expires here, so it belongs on disk rather than on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SQL_DEFAULTS = {
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -29,16 +41,15 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Write accepted and refused rows side by side, instead of sorting them apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Streaming state never expires here, so it belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
 }
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _MAX_CONCURRENT_JOBS = 10
 
 _folder_locks: dict[str, threading.Lock] = {}
+_application_roots: dict[str, str] = {}
+_root_lock = threading.Lock()
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,6 +65,26 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Run a block under other session settings."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
@@ -62,9 +93,10 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="stallbook-")
+        files.remove_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
         return shared_folder(spark)
@@ -72,7 +104,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A shared path that nothing has used yet."""
+    """A shared path that nothing has used yet. It lasts as long as the application."""
     return f"{_application_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -90,6 +122,33 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once into a table in the shared folder, and free the shuffles behind it.
+
+    Unlike a checkpoint, the table is compressed, is read by column, and has a size that Spark knows.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    with settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether or not it is installed."""
+    package = Path(__file__).parent
+    with application_folder(spark, "code", package.name) as folder:
+        archive = f"{folder}/{package.name}-workers.zip"
+        # A package that is no folder was itself imported from a submitted archive.
+        if not package.is_dir() or files.exists(spark, archive):
+            return
+        with zipfile.ZipFile(content := io.BytesIO(), "w") as zipped:
+            for module in package.rglob("*.py"):
+                zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        files.create(spark, archive, content.getvalue())
+        spark.sparkContext.addPyFile(archive)
+
+
 def together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small ones do not leave executors idle.
 
@@ -101,4 +160,11 @@ def together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
 
 
 def _application_root(spark: SparkSession) -> str:
-    return f"{shared_folder(spark)}/stallbook-{spark.sparkContext.applicationId}"
+    application = spark.sparkContext.applicationId
+    with _root_lock:
+        if application not in _application_roots:
+            root = f"{shared_folder(spark)}/stallbook-{uuid.uuid4().hex}"
+            files.make_folder(spark, root)
+            files.remove_at_exit(spark, root)
+            _application_roots[application] = root
+        return _application_roots[application]

@@ -41,13 +41,28 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, located = _locate(spark, folder)
+    system.mkdirs(located)
+
+
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this run has just made removed when the application ends."""
+    system, located = _locate(spark, own_folder)
+    system.deleteOnExit(located)
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create(spark, path, text.encode())
+
+
+def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. Fails if it is already there."""
     system, located = _locate(spark, path)
     draft = located.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(located) or not system.rename(draft, located):
@@ -88,6 +103,5 @@ def digest(text: str) -> str:
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """Identify an input by the names, sizes and modification times of its files."""
     listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    # One number comes back for each file, far less than the listing that Spark already holds.
-    stamps = listing.selectExpr("xxhash64(path, length, modificationTime)").collect()
-    return digest(str(sorted(stamp for (stamp,) in stamps)))
+    stamps = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
+    return digest(str(tuple(stamps.first())))
