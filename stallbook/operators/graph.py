@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.operators.joins import HOT_ROWS, hot_keys, salted_join
-from stallbook.session import checkpoint, scratch_folder
+from stallbook.operators.joins import hot_keys, salted_join
+from stallbook.session import checkpoint, stored
 
 _ITEMS_PER_CHUNK = 1000
 
@@ -53,15 +53,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     pairs = _distinct_pairs(edges)
     merges: list[tuple[DataFrame, Sequence[int]]] = []
-    while remaining := pairs.count():
+    while not pairs.isEmpty():
         both_ways = pairs.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        hot = hot_keys(pairs, "a", "b") if remaining >= HOT_ROWS else []
+        hot = hot_keys(pairs, "a", "b")
         node, neighbour = (
             f"struct(xxhash64({name}, {len(merges)}) AS draw, {name} AS id)"
             for name in both_ways.columns
         )
         first = F.expr(f"min(least({node}, {neighbour})).id AS component")
-        merged = checkpoint(both_ways.groupBy("node").agg(first))
+        merged = stored(both_ways.groupBy("node").agg(first), "merges")
         merges.append((merged, hot))
         pairs = _distinct_pairs(_relabel(_relabel(pairs, "a", merged, hot), "b", merged, hot))
 
@@ -100,11 +100,8 @@ def _distinct_pairs(edges: DataFrame) -> DataFrame:
 
     Every join multiplies that estimate, and after a dozen passes merely computing it takes hours.
     """
-    spark = edges.sparkSession
     pairs = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    folder = scratch_folder(spark, "edges")
-    pairs.write.parquet(folder)
-    return spark.read.schema(pairs.schema).parquet(folder)
+    return stored(pairs, "edges")
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, hot: Sequence[int]) -> DataFrame:

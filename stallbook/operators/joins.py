@@ -7,21 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_ROWS = 20_000
+_HOT_PER_PARTITION = 2
 _SAMPLE_SHARE = 0.01
-_MAX_HOT_KEYS = 200
-_MIN_SALTS, _MAX_SALTS = 32, 4000
+# A key that the sample holds fewer times than this may well have got there by chance.
+_TELLING_COUNT = 10
+_MIN_SALTS = 32
+_BROADCAST_ROWS = 500_000
 
 
 def hot_keys(rows: DataFrame, *keys: str | Sequence[str]) -> list[int]:
-    """Hashes of the commonest values of any of the `keys` that fill about `HOT_ROWS` rows or more.
+    """Hashes of the values of any of the `keys` that would fill half a shuffle partition alone.
 
-    The counts are estimates. They only decide which task joins a row, never what the join returns.
+    Each key can have only twice as many such values as there are partitions. The counts are
+    estimates; they only decide which task joins a row, never what the join returns.
     """
+    most = _HOT_PER_PARTITION * _partitions(rows) * len(keys)
     hashes = F.explode(F.array(*(F.xxhash64(*_columns(key)) for key in keys))).alias("hash")
-    counts = rows.sample(_SAMPLE_SHARE, seed=0).select(hashes).groupBy("hash").count()
-    hot = counts.where(f"count >= {HOT_ROWS * _SAMPLE_SHARE}")
-    return [row.hash for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    counts = rows.sample(_SAMPLE_SHARE, seed=0).select(hashes).rollup("hash").count()
+    # The first row is the grand total.
+    top = counts.orderBy(F.desc("count"), F.asc_nulls_first("hash")).take(most + 1)
+    return [value for value, count in top[1:] if count >= max(top[0][1] / most, _TELLING_COUNT)]
+
+
+def broadcast_if_few(narrow: DataFrame) -> DataFrame:
+    """Count a stored table of short rows, and mark it for broadcast only if they are few."""
+    return F.broadcast(narrow) if narrow.count() <= _BROADCAST_ROWS else narrow
 
 
 def salted_join(
@@ -39,8 +49,7 @@ def salted_join(
     key = _columns(key)
     if not hot:
         return left.join(right, key, how)
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(max(tasks, _MIN_SALTS), _MAX_SALTS)
+    salts = max(_partitions(left), _MIN_SALTS)
     is_hot = f"xxhash64({', '.join(key)}) IN ({', '.join(f'{value}L' for value in hot)})"
     # A retried task draws the same salts. The partition number also parts exact copies.
     salt = f"pmod(hash(*, spark_partition_id()), {salts})"
@@ -56,5 +65,9 @@ def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFr
     return rows.join(wanted, F.expr(same), how)
 
 
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _columns(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)

@@ -28,8 +28,8 @@ def test_no_result_depends_on_which_keys_are_hot(spark, dirty_dir, monkeypatch):
 
     plain = together(spark, [partial(result, job) for job in SALTING_JOBS])
     monkeypatch.setattr("stallbook.operators.joins._SAMPLE_SHARE", 1.0)
-    monkeypatch.setattr("stallbook.operators.joins.HOT_ROWS", 2)
-    monkeypatch.setattr("stallbook.operators.graph.HOT_ROWS", 2)
+    monkeypatch.setattr("stallbook.operators.joins._TELLING_COUNT", 2)
+    monkeypatch.setattr("stallbook.operators.joins._HOT_PER_PARTITION", 1000)
     assert "_salt" in final_plan(analytics.seller_scorecard(spark, dirty_dir))
     salted = together(spark, [partial(result, job) for job in SALTING_JOBS])
 
