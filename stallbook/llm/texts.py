@@ -1,9 +1,24 @@
-"""How texts reach Python tasks, and how labelled ones are chosen for fitting a model."""
+"""What the operators share: texts as bytes, spans within them, and samples of labelled ones."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
+
+T = TypeVar("T")
+Span = tuple[int, int]
+
+SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+
+_ROWS_AT_ONCE = 256
+_WORDS_ONLY = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
 
 
 def utf8(column: str = "text") -> Column:
@@ -11,6 +26,57 @@ def utf8(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
+def words_of(text: bytes) -> list[bytes]:
+    """The runs of digits, ASCII letters and characters beyond ASCII, with A-Z lower-cased."""
+    return text.translate(_WORDS_ONLY).split()
+
+
+def word_spans(text: bytes) -> list[Span]:
+    """Where each of the `words_of` a text lies."""
+    return [word.span() for word in re.finditer(rb"[^ ]+", text.translate(_WORDS_ONLY))]
+
+
+def spark_type(fields: pa.Schema | pa.StructType) -> StructType:
+    return from_arrow_schema(pa.schema(list(fields)))
+
+
+def rows_in(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
+    """These columns row by row, with only a few rows turned into Python objects at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            yield from zip(*(batch[name].slice(start, _ROWS_AT_ONCE).to_pylist() for name in columns))
+
+
+def batched(items: Iterable[T], size: Callable[[T], float], full: float) -> Iterator[list[T]]:
+    """Consecutive items, in lists that end with the item that makes them `full`."""
+    held, total = [], 0
+    for item in items:
+        held.append(item)
+        total += size(item)
+        if total >= full:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
+
+def merged_spans(spans: Iterable[Span]) -> list[Span]:
+    """The maximal runs that half-open spans cover, in order."""
+    runs: list[Span] = []
+    for start, end in sorted(spans):
+        if runs and start <= runs[-1][1]:
+            runs[-1] = runs[-1][0], max(runs[-1][1], end)
+        else:
+            runs.append((start, end))
+    return runs
+
+
+def without(text: bytes, runs: list[Span]) -> bytes:
+    """What remains of `text` outside ordered runs that do not overlap."""
+    edges = [0, *(edge for run in runs for edge in run), len(text)]
+    return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """(doc_id, text, label) for at most `max_examples` of the ids in `labels` (doc_id, label).
 
