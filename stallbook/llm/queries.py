@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.llm import exact_dedup, quality, sharding, urls, warc
+from stallbook.llm import (
+    decontamination,
+    exact_dedup,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    substring_dedup,
+    toxicity,
+    urls,
+    warc,
+)
 from stallbook.llm.additive import AdditiveModel
 from stallbook.llm.urls import Rule
 from stallbook.session import scratch_folder
@@ -20,12 +33,21 @@ URL_RULES = (
 SHARDS = tuple(f"shard-{number:03d}" for number in range(256))
 QUALITY_THRESHOLD = 0.5
 TOXICITY_THRESHOLD = 0.7
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """The tokenizer in `folder`, by default the one that the variable TOKENIZER_DIR names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise FileNotFoundError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER}")
+    return os.path.join(folder, TOKENIZER)
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
     """The quality model of a data folder, fitted without its held-out labels."""
     labels = _training_labels(spark, data_dir, "quality")
@@ -54,18 +76,71 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scored, QUALITY_THRESHOLD)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 400 bytes that occur twice anywhere are removed."""
+    cleaned = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cleaned.selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among windows that mirror the corpus's sources."""
+    pieces = packing.pack(read_table(spark, data_dir, "documents"), tokenizer_file())
+    return pieces.selectExpr(
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "source",
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard, out of 256, that each document belongs on."""
     placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), SHARDS)
     return placed.select("doc_id", "slot", "shard")
 
 
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words come from the benchmark, and from which items."""
+    documents, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return decontamination.find_overlaps(documents, benchmark).selectExpr(
+        "doc_id",
+        "overlap.n_words",
+        "overlap.n_hit",
+        "bigint(size(overlap.items)) AS n_items",
+        "sha2(array_join(overlap.items, ','), 256) AS items_sha256",
+        "overlap.n_hit > 0 AS contaminated",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, by a model fitted without the held-out labels."""
+    documents = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity_model(documents, _training_labels(spark, data_dir, "toxic"))
+    return _predictions(toxicity.score_toxicity(documents, model), TOXICITY_THRESHOLD)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all with the same text."""
     groups = exact_dedup.find_duplicates(spark, f"{data_dir}/documents.parquet")
     return groups.selectExpr("doc_id", "keep_id", "group_size", "kept", "digest AS text_sha256")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id that links of up to four bits lead to."""
+    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
+
+
 def _held_out() -> Column:
     """True for the third of all ids whose labels no model sees."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
