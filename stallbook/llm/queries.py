@@ -65,7 +65,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "archive")
     warc.write_warc(read_table(spark, data_dir, "pages"), folder)
     return warc.read_warc(spark, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 
