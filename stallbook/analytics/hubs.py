@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,12 +20,9 @@ from stallbook.reports.regions import (
     demand_centroid,
     logistics_diagnosis,
 )
-from stallbook.session import checkpoint
+from stallbook.session import checkpoint, ship_package
 from stallbook.warehouse import Warehouse
 
-# This is the only code of the package that runs on executors, and it travels with its tasks.
-cloudpickle.register_pickle_by_value(median)
-
 Position = tuple[float, float]
 
 _CENTRE = "struct(sum(lat * lines) / sum(lines), sum(lng * lines) / sum(lines)) AS centre"
@@ -57,6 +53,7 @@ def hub_site_median(wh: Warehouse, above: int = FEW_LINES) -> DataFrame:
 
     Unlike the centre of demand, this site is not dragged away by a few remote or misplaced buyers.
     """
+    ship_package(wh.sales.sparkSession)
 
     def locate(zips: pd.DataFrame) -> pd.DataFrame:
         zips = zips.sort_values("zip_code_prefix")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-_MAX_STEPS = 500
+_MAX_STEPS = 100_000
 _FURTHER_STARTS = 6
 _COINCIDENT = 1e-12
 _BALANCED = 1e-6
@@ -47,7 +47,7 @@ def _descend(site: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.nd
         strength = np.linalg.norm(pull)
         surplus = strength - weights[~away].sum()
         if surplus < _BALANCED:
-            break
+            return site
         origin, lowest = site, weights @ angles
         step = surplus / (weights[away] / angles[away]).sum()
         while True:
@@ -58,8 +58,8 @@ def _descend(site: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.nd
                 break
             site, lowest, step = trial, cost, 2 * step
         if site is origin:
-            break
-    return site
+            return site
+    raise ArithmeticError("The search for a depot site did not converge")
 
 
 def _mean_angle(site: np.ndarray, points: np.ndarray, weights: np.ndarray) -> float:

@@ -4,56 +4,69 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.session import checkpoint
 from stallbook.warehouse import Warehouse
 
 # A day with this many times the usual sales of its weekday is a promotion, not a pattern.
-_PROMOTION_FACTOR = 2
+# What is usual is judged from so many weeks on either side.
+_PROMOTION_FACTOR, _NEARBY_WEEKS = 2, 6
 
 # With a shorter history than this the forecast has a level but no trend.
 _DAYS_FOR_A_TREND = 56
 
 
 def demand_forecast(
-    wh: Warehouse, start: date, days: int = 28, history_weeks: int = 26
+    wh: Warehouse, start: date, days: int = 28, half_life_weeks: float = 10
 ) -> DataFrame:
     """Forecast `days` from `start` for each state that sold before it, beside the actual lines.
 
-    Each state has a straight trend of its own, fitted to the last `history_weeks` without promotion
-    days. All states share one weekly rhythm. Sales from `start` on play no part in the forecast.
+    Each state has a straight trend of its own, fitted to its whole history without promotion days. A
+    week counts half as much as the one `half_life_weeks` later. All states share one weekly rhythm.
+    Sales from `start` on play no part in the forecast.
     """
     # `t` counts days from `start`. After this aggregation there is one row per state and day.
     t = F.datediff(F.to_date("purchase_date"), F.lit(start)).alias("t")
     daily = checkpoint(wh.dated_sales.groupBy("state", t).count().where(f"t < {days}"))
     calendar = (
         daily.where("t < 0")
-        .selectExpr("collect_set(state) AS states", f"greatest(min(t), -7 * {history_weeks}) first")
+        .selectExpr("collect_set(state) AS states", "min(t) AS first")
         .selectExpr("states", f"explode(sequence(first, {days - 1})) AS t")
         .selectExpr("explode(states) AS state", "t", "pmod(t, 7) AS weekday")
         .join(daily, ["state", "t"], "left")
         .fillna({"count": 0})
     )
     day, weekday, state = (Window.partitionBy(name) for name in ("t", "weekday", "state"))
-    usual = F.median(F.expr("if(t < 0, nullifzero(day_total), NULL)")).over(weekday)
+    nearby = weekday.orderBy("t").rowsBetween(-_NEARBY_WEEKS, _NEARBY_WEEKS)
+    usual = F.expr("percentile(if(t < 0, nullifzero(day_total), NULL), 0.5)").over(nearby)
     ordinary = f"t < 0 AND day_total <= {_PROMOTION_FACTOR} * nvl(usual, 0)"
+    recency = f"pow(2, floor(t / 7) / {half_life_weeks})"
+
+    def mean(value: str, over: Window, weight: str = "weight") -> Column:
+        sums = (F.expr(f"sum({term})").over(over) for term in (f"{weight} * {value}", weight))
+        return F.try_divide(*sums)
+
     adjusted = (
         calendar.withColumn("day_total", F.sum("count").over(day))
         .withColumn("usual", usual)
-        .withColumn("rhythm", F.avg(F.expr(f"if({ordinary}, day_total, NULL)")).over(weekday))
-        .withColumn("share", F.expr(f"if({ordinary}, try_divide(count, rhythm), NULL)"))
+        .withColumn("recency", F.expr(f"if({ordinary}, {recency}, NULL)"))
+        .withColumn("rhythm", mean("day_total", weekday, "recency"))
+        .withColumn("share", F.expr("try_divide(count, rhythm)"))
+        .withColumn("weight", F.expr("nvl2(share, recency, NULL)"))
     )
     fitted = adjusted.withColumns(
         {
-            "seen": F.regr_count("share", "t").over(state),
-            "slope": F.regr_slope("share", "t").over(state),
-            "mean_t": F.regr_avgx("share", "t").over(state),
-            "mean_share": F.regr_avgy("share", "t").over(state),
+            "seen": F.count("weight").over(state),
+            "mean_t": mean("t", state),
+            "mean_share": mean("share", state),
+            "mean_tt": mean("t * t", state),
+            "mean_ts": mean("t * share", state),
         }
     )
-    trend = f"mean_share + if(seen < {_DAYS_FOR_A_TREND}, 0, slope * (t - mean_t))"
+    slope = "nvl(try_divide(mean_ts - mean_t * mean_share, mean_tt - mean_t * mean_t), 0)"
+    trend = f"mean_share + if(seen < {_DAYS_FOR_A_TREND}, 0, {slope} * (t - mean_t))"
     return fitted.where("t >= 0").select(
         "state",
         F.date_add(F.lit(start), "t").alias("day"),

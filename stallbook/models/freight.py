@@ -16,9 +16,6 @@ from stallbook.warehouse import Warehouse
 # Carriers charge a bulky parcel as if each 6000 cubic centimetres weighed a kilogram.
 _CM3_PER_KG = 6000
 
-# Larger values are taken for typing errors, and would otherwise bend the whole fit.
-_MAX_KG, _MAX_PRICE, _MAX_FREIGHT = 100, 10_000, 1_000
-
 
 def examples(wh: Warehouse, products: DataFrame) -> DataFrame:
     """Every sale with its price, parcel and distance as features; `products` must be staged."""
@@ -33,7 +30,7 @@ def examples(wh: Warehouse, products: DataFrame) -> DataFrame:
 def fit(training: DataFrame) -> PipelineModel:
     """Learn the tariff from the examples whose freight is known."""
     charged = training.where("freight_value IS NOT NULL")
-    return linear.fit_amount(charged, f"least(freight_value, {_MAX_FREIGHT})")
+    return linear.fit_amount(charged, "freight_value")
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -76,10 +73,10 @@ def depot_savings(
 
 
 def _with_features(sales: DataFrame) -> DataFrame:
-    kg = f"least(nvl(product_weight_g, 0) / 1000, {_MAX_KG})"
-    billed_kg = f"least(greatest({kg}, volume_cm3 / {_CM3_PER_KG}), {_MAX_KG})"
+    kg = "nvl(product_weight_g, 0) / 1000"
+    billed_kg = f"greatest({kg}, volume_cm3 / {_CM3_PER_KG})"
     features = {
-        "x_price": f"double(least(price, {_MAX_PRICE}))",
+        "x_price": "double(price)",
         "x_kg": kg,
         "x_root_kg": f"sqrt({kg})",
         "x_billed_kg": billed_kg,

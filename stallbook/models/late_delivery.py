@@ -11,9 +11,6 @@ from stallbook.functions.clock import calendar_days
 from stallbook.models import linear
 from stallbook.warehouse import Warehouse
 
-# Promises outside this range of days are taken for typing errors.
-_MIN_DAYS, _MAX_DAYS = 1, 120
-
 
 def examples(wh: Warehouse, orders: DataFrame) -> DataFrame:
     """Each staged order that has a sale, a purchase time and a promised day.
@@ -38,7 +35,7 @@ def examples(wh: Warehouse, orders: DataFrame) -> DataFrame:
     return parcels.join(promises, "order_id").selectExpr(
         "*",
         "state AS x_state",
-        f"ln(least(greatest(promised_days, {_MIN_DAYS}), {_MAX_DAYS})) AS x_log_promised_days",
+        "sign(promised_days) * log1p(abs(promised_days)) AS x_log_promised_days",
     )
 
 

@@ -12,6 +12,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 
 _HASH_BUCKETS = 2**13
+# A value of up to this many times its column's typical size leaves a row its full weight.
+_ORDINARY_RANGE = 10
+# Fits stop on their tolerance long before this, and fail if they do not.
+_MAX_ITERATIONS = 2000
 
 
 def features(examples: DataFrame) -> list[str]:
@@ -19,16 +23,23 @@ def features(examples: DataFrame) -> list[str]:
 
 
 def fit_amount(examples: DataFrame, label: str) -> PipelineModel:
-    """Least squares on numeric features. The model adds `prediction`, 0 if it had no examples.
+    """Robust least squares on numeric features. The model adds `prediction`, 0 without examples.
+
+    A row with a value far beyond its column's typical size, the geometric mean, is weighed down
+    until it pulls no harder than an ordinary one. No value is clipped, and units play no part.
 
     One aggregation gives the sums of products that the solution needs, and the model is a plain
     formula. Both run as generated code, several times faster than building a vector for each row.
     """
     terms = ["1D", *features(examples)]
     columns = [*terms, "label"]
+    labelled = examples.selectExpr(*terms[1:], f"double({label}) AS label")
+    typical = labelled.selectExpr(*(f"nvl(exp(avg(ln(abs({c})))), 1)" for c in columns)).first()
+    excess = [f"abs({c}) / {_ORDINARY_RANGE * size!r}D" for c, size in zip(columns, typical)]
+    weighed = labelled.selectExpr("*", f"pow(greatest(1, {', '.join(excess)}), -2) AS weight")
     upper = np.triu_indices(len(columns))
-    sums = [f"nvl(sum({columns[i]} * {columns[j]}), 0)" for i, j in zip(*upper)]
-    totals = examples.selectExpr("*", f"double({label}) AS label").selectExpr(*sums).first()
+    sums = [f"nvl(sum(weight * {columns[i]} * {columns[j]}), 0)" for i, j in zip(*upper)]
+    totals = weighed.selectExpr(*sums).first()
     products = np.empty((len(columns), len(columns)))
     products[upper] = products.T[upper] = totals
 
@@ -59,8 +70,10 @@ def fit_chance(
     blank = ["''" if kind == "string" else "0" for _, kind in observed.dtypes[:-1]]
     prior = examples.sparkSession.sql(f"SELECT {', '.join(blank)}, explode(array(0, 1))")
     training = PipelineModel(encoders).transform(observed.union(prior))
-    regression = LogisticRegression(regParam=penalty, maxIter=20, tol=1e-4)
-    return PipelineModel([*encoders, regression.fit(training)])
+    fitted = LogisticRegression(regParam=penalty, maxIter=_MAX_ITERATIONS, tol=1e-4).fit(training)
+    if fitted.summary.totalIterations >= _MAX_ITERATIONS:
+        raise ArithmeticError(f"The model of {label} did not converge")
+    return PipelineModel([*encoders, fitted])
 
 
 def chance() -> Column:

@@ -15,15 +15,15 @@ PERSON = "customer_unique_id"
 _DOUBT = 10
 
 
-def next_purchase_offers(history: DataFrame, k: int = 5, min_confidence: float = 0.02) -> DataFrame:
+def next_purchase_offers(history: DataFrame, k: int = 5, candidates: int = 20) -> DataFrame:
     """For each person in `history`, the `k` best products of that history that they have not had.
 
-    Products that people take up one right after the other give rules "who has a also takes b". A
-    product scores the summed confidence of the rules that lead to it from what the person has, and
-    equal scores, no score included, go to the product with more buyers.
+    A rule "who has a also takes b" is weighed by all the people who have both, whenever they bought
+    them. A product scores the summed confidence of the rules that lead to it from what the person
+    has, and equal scores, no score included, go to the product with more buyers.
 
-    A product has at most two neighbours per buyer, hence at most 2 / `min_confidence` rules, and
-    the work for a person is linear in the length of their history.
+    Every purchase nominates a few others of the same person, and a product has rules to the
+    `candidates` nominated most. So the work is linear in the history, and no products are paired up.
     """
     first_bought = history.groupBy(PERSON, "product_id").agg(
         F.expr("min(struct(purchase_date, order_id, order_item_id)) AS moment"), F.expr("1 AS one")
@@ -42,21 +42,21 @@ def next_purchase_offers(history: DataFrame, k: int = 5, min_confidence: float =
     places = owned.selectExpr(
         PERSON, f"explode(sequence(if(had_before = 0, 0, {next_place}), {next_place})) AS place"
     )
-    charts, hot_products, hot_places = together(
+    charts, hot, hot_places = together(
         history.sparkSession,
         [
             lambda: _charts(owned),
-            lambda: hot_keys(owned, "product_id"),
+            lambda: hot_keys(owned, "product_id", PERSON),
             lambda: hot_keys(places, "place"),
         ],
     )
-    rules = _rules(owned, charts, hot_products).where(F.col("confidence") >= min_confidence)
+    rules = _rules(owned, _nominees(owned, charts, hot, candidates), charts, hot)
 
-    suggested = salted_join(owned, rules, "product_id", hot_products).selectExpr(
+    suggested = salted_join(owned, rules, "product_id", hot).selectExpr(
         PERSON, "offer AS product_id", "confidence", "place", "false AS has_it"
     )
     popular = salted_join(places, charts, "place", hot_places)
-    candidates = (
+    options = (
         suggested.union(popular.selectExpr(PERSON, "product_id", "0", "place", "false"))
         .union(owned.selectExpr(PERSON, "product_id", "0", "NULL", "true"))
         .groupBy(PERSON, "product_id")
@@ -64,7 +64,7 @@ def next_purchase_offers(history: DataFrame, k: int = 5, min_confidence: float =
     )
     best_first = Window.partitionBy(PERSON).orderBy(F.desc("score"), "place")
     return (
-        candidates.where("NOT has_it")
+        options.where("NOT has_it")
         .select(PERSON, F.row_number().over(best_first).alias("rank"), "product_id")
         .where(F.col("rank") <= k)
     )
@@ -78,15 +78,32 @@ def _charts(owned: DataFrame) -> DataFrame:
     return checkpoint(placed.select("product_id", "buyers", "place"))
 
 
-def _rules(owned: DataFrame, charts: DataFrame, hot: list[int]) -> DataFrame:
+def _nominees(owned: DataFrame, charts: DataFrame, hot: list[int], candidates: int) -> DataFrame:
+    """(product_id, offer): what people bought right before or after it, or as their best seller."""
+    ranked = salted_join(owned, charts, "product_id", hot)
+    best_sellers = ranked.groupBy(PERSON).agg(F.min_by("product_id", "place").alias("best_seller"))
+    votes = (
+        salted_join(owned, best_sellers, PERSON, hot)
+        .selectExpr("product_id AS a", "explode(array(previous, best_seller)) AS b")
+        .where("a <> b")
+        .selectExpr("stack(2, a, b, b, a) AS (product_id, offer)")
+        .groupBy("product_id", "offer")
+        .count()
+    )
+    standing = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("count"), "offer"))
+    leading = votes.withColumn("standing", standing).where(F.col("standing") <= candidates)
+    return leading.select("product_id", "offer")
+
+
+def _rules(owned: DataFrame, nominees: DataFrame, charts: DataFrame, hot: list[int]) -> DataFrame:
     """From a `product_id` to an `offer`. Confidences are decimals, so that their sums are exact."""
-    neighbours = (
-        owned.where("previous IS NOT NULL")
-        .selectExpr("stack(2, product_id, previous, previous, product_id) AS (product_id, offer)")
+    having_both = (
+        salted_join(owned, nominees, "product_id", hot)
+        .join(owned.selectExpr(PERSON, "product_id AS offer"), [PERSON, "offer"], "left_semi")
         .groupBy("product_id", "offer")
         .count()
     )
-    weighed = salted_join(neighbours, charts, "product_id", hot).selectExpr(
-        "product_id", "offer", f"CAST(count / (buyers + {_DOUBT}) AS decimal(7,6)) AS confidence"
+    weighed = salted_join(having_both, charts, "product_id", hot).selectExpr(
+        "product_id", "offer", f"CAST(count / (buyers + {_DOUBT}) AS decimal(13,12)) AS confidence"
     )
     return salted_join(weighed, charts.selectExpr("product_id AS offer", "place"), "offer", hot)

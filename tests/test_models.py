@@ -10,14 +10,15 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from stallbook.models import category, freight, queries, repeat_buyer, review_text
+from stallbook.models import category, freight, linear, queries, repeat_buyer, review_text
 from stallbook.models.demand import demand_forecast
 from stallbook.models.offers import next_purchase_offers
 from stallbook.plans.build import warehouse_of
 from stallbook.plans.staging import staged_export
 from stallbook.schema import DIM_PRODUCT, PRODUCTS, REVIEWS
+from stallbook.session import settings
 from tests.markets import frame, product, warehouse_with
-from tests.support import AS_IF_LARGE, rows_of, settings, sql_rows
+from tests.support import AS_IF_LARGE, rows_of, sql_rows
 
 CUTOFF = "2023-10-01"
 
@@ -42,6 +43,30 @@ def test_freight_beats_the_median(spark, large_dir, sales):
     assert (charged - scored.predicted_freight).abs().mean() <= 0.7 * naive
 
 
+def test_freight_is_learned_as_well_in_larger_amounts(spark, sample_dir, monkeypatch):
+    def mean_error():
+        scored = queries.freight_model(spark, sample_dir)
+        return scored.selectExpr("avg(abs(freight_value - predicted_freight))").first()[0]
+
+    usual, wh = mean_error(), warehouse_of(spark, sample_dir)
+    larger = {name: F.col(name) * 100 for name in ("price", "freight_value")}
+    monkeypatch.setattr(queries, "warehouse_of", lambda *_: replace(wh, sales=wh.sales.withColumns(larger)))
+    assert mean_error() == pytest.approx(100 * usual)
+
+
+def test_typing_errors_do_not_bend_a_fit(spark):
+    rows = spark.range(2000).selectExpr("double(id % 50) AS x_km", "5 + 2 * x_km AS charge")
+    typos = spark.sql("VALUES (1e9, 7), (3, 1e8)")
+    model = linear.fit_amount(rows.union(typos), "charge")
+    assert model.transform(rows).selectExpr("max(abs(prediction - charge))").first()[0] < 3
+
+
+def test_a_fit_that_does_not_converge_fails(spark, monkeypatch):
+    monkeypatch.setattr(linear, "_MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="converge"):
+        linear.fit_chance(spark.range(50).selectExpr("double(id) AS x_n"), "x_n > 9", penalty=1e-3)
+
+
 def test_late_deliveries_are_foreseen(spark, large_dir):
     scored = queries.late_delivery_model(spark, large_dir).toPandas().dropna()
     assert len(scored) >= 5000
@@ -122,6 +147,28 @@ def test_the_forecast_keeps_the_rhythm_and_ignores_promotions_and_the_future(spa
     assert [day.forecast_lines for day in week] == pytest.approx([6, 6, 6, 6, 6, 2, 2])
 
 
+def test_a_year_old_sale_changes_the_forecast(spark):
+    start = date(2023, 12, 4)
+    rows = [{"purchase_date": start - timedelta(days)} for days in range(1, 400)]
+    usual, other = (
+        demand_forecast(warehouse_with(spark, sold), start, days=1).first().forecast_lines
+        for sold in (rows, [*rows, rows[363]])
+    )
+    assert usual == pytest.approx(1) and other != pytest.approx(1)
+
+
+def test_products_bought_far_apart_still_lead_to_offers(spark):
+    histories = {f"fan{n}": ["tent", f"own{n}a", f"own{n}b", "pegs"] for n in range(3)}
+    histories |= {f"other{n}": ["soap"] for n in range(9)} | {"new": ["tent"]}
+    rows = [
+        {"customer_unique_id": person, "product_id": product_id, "purchase_date": f"202{year}-01-01"}
+        for person, products in histories.items()
+        for year, product_id in enumerate(products)
+    ]
+    offers = next_purchase_offers(warehouse_with(spark, rows).sales, k=1)
+    assert ("new", 1, "pegs") in rows_of(offers)
+
+
 def test_offers_beat_the_best_sellers(spark, large_dir, sales):
     history, later = sales[sales.purchase_date < CUTOFF], sales[sales.purchase_date >= CUTOFF]
     had = history.groupby("customer_unique_id").product_id.agg(set)
