@@ -1,8 +1,8 @@
 """Quotients, means and shares of exact numbers, rounded once and half away from zero.
 
 Spark's decimal division and `avg` round to a scale of their own, so rounding their result rounds
-twice and can move the last digit. These expressions truncate one digit past the wanted scale by
-integer division instead, which keeps just what the one rounding needs.
+twice and can move the last digit. These expressions truncate one digit past the wanted scale
+instead, which keeps just what the one rounding needs.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 def quotient(dividend: Column, divisor: Column, precision: int, scale: int) -> Column:
     """`dividend / divisor` as a decimal(precision, scale); null where the divisor is zero."""
     shift = Decimal(10 ** (scale + 1))
-    digits = F.call_function("div", dividend * shift, F.nullifzero(divisor))
+    scaled, divisor = dividend * shift, F.nullifzero(divisor)
+    # Without its remainder the division is exact. `div` would wrap around at 64 bits.
+    digits = ((scaled - scaled % divisor) / divisor).cast(f"decimal({precision + 1},0)")
     return (digits * (1 / shift)).cast(f"decimal({precision},{scale})")
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.functions.clock import calendar_days, month_start, wall_clock, year_month
-from stallbook.functions.exact import mean, quotient
+from stallbook.functions.exact import mean, percent, quotient
 from stallbook.functions.geo import great_circle_km
 from stallbook.functions.labels import freight_diagnosis, register_weight_band, weight_band
 from stallbook.functions.measures import freight_means
@@ -30,6 +30,11 @@ def test_quotient_is_the_exact_fraction_rounded_once(spark):
         assert result == half_away_from_zero(Fraction(a) / b)
 
 
+def test_growth_from_a_cent_to_a_trillion_does_not_wrap_around(spark):
+    before, now = (F.expr(f"CAST({value} AS decimal(20,2))") for value in ("0.01", "1000000000000"))
+    assert as_text(spark.range(1).select(percent(now - before, before, 24))) == "9999999999999900.00"
+
+
 def test_division_by_zero_and_the_mean_of_nothing_are_null(spark):
     nulls = spark.range(3).selectExpr("CAST(NULL AS decimal(10,2)) AS x")
     assert as_text(nulls.agg(mean("x"), quotient(F.lit(1), F.lit(0), 5, 2))) == "None None"
