@@ -47,12 +47,16 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table. `small` is set only where the rules bound its size, so it may be broadcast."""
+    """A table. `small` is set only where the rules bound its size, so it may be broadcast.
+
+    `by_month` names the time column, if any, by whose month the stored table is partitioned.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     small: bool = False
+    by_month: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -258,8 +262,8 @@ _SALE = (
 )
 SALE_COLUMNS = tuple(field.name for field in _SALE)
 
-# The load joins every dimension anyway, and a stored dimension row never changes. So each sale
-# also carries the attributes that reports group by, and reports need no join with a large table.
+# The load joins every dimension anyway, and only a correction changes a stored dimension row. So
+# each sale also carries the attributes that reports group by, and reports join nothing large.
 _CARRIED = (
     Field("customer_unique_id", required=True),
     Field("customer_zip", "int", required=True),
@@ -270,7 +274,7 @@ _CARRIED = (
     Field("product_weight_g", "int"),
     Field("shipping_limit_date", TIME),
 )
-FACT_SALES = Table("fact_sales", _SALE + _CARRIED, key=ORDER_ITEMS.key)
+FACT_SALES = Table("fact_sales", _SALE + _CARRIED, key=ORDER_ITEMS.key, by_month="purchase_date")
 WAREHOUSE_TABLES = (*DIMENSIONS, FACT_SALES)
 
 # Part of the identity of every load, so that changing a declaration makes finished loads run again.
@@ -278,7 +282,35 @@ DECLARATIONS = repr((FEEDS, WAREHOUSE_TABLES))
 
 REASON = "reason"
 REJECTED_LINES = ORDER_ITEMS.named("rejected_lines", Field(REASON))
-REJECTED_DELIVERY_LINES = REJECTED_LINES.named("rejected_delivery_lines")
+REJECTED_DELIVERY_LINES = REJECTED_LINES.named(
+    "rejected_delivery_lines", Field("delivery", "int"), Field("first_reason")
+)
+
+# Each stored product's category as it was sent, so that a newer lookup can translate it anew.
+SOURCE_CATEGORIES = Table("source_categories", DIM_PRODUCT.fields[:2], key=DIM_PRODUCT.key)
+
+# The orders as they are kept for merging. Changes are mostly recent, and then touch few months.
+ORDER_BOOK = replace(ORDERS, by_month="order_purchase_timestamp")
+
+_CORRECTION = (Field("correction_id", "bigint"), Field("corrected_at", TIME))
+CUSTOMER_CORRECTIONS = Table(
+    "customer_corrections",
+    (
+        *_CORRECTION,
+        Field("customer_id", required=True, parent=DIM_CUSTOMER),
+        Field("customer_zip_code_prefix", "int", required=True, parent=DIM_GEO),
+    ),
+    key=("correction_id",),
+)
+PRODUCT_CORRECTIONS = Table(
+    "product_corrections",
+    (
+        *_CORRECTION,
+        Field("product_id", required=True, parent=DIM_PRODUCT),
+        Field("product_category_name", width=100),
+    ),
+    key=("correction_id",),
+)
 
 # The landing table: one row for each record of each CSV file, with the text as it was received.
 CSV_RECORDS = Table(
@@ -293,3 +325,6 @@ CSV_RECORDS = Table(
     ),
     key=("record_id",),
 )
+CSV_FOLLOWUP = CSV_RECORDS.named("csv_followup")
+
+INPUT_TABLES = (*FEEDS, CSV_RECORDS, CSV_FOLLOWUP, CUSTOMER_CORRECTIONS, PRODUCT_CORRECTIONS)

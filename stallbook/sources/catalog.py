@@ -2,7 +2,8 @@
 
 For each table the database has a typed external table `<name>_loads`, with partitions for every
 load, and a view `<name>` on the published load. All those views ask the one-row view
-`published_load` which load that is, so a single catalog call switches them together.
+`published_load` which load that is, so a single catalog call switches them together. It
+also names any files in the load's folders that a rewrite has superseded.
 """
 
 from __future__ import annotations
@@ -14,11 +15,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.schema import Table
-from stallbook.session import together
-from stallbook.sources.files import digest
+from stallbook.session import on_one_machine, together
+from stallbook.sources import files
 from stallbook.sources.store import Store
 
 
+def default_location(spark: SparkSession, database: str) -> str:
+    """A database's folder under `spark.sql.warehouse.dir`, which a cluster must have set."""
+    home = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if re.fullmatch("file:.*/spark-warehouse", home) and not on_one_machine(spark):
+        raise RuntimeError("Give a location, or set spark.sql.warehouse.dir to a shared folder")
+    return f"{home}/{database}"
+
+
 def create_tables(store: Store, database: str, tables: Sequence[Table]) -> None:
     """Create the database and its empty tables, leaving alone whatever exists."""
     spark, home = store.spark, f"{store.root}/_catalog"
@@ -34,28 +43,40 @@ def create_tables(store: Store, database: str, tables: Sequence[Table]) -> None:
         spark.sql(
             f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {', '.join(table.columns)}"
             f" FROM {name}_loads WHERE load_id = (SELECT load_id FROM {database}.published_load)"
+            f" AND NOT array_contains((SELECT superseded FROM {database}.published_load),"
+            " part || '/' || _metadata.file_name)"
         )
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(home)}")
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.published_load AS SELECT '' AS load_id")
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.published_load AS {_load('', [])}")
     together(spark, [partial(create, table) for table in tables])
 
 
 def point_tables_at(store: Store, database: str, tables: Sequence[Table]) -> None:
     """Switch the database's tables, all at once, to the store's published version."""
-    spark, load_id = store.spark, digest(str([store.paths(table.name) for table in tables]))
+    spark = store.spark
+    load_id = files.digest(str([store.paths(table.name) for table in tables]))
     _require_plain(database)
 
-    def add_load(table: Table) -> None:
+    def add_load(table: Table) -> list[str]:
+        """A partition is a whole folder, so return what of its files the table no longer has."""
+        paths = set(store.paths(table.name))
+        folders = sorted({files.parent(p) if files.is_data_file(p) else p for p in paths})
         partitions = " ".join(
-            f"PARTITION (load_id = '{load_id}', part = {part}) LOCATION {_literal(path)}"
-            for part, path in enumerate(store.paths(table.name))
+            f"PARTITION (load_id = '{load_id}', part = {part}) LOCATION {_literal(folder)}"
+            for part, folder in enumerate(folders)
         )
         if partitions:
             spark.sql(f"ALTER TABLE {database}.{table.name}_loads ADD IF NOT EXISTS {partitions}")
+        return [
+            f"{part}{file.removeprefix(folder)}"
+            for part, folder in enumerate(folders)
+            if folder not in paths
+            for file in files.data_files(spark, folder).keys() - paths
+        ]
 
-    together(spark, [partial(add_load, table) for table in tables])
-    spark.sql(f"ALTER VIEW {database}.published_load AS SELECT '{load_id}' AS load_id")
+    superseded = sum(together(spark, [partial(add_load, table) for table in tables]), [])
+    spark.sql(f"ALTER VIEW {database}.published_load AS {_load(load_id, superseded)}")
 
 
 def drop_tables(spark: SparkSession, database: str, tables: Sequence[Table]) -> None:
@@ -72,6 +93,11 @@ def register_view(name: str, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def _load(load_id: str, superseded: Sequence[str]) -> str:
+    names = ", ".join(map(_literal, superseded))
+    return f"SELECT '{load_id}' AS load_id, CAST(array({names}) AS array<string>) AS superseded"
+
+
 def _require_plain(database: str) -> None:
     if not re.fullmatch(r"[A-Za-z_]\w*", database, re.ASCII):
         raise ValueError(f"A database name has letters, digits and underscores only: {database!r}")

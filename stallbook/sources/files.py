@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
+from pyspark.sql import functions as F
+
+# The folders that this run has made and may remove again, by their parent. It removes no others.
+_own_folders: dict[str, set[str]] = defaultdict(set)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -32,6 +37,21 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(located)]
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size of each Parquet file in a folder, or of the one that `path` names."""
+    system, located = _locate(spark, path)
+    entries = {entry.getPath().toString(): entry for entry in system.listStatus(located)}
+    return {file: entry.getLen() for file, entry in entries.items() if is_data_file(file)}
+
+
+def is_data_file(path: str) -> bool:
+    return path.endswith(".parquet")
+
+
+def parent(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, located = _locate(spark, path)
     stream = system.open(located)
@@ -70,29 +90,56 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
-class OwnFolders:
-    """Hands out new folders, and removes none but those that it handed out."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    make_folder(spark, parent(target))
+    system, located = _locate(spark, source)
+    if not system.rename(located, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def new_folder(within: str) -> str:
+    """An unused path, which from now on counts as this run's own."""
+    folder = f"{within}/{uuid.uuid4().hex}"
+    _own_folders[within].add(folder)
+    return folder
+
+
+def own_folders(within: str) -> list[str]:
+    return list(_own_folders.get(within, ()))
+
+
+def keep_for_good(paths: Iterable[str]) -> None:
+    """Give up the right to remove the folders that hold these paths."""
+    for folder in _with_ancestors(paths):
+        _own_folders.get(parent(folder), set()).discard(folder)
+
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._made: set[str] = set()
+def release(spark: SparkSession, folders: Iterable[str], needed: Iterable[str] = ()) -> None:
+    """Remove those of the `folders` that are this run's own, but for any `needed` paths in them."""
+    needed = set(needed)
+    on_the_way = _with_ancestors(needed)
 
-    def new(self, parent: str) -> str:
-        folder = f"{parent}/{uuid.uuid4().hex}"
-        self._made.add(folder)
-        return folder
+    def prune(path: str) -> None:
+        if path not in on_the_way:
+            system, located = _locate(spark, path)
+            system.delete(located, True)
+            _own_folders.get(parent(path), set()).discard(path)
+        elif path not in needed:
+            for name in names_in(spark, path):
+                prune(f"{path}/{name}")
 
-    def release(self, unwanted: Sequence[str], needed: Sequence[str]) -> None:
-        """Remove the own folders that hold an `unwanted` path and no `needed` one."""
-        for folder in list(self._made):
-            if _holds(folder, unwanted) and not _holds(folder, needed):
-                system, located = _locate(self._spark, folder)
-                system.delete(located, True)
-                self._made.remove(folder)
+    for folder in folders:
+        if folder in _own_folders.get(parent(folder), ()):
+            prune(folder)
 
 
-def _holds(folder: str, paths: Sequence[str]) -> bool:
-    return any(path.startswith(folder) for path in paths)
+def _with_ancestors(paths: Iterable[str]) -> set[str]:
+    found: set[str] = set()
+    for path in paths:
+        while path and path not in found:
+            found.add(path)
+            path = parent(path)
+    return found
 
 
 def digest(text: str) -> str:
@@ -103,5 +150,8 @@ def digest(text: str) -> str:
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """Identify an input by the names, sizes and modification times of its files."""
     listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    stamps = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
-    return digest(str(tuple(stamps.first())))
+    stamps, seen = F.bit_xor(F.xxhash64("path", "length", "modificationTime")), Observation()
+    listing.select("path", "length", "modificationTime").observe(seen, stamps).write.save(
+        format="noop", mode="append"
+    )
+    return digest(str(list(seen.get.values())))

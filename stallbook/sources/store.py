@@ -3,30 +3,46 @@
 Spark writes every change to a new subfolder. A numbered manifest lists the paths that make up each
 table, and publishing is the creation of the next manifest: one small file. A job that dies midway
 has therefore changed nothing that a reader can see. A store has one writer at a time.
+
+A table declared `by_month` has a subfolder `ym=<year and month>` in each change, so that a reader
+can leave out whole months and a change touches only its own.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import re
 import threading
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Container, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stallbook.functions.clock import year_month
 from stallbook.operators.joins import matching
 from stallbook.schema import REASON, Table
 from stallbook.sources import files
 
+SMALL_FILE_BYTES = 32 << 20
+
+Months = Container[int | None]
+"""Months such as 202311. None stands for the rows without a time."""
+
+# Small files are merged into files of this many times the limit.
+_MERGED_SIZE = 4
+
 _log = logging.getLogger(__name__)
 
 
 class _Entry(NamedTuple):
     types: dict[str, str]
     paths: list[str]
+    by_month: str | None = None
 
 
 class Store:
@@ -40,20 +56,33 @@ class Store:
         self.spark = spark
         self.root = files.absolute(spark, root)
         self.version = self._latest_version() if version is None else version
-        self._folders = files.OwnFolders(spark)
+        self._drafts: list[str] = []
         self._extending = threading.Lock()
         self._load()
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def paths(self, name: str) -> list[str]:
-        return list(self._tables[name].paths)
+    def __iter__(self) -> Iterator[str]:
+        return iter(list(self._tables))
 
-    def read(self, name: str, since: Store | None = None) -> DataFrame:
-        """A table, or only the part appended after the earlier version `since`."""
+    def paths(self, name: str, months: Months | None = None) -> list[str]:
+        """The folders and single files that make up a table, or some `months` of it."""
+        entry = self._tables[name]
+        if months is None or not entry.by_month:
+            return list(entry.paths)
+        return [path for path in entry.paths if _month_of(path) in months]
+
+    def file_sizes(self, name: str) -> dict[str, int]:
+        listings = (files.data_files(self.spark, path) for path in self.paths(name))
+        return {file: size for listing in listings for file, size in listing.items()}
+
+    def read(
+        self, name: str, since: Store | None = None, months: Months | None = None
+    ) -> DataFrame:
+        """A table, or only the part appended after the earlier version `since`, or some `months`."""
         known = set(since.paths(name)) if since is not None and name in since else set()
-        return self._scan(name, [path for path in self.paths(name) if path not in known])
+        return self._scan(name, [path for path in self.paths(name, months) if path not in known])
 
     def extends(self, earlier: Store, name: str) -> bool:
         """Whether the table existed in `earlier` and has only been appended to since."""
@@ -74,27 +103,31 @@ class Store:
         """Declare typed, empty tables, leaving alone those that exist."""
         for table in tables:
             types = {field.name: field.type for field in table.fields}
-            self._tables.setdefault(table.name, _Entry(types, []))
+            self._tables.setdefault(table.name, _Entry(types, [], table.by_month))
 
     def adopt(self, other: Store, names: Iterable[str]) -> None:
-        """Make these tables what they are in `other`."""
-        self._tables.update({name: other._tables[name] for name in names})
+        """Make these tables what they are in `other`. Neither store will remove the shared files."""
+        for name in names:
+            self._tables[name] = other._tables[name]
+            files.keep_for_good(self.paths(name))
 
     def clear(self, *names: str) -> None:
         """Empty these tables. Earlier versions keep their rows."""
         for name in names:
             self._tables[name] = self._tables[name]._replace(paths=[])
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Make `rows` the whole table. A partitioned table can only be replaced, not changed."""
-        self._tables[name] = _Entry(dict(rows.dtypes), [self._write(name, rows, partition_by)])
+    def replace(self, name: str, rows: DataFrame, arranged: bool = False) -> None:
+        """Make `rows` the whole table. Pass `arranged` if they are already partitioned by time."""
+        by_month = self._tables[name].by_month if name in self else None
+        paths = self._write(name, rows, by_month, arranged)
+        self._tables[name] = _Entry(dict(rows.dtypes), paths, by_month)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows, creating the table if need be. Returns them as written."""
         self._require_types(name, dict(rows.dtypes))
-        folder = self._write(name, rows)
-        self._extend(name, folder)
-        return self._scan(name, [folder])
+        paths = self._write(name, rows, self._tables[name].by_month)
+        self._extend(name, paths)
+        return self._scan(name, paths)
 
     def append_screened(self, name: str, rejects: str, screened: DataFrame) -> DataFrame:
         """`append` the accepted rows, and in the same pass add the refused ones to `rejects`."""
@@ -102,54 +135,72 @@ class Store:
         self._require_types(name, {column: types[column] for column in types if column != REASON})
         self._require_types(rejects, types)
         split = screened.selectExpr("*", f"{REASON} IS NOT NULL AS refused")
-        folder = self._write(name, split, "refused")
-        written = files.names_in(self.spark, folder)
-        kept, set_aside = (
-            [f"{folder}/{part}"] if part in written else []
-            for part in ("refused=false", "refused=true")
-        )
-        self._extend(name, *kept)
-        self._extend(rejects, *set_aside)
+        kept = []
+        for path in self._write(name, split, self._tables[name].by_month, screened=True):
+            if re.search("/refused=true(/[^/]*)?$", path):
+                files.move(self.spark, path, set_aside := self._new_folder(rejects))
+                self._extend(rejects, [set_aside])
+            else:
+                kept.append(path)
+        self._extend(name, kept)
         return self._scan(name, kept)
 
-    def delete(self, name: str, keys: DataFrame) -> None:
-        """Remove the rows that match `keys`, rewriting only the files that hold one."""
-        if not self.paths(name):
+    def rewrite(
+        self,
+        name: str,
+        affected: Callable[[DataFrame], DataFrame],
+        change: Callable[[DataFrame], DataFrame],
+        months: Months | None = None,
+    ) -> None:
+        """Put the rows of some files through `change`: the files with a row that is `affected`."""
+        if not self.paths(name, months):
             return
-        stored = self.read(name)
-        hits = matching(stored.select(*keys.columns, "_metadata.file_path"), keys)
-        touched = {_file_id(row.file_path) for row in hits.select("file_path").distinct().collect()}
-        if not touched:
-            return
-        listed = stored.inputFiles()
-        rewritten = self._scan(name, [unquote(uri) for uri in listed if _file_id(uri) in touched])
-        intact = [unquote(uri) for uri in listed if _file_id(uri) not in touched]
-        survivors = self._write(name, matching(rewritten, keys, "left_anti"))
-        self._tables[name] = self._tables[name]._replace(paths=[*intact, survivors])
+        hits = affected(self.read(name, months=months).select("*", "_metadata.file_path"))
+        # No more names come back than Spark has listed already, to plan this very scan.
+        uris = hits.select("file_path").distinct().collect()
+        if touched := {files.absolute(self.spark, unquote(uri)) for (uri,) in uris}:
+            self._swap(name, touched, change(self._scan(name, sorted(touched))))
+
+    def delete(self, name: str, keys: DataFrame, months: Months | None = None) -> None:
+        """Remove the rows that match `keys`, rewriting only the files that hold one."""
+        self.rewrite(
+            name,
+            lambda rows: matching(rows, keys),
+            lambda rows: matching(rows, keys, "left_anti"),
+            months,
+        )
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add `rows`, which hold each key once, in place of any stored rows with their keys."""
         self._require_types(name, dict(rows.dtypes))
-        folder = self._write(name, rows)
-        self.delete(name, self._scan(name, [folder]).select(*key))
-        self._extend(name, folder)
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table that has grown in many small steps; the scan packs its files together."""
-        if len(self.paths(name)) > 1:
-            self.replace(name, self.read(name))
+        paths = self._write(name, rows, self._tables[name].by_month)
+        self.delete(name, self._scan(name, paths).select(*key))
+        self._extend(name, paths)
+
+    def compact(self, name: str, small_bytes: int = SMALL_FILE_BYTES) -> None:
+        """Merge files under `small_bytes` until no month has two; larger ones stay untouched."""
+        time = self._tables[name].by_month
+        month = F.zeroifnull(year_month(time)) if time else F.lit(0)
+        while crowded := self._small_files(name, small_bytes):
+            counts = [sum(s.values()) // (_MERGED_SIZE * small_bytes) or 1 for s in crowded.values()]
+            count = F.map_from_arrays(F.lit(list(crowded)), F.lit(counts))[month]
+            small = {file for sizes in crowded.values() for file in sizes}
+            rows = self._scan(name, sorted(small))
+            merged = rows.repartition(sum(counts), month, F.pmod(F.hash(*rows.columns), count))
+            self._swap(name, small, merged, arranged=True)
 
     @contextmanager
-    def scratch(self, rows: DataFrame) -> Iterator[DataFrame]:
+    def scratch(self, rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
         """`rows` as a table that lasts for one block.
 
         Unlike with a checkpoint, Spark knows its real size, and broadcasts it if it is small.
         """
-        folder = self._write("_scratch", rows)
+        folder = files.new_folder(f"{self.root}/_scratch")
         try:
+            rows.write.parquet(folder, partitionBy=partition_by)
             yield self.spark.read.schema(rows.schema).parquet(folder)
         finally:
-            self._folders.release([folder], needed=[])
+            files.release(self.spark, [folder])
 
     def publish(self, **notes: Any) -> None:
         """Show all changes to readers at once. Fails if another writer has published meanwhile."""
@@ -158,19 +209,31 @@ class Store:
         files.create_text(self.spark, self._manifest(self.version + 1), manifest)
         self.notes |= notes
         self.version += 1
+        self._drafts = []
         _log.info("Published version %d of %s %s", self.version, self.root, notes or "")
 
     def discard(self) -> None:
         """Give up the unpublished changes and remove the files written for them."""
-        drafted = self._all_paths()
         self._load()
-        self._folders.release(drafted, needed=self._all_paths())
+        files.release(self.spark, self._drafts)
+        self._drafts = []
+
+    def expire(self, *names: str, versions: int = 1) -> None:
+        """Free the files of these tables that none of the last so many `versions` needs.
+
+        Only files that this run wrote go, and none that a branch shares.
+        """
+        kept = [self, *map(self.at, range(self.version, max(self.version - versions, 0), -1))]
+        for name in names:
+            needed = [path for store in kept if name in store for path in store.paths(name)]
+            files.release(self.spark, files.own_folders(f"{self.root}/{name}"), needed)
 
     def drop(self, *names: str) -> None:
-        """Publish a version without these tables. Files go only if this object wrote them."""
-        dropped = [path for name in names if name in self for path in self._tables.pop(name).paths]
+        """Publish a version without these tables, and `expire` their files."""
+        for name in names:
+            self._tables.pop(name, None)
         self.publish()
-        self._folders.release(dropped, needed=self._all_paths())
+        self.expire(*names)
 
     def _manifest(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"
@@ -192,25 +255,66 @@ class Store:
         self.notes: dict[str, Any] = manifest["notes"]
         self._tables = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
 
-    def _all_paths(self) -> list[str]:
-        return [path for entry in self._tables.values() for path in entry.paths]
-
     def _require_types(self, name: str, types: dict[str, str]) -> None:
         declared = self._tables.setdefault(name, _Entry(types, [])).types
         wrong = {column: kind for column, kind in declared.items() if types.get(column) != kind}
         if wrong:
             raise TypeError(f"Rows for {name} must have the columns {wrong}")
 
-    def _extend(self, name: str, *paths: str) -> None:
+    def _extend(self, name: str, paths: Sequence[str]) -> None:
         with self._extending:
             self._tables[name] = self._tables[name]._replace(paths=[*self.paths(name), *paths])
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = self._folders.new(f"{self.root}/{name}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.parquet(folder, partitionBy=partition_by)
+    def _swap(
+        self, name: str, old_files: Collection[str], rows: DataFrame, arranged: bool = False
+    ) -> None:
+        """Put `rows` in place of some files. Only their own folders are listed file by file."""
+        opened = set(map(files.parent, old_files))
+        paths = [
+            part
+            for path in self.paths(name)
+            for part in (files.data_files(self.spark, path) if path in opened else [path])
+            if part not in old_files
+        ]
+        paths += self._write(name, rows, self._tables[name].by_month, arranged)
+        self._tables[name] = self._tables[name]._replace(paths=paths)
+
+    def _small_files(self, name: str, small_bytes: int) -> dict[int, dict[str, int]]:
+        """The sizes of the small files of each month that has several; month 0 stands for none."""
+        small: dict[int, dict[str, int]] = defaultdict(dict)
+        for file, size in self.file_sizes(name).items():
+            if size < small_bytes:
+                small[_month_of(file) or 0][file] = size
+        return {month: sizes for month, sizes in small.items() if len(sizes) > 1}
+
+    def _new_folder(self, name: str) -> str:
+        self._drafts.append(folder := files.new_folder(f"{self.root}/{name}"))
         return folder
 
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        by_month: str | None,
+        arranged: bool = False,
+        screened: bool = False,
+    ) -> list[str]:
+        """Write rows to a new folder, and return the subfolders in which the files lie."""
+        levels = ["refused"] if screened else []
+        if by_month:
+            month = year_month(by_month)
+            rows = rows.withColumn("ym", F.when(~F.col("refused"), month) if screened else month)
+            levels.append("ym")
+            # Rebalancing merges quiet months into one task and splits a busy one over many.
+            rows = rows if arranged else rows.hint("rebalance", "ym")
+            rows = rows.sortWithinPartitions(*levels, by_month)
+        paths = [self._new_folder(name)]
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(paths[0], partitionBy=levels or None)
+        for _ in levels:
+            paths = [f"{p}/{part}" for p in paths for part in sorted(files.names_in(self.spark, p))]
+        return paths
+
     def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
         types = self._tables[name].types.items()
         if not paths:
@@ -220,6 +324,11 @@ class Store:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
-def _file_id(uri: str) -> str:
-    """Spark spells one file's URI in several ways, but each write gives its files unique names."""
-    return uri.rpartition("/")[2]
+def months_of(rows: DataFrame, time: str) -> set[int | None]:
+    """The months in which the values of a time column lie."""
+    return {month for (month,) in rows.select(year_month(time)).distinct().collect()}
+
+
+def _month_of(path: str) -> int | None:
+    found = re.search(r"/ym=(-?\d+)(/[^/]*)?$", path)
+    return int(found[1]) if found else None

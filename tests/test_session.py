@@ -2,8 +2,15 @@ from unittest.mock import Mock
 
 import pytest
 
-from stallbook.session import checkpoint, scratch_folder, shared_folder, start_session, together
-from tests.support import settings
+from stallbook.session import (
+    checkpoint,
+    scratch_folder,
+    settings,
+    shared_folder,
+    start_session,
+    together,
+)
+from stallbook.sources.catalog import default_location
 
 
 def session_on(master, configured=None):
@@ -56,3 +63,9 @@ def test_concurrent_steps_keep_their_order_and_the_job_group(spark):
         assert together(spark, steps) == ["nightly", 3]
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_a_cluster_never_keeps_tables_in_one_machine_s_default_folder():
+    with pytest.raises(RuntimeError, match="spark.sql.warehouse.dir"):
+        default_location(session_on("yarn", "file:/home/me/spark-warehouse"), "shop")
+    assert default_location(session_on("yarn", "hdfs:///tables/"), "shop") == "hdfs:///tables/shop"

@@ -1,3 +1,4 @@
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,7 @@ from stallbook.schema import DIM_SELLER
 from stallbook.sources import catalog, files
 from stallbook.sources.store import Store
 from tests.markets import frame
-from tests.support import rows_of, settings
+from tests.support import rows_of
 
 
 def pairs(spark, *rows):
@@ -76,16 +77,6 @@ def test_upsert_rewrites_only_the_files_with_its_keys(spark, store):
     assert set(intact) < set(store.read("t").inputFiles())
 
 
-def test_compacting_leaves_fewer_files_and_the_same_rows(spark, store):
-    rows = [(str(n), n) for n in range(3)]
-    for row in rows:
-        store.append("t", pairs(spark, row))
-    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
-        store.compact("t")
-    assert len(store.read("t").inputFiles()) == 1
-    assert rows_of(store.read("t")) == rows
-
-
 def test_a_scratch_table_leaves_no_file(spark, store):
     with store.scratch(pairs(spark, ("x", 1))) as rows:
         assert rows_of(rows) == [("x", 1)]
@@ -102,10 +93,11 @@ def test_discard_removes_unpublished_files_only(spark, store):
     assert data_files(store) == published
 
 
-def test_drop_removes_files_only_if_the_same_run_wrote_them(spark, store):
+def test_drop_removes_files_only_if_the_same_run_wrote_them(spark, store, monkeypatch):
     store.append("old", pairs(spark, ("x", 1)))
     store.publish()
     from_earlier_run = data_files(store)
+    monkeypatch.setattr(files, "_own_folders", defaultdict(set))
     later_run = latest(store)
     later_run.append("new", pairs(spark, ("y", 2)))
     later_run.drop("old", "new", "absent")
@@ -123,6 +115,22 @@ def test_a_branch_changes_without_its_origin(spark, store, tmp_path):
     assert rows_of(latest(store).read("t")) == [("x", 1)]
 
 
+def test_files_that_a_branch_shares_outlive_their_table(spark, store, tmp_path):
+    store.append("t", pairs(spark, ("x", 1)))
+    store.publish()
+    branch = store.branch(str(tmp_path / "branch"))
+    store.drop("t")
+    assert rows_of(branch.read("t")) == [("x", 1)]
+
+
+def test_refused_rows_lie_outside_the_table_s_folder(spark, store):
+    rows = pairs(spark, ("x", 1), ("y", -1)).selectExpr("*", "if(v < 0, 'negative', NULL) AS reason")
+    store.append_screened("t", "rejects", rows)
+    for name, key in (("t", "x"), ("rejects", "y")):
+        plain = spark.read.parquet(f"{store.root}/{name}", recursiveFileLookup=True)
+        assert rows_of(plain, "k") == rows_of(store.read(name), "k") == [(key,)]
+
+
 def test_fingerprint_follows_the_files(spark, tmp_path):
     def current():
         return files.fingerprint(spark, [str(tmp_path)])
@@ -159,6 +167,16 @@ def test_the_catalog_shows_one_load_until_it_is_switched(spark, store):
     assert store.read(DIM_SELLER.name).count() == 1
 
 
+def test_the_catalog_hides_a_superseded_file_of_a_folder_still_in_use(spark, store):
+    sellers = spark.range(2, numPartitions=2).selectExpr("string(id)", "1", "'old'")
+    store.append(DIM_SELLER.name, sellers.toDF(*DIM_SELLER.columns))
+    store.upsert(DIM_SELLER.name, frame(spark, DIM_SELLER, [("0", 1, "new")]), DIM_SELLER.key)
+    store.publish()
+    catalog.create_tables(store, "mended", [DIM_SELLER])
+    catalog.point_tables_at(store, "mended", [DIM_SELLER])
+    assert rows_of(spark.table("mended.dim_seller")) == [("0", 1, "new"), ("1", 1, "old")]
+
+
 def test_a_database_name_cannot_carry_sql(store):
     with pytest.raises(ValueError, match="database name"):
         catalog.create_tables(store, "shop LOCATION '/'", [DIM_SELLER])
