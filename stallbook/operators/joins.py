@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +15,20 @@ _MIN_SALTS = 32
 _BROADCAST_ROWS = 500_000
 
 
-def hot_keys(rows: DataFrame, *keys: str | Sequence[str]) -> list[int]:
+def hot_keys(
+    rows: DataFrame,
+    *keys: str | Sequence[str],
+    prepare: Callable[[DataFrame], DataFrame] = lambda sample: sample,
+) -> list[int]:
     """Hashes of the values of any of the `keys` that would fill half a shuffle partition alone.
 
     Each key can have only twice as many such values as there are partitions. The counts are
-    estimates; they only decide which task joins a row, never what the join returns.
+    estimates; they only decide which task joins a row, never what the join returns. Keys that are
+    costly to derive can be left to `prepare`, which sees only the sample.
     """
     most = _HOT_PER_PARTITION * _partitions(rows) * len(keys)
     hashes = F.explode(F.array(*(F.xxhash64(*_columns(key)) for key in keys))).alias("hash")
-    counts = rows.sample(_SAMPLE_SHARE, seed=0).select(hashes).rollup("hash").count()
+    counts = prepare(rows.sample(_SAMPLE_SHARE, seed=0)).select(hashes).rollup("hash").count()
     # The first row is the grand total.
     top = counts.orderBy(F.desc("count"), F.asc_nulls_first("hash")).take(most + 1)
     return [value for value, count in top[1:] if count >= max(top[0][1] / most, _TELLING_COUNT)]
@@ -34,6 +39,21 @@ def broadcast_if_few(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= _BROADCAST_ROWS else narrow
 
 
+def narrowed(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+    """The rows of a large table whose key occurs in a stored batch.
+
+    If the batch counts few rows its keys are broadcast, and the table is scanned but not shuffled.
+    """
+    wanted = batch.select(*key).distinct()
+    wanted = F.broadcast(wanted) if batch.count() <= _BROADCAST_ROWS else wanted
+    return table.join(wanted, list(key), "left_semi").select(*table.columns)
+
+
+def is_hot(key: Sequence[str], hot: Sequence[int]) -> str:
+    """SQL that is true where the key is among some `hot_keys`."""
+    return f"xxhash64({', '.join(key)}) IN ({', '.join(f'{value}L' for value in hot)})"
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -50,11 +70,11 @@ def salted_join(
     if not hot:
         return left.join(right, key, how)
     salts = max(_partitions(left), _MIN_SALTS)
-    is_hot = f"xxhash64({', '.join(key)}) IN ({', '.join(f'{value}L' for value in hot)})"
+    salted = is_hot(key, hot)
     # A retried task draws the same salts. The partition number also parts exact copies.
     salt = f"pmod(hash(*, spark_partition_id()), {salts})"
-    spread = left.selectExpr("*", f"if({is_hot}, {salt}, 0) AS _salt")
-    copied = right.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
+    spread = left.selectExpr("*", f"if({salted}, {salt}, 0) AS _salt")
+    copied = right.selectExpr("*", f"explode(sequence(0, if({salted}, {salts - 1}, 0))) AS _salt")
     return spread.join(copied, [*key, "_salt"], how).drop("_salt")
 
 

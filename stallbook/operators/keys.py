@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.operators.joins import salted_join
+from stallbook.operators.joins import hot_keys, is_hot, salted_join
 from stallbook.operators.rules import refuse
 from stallbook.schema import REASON
 
@@ -27,18 +27,30 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def refuse_repeats(screened: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def refuse_repeats(
+    screened: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column],
+    hot: Sequence[int] | None = None,
+) -> DataFrame:
     """Of the accepted rows with one key keep the first by `order`; the rest are 'repeated_key'.
 
-    Losers must be kept, so they cannot be dropped ahead of the shuffle. Instead the rows of a key
-    first compete in heats, one for each input partition, and only the winners meet in one task.
+    Losers must be kept, so they cannot be dropped ahead of the shuffle. Instead the rows of a `hot`
+    key first compete in heats, one for each input partition, and only the winners meet in one task.
+    All other rows are shuffled once.
     """
-    screened = screened.withColumn("_heat", F.spark_partition_id())
-    in_the_final = F.expr(f"if({REASON} IS NULL, -1, _heat)")
-    for rivals in ([F.isnull(REASON), "_heat"], [in_the_final]):
+
+    def contest(rows: DataFrame, *rivals: Column | str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*key, *rivals).orderBy(*order))
-        screened = refuse(screened.withColumn("_place", place), {"repeated_key": "_place > 1"})
-    return screened.drop("_heat", "_place")
+        placed = rows.withColumn("_place", place)
+        return refuse(placed, {"repeated_key": "_place > 1"}).drop("_place")
+
+    hot = hot_keys(screened, key) if hot is None else hot
+    rows = screened.withColumn("_heat", F.spark_partition_id())
+    if hot:
+        heats = contest(rows.where(is_hot(key, hot)), F.isnull(REASON), "_heat")
+        rows = rows.where(f"NOT {is_hot(key, hot)}").union(heats)
+    return contest(rows, F.expr(f"if({REASON} IS NULL, -1, _heat)")).drop("_heat")
 
 
 def flag_stored(

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.operators.joins import hot_keys, salted_join
 from stallbook.schema import REASON, Table
 
 
@@ -61,13 +62,17 @@ def screen(
     columns = [name for name in rows.columns if name != REASON]
     reasons = {"null_key": null_key(table)}
     reasons.update({f"{rule.kind}:{rule.column}": rule.broken for rule in table.rules})
-    for field in table.fields:
-        if parents and field.parent in parents:
-            found = f"_found_{field.name}"
-            known = parents[field.parent].selectExpr(
-                f"{field.parent.key[0]} AS {field.name}", f"true AS {found}"
-            )
-            known = F.broadcast(known) if field.parent.small else known
-            rows = rows.join(known, field.name, "left")
-            reasons[f"foreign_key:{field.name}"] = f"{field.name} IS NOT NULL AND {found} IS NULL"
+    checked = [field for field in table.fields if parents and field.parent in parents]
+    large = [field.name for field in checked if not field.parent.small]
+    hot = hot_keys(rows, *large) if large else []
+    for field in checked:
+        found = f"_found_{field.name}"
+        known = parents[field.parent].selectExpr(
+            f"{field.parent.key[0]} AS {field.name}", f"true AS {found}"
+        )
+        if field.parent.small:
+            rows = rows.join(F.broadcast(known), field.name, "left")
+        else:
+            rows = salted_join(rows, known, field.name, hot, "left")
+        reasons[f"foreign_key:{field.name}"] = f"{field.name} IS NOT NULL AND {found} IS NULL"
     return refuse(rows, reasons).select(*columns, REASON)

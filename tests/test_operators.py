@@ -10,9 +10,10 @@ from stallbook.operators.joins import hot_keys, salted_join
 from stallbook.operators.keys import ascending, first_per_key, flag_stored, refuse_repeats
 from stallbook.operators.rules import accepted, conform, screen
 from stallbook.operators.running import with_preceding
-from stallbook.schema import DIM_GEO, DIM_PRODUCT, DIM_SELLER
+from stallbook.schema import DIM_GEO, DIM_PRODUCT, DIM_SELLER, Field, Table
+from stallbook.session import settings
 from tests.markets import frame
-from tests.support import AS_IF_LARGE, final_plan, groups_of, in_order, rows_of, settings
+from tests.support import AS_IF_LARGE, final_plan, groups_of, in_order, rows_of
 
 
 @pytest.fixture
@@ -54,15 +55,17 @@ def test_only_an_omitted_column_takes_its_default(spark):
     assert rows_of(conform(omitted, DIM_PRODUCT)) == [("p", "General", None)]
 
 
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_the_winner_of_a_key_does_not_depend_on_partitioning(large, partitions):
+@pytest.mark.parametrize(("partitions", "is_hot"), [(1, False), (7, False), (7, True)])
+def test_the_winner_of_a_key_does_not_depend_on_partitioning(large, partitions, is_hot):
     # By bytes the wide tilde sorts before the emoji; by UTF-16 units it would sort after it.
     rows = [("k", value, None) for value in (None, "📦", "～") * 20]
     rows += [("k", "a", "invalid"), ("other", None, None)]
     given = large.createDataFrame(rows, "k string, v string, reason string").repartition(partitions)
     winners = [("k", "～"), ("other", None)]
     assert rows_of(first_per_key(accepted(given), ["k"], ascending(["v"]))) == winners
-    judged = refuse_repeats(given, ["k"], ascending(["v"]))
+    hot = list(large.sql("SELECT xxhash64('k')").first()) if is_hot else []
+    judged = refuse_repeats(given, ["k"], ascending(["v"]), hot)
+    assert final_plan(judged).count("Exchange hashpartitioning") == 1 + is_hot
     assert rows_of(accepted(judged)) == winners
     reasons = Counter(row.reason for row in judged.collect())
     assert reasons == {None: 2, "invalid": 1, "repeated_key": 59}
@@ -102,6 +105,23 @@ def test_salting_evens_out_a_key_with_a_third_of_the_rows(large, hot_value):
     assert salted[1] < 0.2 < 1 / 3 < plain[1]
 
 
+def test_keys_are_hot_by_their_share_of_a_partition_however_many_there_are(spark):
+    rows = spark.range(3_000_000).selectExpr("id % 300 AS k")
+    assert hot_keys(rows, "k") == []
+    with settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        assert len(hot_keys(rows, "k")) == 300
+
+
+def test_a_foreign_key_check_spreads_a_seller_with_a_third_of_the_lines(large):
+    table = Table("lines", (Field("seller_id", parent=DIM_SELLER),))
+    lines = large.range(300_000).selectExpr("string(if(id % 3 = 0, 7, id % 5000)) AS seller_id")
+    sellers = large.range(4000).selectExpr("string(id) AS seller_id")
+    screened = screen(lines, table, {DIM_SELLER: sellers})
+    tasks = screened.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("reason")).collect()
+    assert max(rows for _, rows, _ in tasks) < 60_000
+    assert sum(refused for *_, refused in tasks) == 40_000
+
+
 @pytest.mark.parametrize("group", [["g"], []])
 def test_running_aggregates_carry_across_slices(large, group):
     rng = random.Random(0)
