@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.operators.joins import hot_keys
 from stallbook.operators.keys import ascending, first_per_key, refuse_repeats
 from stallbook.operators.rules import null_key, refuse, too_long
 from stallbook.schema import DECLARATIONS, FEEDS, REASON, Field, Table
 from stallbook.session import together
 from stallbook.sources import catalog
-from stallbook.sources.csv import Blanks, delivery_fingerprint, read_delivery, well_formed
+from stallbook.sources.csv import (
+    Blanks,
+    delivery_fingerprint,
+    feed_records,
+    landing_table,
+    read_delivery,
+    read_records,
+    well_formed,
+)
+from stallbook.sources.csv_files import FILE_PROBLEMS, file_problems
 from stallbook.sources.export import read_export
 from stallbook.sources.files import digest
 from stallbook.sources.store import Store
@@ -35,6 +46,8 @@ QUARANTINE = Table(
 STAGING_TABLES = (*FEEDS, QUARANTINE)
 QUARANTINE_REASONS = ("ragged", "unparsable", "too_long", "null_key", "repeated_key")
 
+_log = logging.getLogger(__name__)
+
 
 def fitting(rows: DataFrame, feed: Table) -> DataFrame:
     """The rows whose text fits the declared widths and whose key is filled."""
@@ -77,12 +90,16 @@ def screen_shape(typed: DataFrame) -> DataFrame:
     return refuse(typed, {"ragged": "ragged", "unparsable": "unparsable"})
 
 
-def screen_records(typed: DataFrame, feed: Table) -> DataFrame:
-    """Accept the records that `stage` would keep, and give the others a reason."""
-    screened = refuse(screen_shape(typed), {"too_long": too_long(feed), "null_key": null_key(feed)})
+def screen_records(records: DataFrame, feed: Table, blanks: Blanks = "zero") -> DataFrame:
+    """Type a feed's records, accept those that `stage` would keep, and give the others a reason."""
+    typed = partial(feed_records, feed=feed, blanks=blanks)
+    reasons = {"too_long": too_long(feed), "null_key": null_key(feed)}
+    screened = refuse(screen_shape(typed(records)), reasons)
     if not feed.key:
         return screened
-    return refuse_repeats(screened, feed.key, ascending([*feed.values, "record_id"]))
+    # Plain files have no record ids, so there the file and the position settle a tie.
+    order = ascending([*feed.values, "record_id", "file_name", "record_no"])
+    return refuse_repeats(screened, feed.key, order, hot_keys(records, feed.key, prepare=typed))
 
 
 def store_records(store: Store, feed: Table, screened: DataFrame) -> None:
@@ -105,11 +122,14 @@ def stage_delivery(
     """Publish a delivery at `location` as nine staging tables and a quarantine, all at once.
 
     They replace whatever was staged there before. A delivery that is already there is not reread.
+    Plain files that belong to no feed or to several, and feeds without a file, are logged and
+    listed in the table `file_problems`.
     """
     staging = Store(spark, location)
     source = delivery_id(spark, input_dir, blanks)
     if staging.notes.get("source") != source or not _holds_all_feeds(staging):
         stage_feeds(staging, input_dir, FEEDS, blanks)
+        _check_files(staging, input_dir)
         staging.publish(source=source)
     return staging
 
@@ -122,11 +142,13 @@ def stage_feeds(
     staging.create(*tables)
     staging.clear(*(table.name for table in tables))
 
-    def load(feed: Table) -> None:
-        typed = read_delivery(staging.spark, input_dir, feed, blanks)
-        store_records(staging, feed, screen_records(typed, feed))
+    def load(records: DataFrame, feed: Table) -> None:
+        store_records(staging, feed, screen_records(records, feed, blanks))
 
-    together(staging.spark, [partial(load, feed) for feed in feeds])
+    # One pass sorts the delivery by feed, so that each feed reads only its own records.
+    wanted = F.col("feed").isin([feed.name for feed in feeds])
+    with staging.scratch(read_records(staging.spark, input_dir).where(wanted), "feed") as routed:
+        together(staging.spark, [partial(load, routed, feed) for feed in feeds])
 
 
 def load_staging(
@@ -140,7 +162,7 @@ def load_staging(
 
     The files go to `location`, by default a folder under `spark.sql.warehouse.dir`.
     """
-    location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}"
+    location = location or catalog.default_location(spark, database)
     catalog.create_tables(Store(spark, location), database, STAGING_TABLES)
     staging = stage_delivery(spark, input_dir, location, blanks)
     catalog.point_tables_at(staging, database, STAGING_TABLES)
@@ -177,5 +199,31 @@ def staging_account(staging: Store) -> DataFrame:
     )
 
 
+def record_trail(staging: Store) -> DataFrame:
+    """Every record's feed, file, position and outcome, and its text if it was set aside."""
+    origin = ["feed", "file_name", "record_no"]
+    trail = staging.read(QUARANTINE.name).selectExpr(*origin, f"{REASON} AS outcome", "record_text")
+    # The files of a staging table keep each row's origin beside its declared columns.
+    if paths := [path for feed in FEEDS for path in staging.paths(feed.name)]:
+        staged = staging.spark.read.schema(QUARANTINE.ddl).parquet(*paths)
+        trail = trail.union(staged.selectExpr(*origin, "'staged'", "NULL"))
+    return trail
+
+
+def feeds_without_files(staging: Store) -> set[str]:
+    problems = staging.read(FILE_PROBLEMS.name).where("problem = 'missing'")
+    return {row.feed for row in problems.collect()}
+
+
+def _check_files(staging: Store, input_dir: str) -> None:
+    staging.create(FILE_PROBLEMS)
+    staging.clear(FILE_PROBLEMS.name)
+    if not landing_table(staging.spark, input_dir):
+        problems = staging.append(FILE_PROBLEMS.name, file_problems(staging.spark, input_dir))
+        kinds = problems.groupBy("problem").agg(F.count("*"), F.min(F.coalesce("file_name", "feed")))
+        for problem, count, example in kinds.collect():
+            _log.warning("%s has %d %s file(s), such as %s", input_dir, count, problem, example)
+
+
 def _holds_all_feeds(staging: Store) -> bool:
     return all(feed.name in staging for feed in FEEDS)

@@ -1,9 +1,8 @@
 """CSV deliveries: split records into fields and give the fields their declared types.
 
-A delivery is a folder. It holds either the landing table `csv_records.parquet`, with the text of
-each record, or plain CSV files whose names contain the name of their feed. No record can fail a
-read: one with the wrong number of fields is flagged `ragged`, and one with a value that does not
-fit its type `unparsable`.
+A delivery is a landing table with the text of each record, a folder that holds one by the name
+`csv_records.parquet`, or a folder of plain CSV files. No record can fail a read: one with the wrong
+number of fields is flagged `ragged`, and one with a value that does not fit its type `unparsable`.
 """
 
 from __future__ import annotations
@@ -15,7 +14,8 @@ from pyspark.sql import functions as F
 
 from stallbook.schema import CSV_RECORDS, FEEDS, TIME, Field, Table
 from stallbook.sources import files
-from stallbook.sources.export import export_path, read_export
+from stallbook.sources.csv_files import read_csv_files
+from stallbook.sources.export import export_path
 
 Blanks = Literal["zero", "null"]
 
@@ -40,9 +40,6 @@ _FIELDS = rf"""transform(
                 replace(substr(field, 2, length(field) - 2), '""', '"'),
                 field))"""
 
-# Spark's file reader gives up on a whole file at a record with more fields than this.
-_MAX_FIELDS_IN_FILES = 1_000_000
-
 
 def split_records(records: DataFrame) -> DataFrame:
     """Drop the headers of landing-table records and add `fields` and `ragged` to the rest.
@@ -57,41 +54,6 @@ def split_records(records: DataFrame) -> DataFrame:
     )
 
 
-def read_csv_files(spark: SparkSession, folder: str, feed: Table) -> DataFrame:
-    """A feed's plain CSV files, in the shape that `split_records` gives.
-
-    Large files are split over tasks, so `record_no` is unknown. Only a feed with free text may hold
-    quoted line breaks, and each of its files is read by a single task.
-    """
-    names, last = ", ".join(feed.columns), feed.columns[-1]
-    rows = spark.read.csv(
-        folder,
-        schema=", ".join(f"{name} string" for name in [*feed.columns, "_ragged"]),
-        columnNameOfCorruptRecord="_ragged",
-        header=True,
-        escape='"',
-        # Left to guess the line ending, Spark would misread mixed ones and alter those in quotes.
-        lineSep="\n",
-        multiLine=any(field.type == "string" and not field.width for field in feed.fields),
-        maxColumns=_MAX_FIELDS_IN_FILES,
-        pathGlobFilter=f"*{feed.name}*.{{csv,csv.*}}",
-        recursiveFileLookup=True,
-    ).withColumn(last, F.regexp_replace(last, r"\r\z", ""))
-    fields = ", ".join(f"coalesce({name}, '')" for name in feed.columns)
-    verbatim = "'ignoreLeadingWhiteSpace', 'false', 'ignoreTrailingWhiteSpace', 'false'"
-    return rows.selectExpr(
-        f"monotonically_increasing_id() * {len(FEEDS)} + {FEEDS.index(feed)} AS record_id",
-        f"'{feed.name}' AS feed",
-        "_metadata.file_name AS file_name",
-        "CAST(NULL AS int) AS record_no",
-        "timestampadd(SECOND, unix_seconds(_metadata.file_modification_time),"
-        " TIMESTAMP_NTZ '1970-01-01') AS received_at",
-        f"coalesce(_ragged, to_csv(struct({names}), map('escape', '\"', {verbatim}))) record_text",
-        f"if(_ragged IS NULL, array({fields}), NULL) AS fields",
-        "_ragged IS NOT NULL AS ragged",
-    )
-
-
 def coerce_types(split: DataFrame, feed: Table, blanks: Blanks = "zero") -> DataFrame:
     """Replace `fields` by the feed's typed columns, bound by position, and add `unparsable`.
 
@@ -120,19 +82,29 @@ def feed_records(records: DataFrame, feed: Table, blanks: Blanks = "zero") -> Da
     return coerce_types(split_records(records.where(f"feed = '{feed.name}'")), feed, blanks)
 
 
+def landing_table(spark: SparkSession, delivery: str) -> str | None:
+    """Where a delivery's landing table lies; None if it consists of plain files."""
+    path = delivery if files.is_data_file(delivery) else export_path(delivery, CSV_RECORDS)
+    return path if files.exists(spark, path) else None
+
+
+def read_records(spark: SparkSession, delivery: str) -> DataFrame:
+    """A delivery's records as text, in the shape of the landing table."""
+    if path := landing_table(spark, delivery):
+        return spark.read.schema(CSV_RECORDS.ddl).parquet(path)
+    return read_csv_files(spark, delivery)
+
+
 def read_delivery(
-    spark: SparkSession, folder: str, feed: Table, blanks: Blanks = "zero"
+    spark: SparkSession, delivery: str, feed: Table, blanks: Blanks = "zero"
 ) -> DataFrame:
     """Every record that a delivery holds for `feed`, typed, with its origin and its two flags."""
-    if files.exists(spark, export_path(folder, CSV_RECORDS)):
-        return feed_records(read_export(spark, folder, CSV_RECORDS), feed, blanks)
-    return coerce_types(read_csv_files(spark, folder, feed), feed, blanks)
+    return feed_records(read_records(spark, delivery), feed, blanks)
 
 
-def delivery_fingerprint(spark: SparkSession, folder: str) -> str:
+def delivery_fingerprint(spark: SparkSession, delivery: str) -> str:
     """Changes whenever the delivery's files do."""
-    landing = export_path(folder, CSV_RECORDS)
-    return files.fingerprint(spark, [landing if files.exists(spark, landing) else folder])
+    return files.fingerprint(spark, [landing_table(spark, delivery) or delivery])
 
 
 def _typed(field: Field, text: str, blanks: Blanks) -> str:

@@ -10,7 +10,8 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from stallbook.plans.staging import stage_delivery, staging_account
+from stallbook.plans.build import build_from_staging
+from stallbook.plans.staging import record_trail, stage_delivery, staging_account
 from stallbook.schema import (
     CSV_RECORDS,
     FEEDS,
@@ -20,7 +21,9 @@ from stallbook.schema import (
     SELLERS,
     TRANSLATION,
 )
-from stallbook.sources.csv import feed_records, read_csv_files, read_delivery, split_records
+from stallbook.session import settings
+from stallbook.sources.csv import feed_records, read_delivery, split_records
+from stallbook.sources.csv_files import read_csv_files
 from stallbook.sources.export import export_path
 from tests.markets import frame, records
 from tests.support import final_plan, rows_of
@@ -55,13 +58,43 @@ def test_splitting_undoes_what_a_csv_writer_does(spark):
     assert [row.ragged for row in split] == [len(row) != 4 for row in rows]
 
 
-@pytest.mark.parametrize(("feed", "alphabet"), [(SELLERS, AWKWARD), (REVIEWS, AWKWARD + "\n")])
-def test_reading_a_file_undoes_what_a_csv_writer_does(spark, tmp_path, feed, alphabet):
-    width = len(feed.fields)
-    rows, texts = written_by_python(alphabet, widths=[width - 1, width, width, width + 1])
-    (tmp_path / f"{feed.name}.csv").write_bytes("\n".join(["h", "a," * 50_000, *texts]).encode())
-    read = [row.fields for row in read_csv_files(spark, str(tmp_path), feed).collect()]
-    assert read == [None, *(row if len(row) == width else None for row in rows)]
+@pytest.mark.parametrize("split_bytes", ["128m", "9k"])
+def test_a_file_gives_back_its_records_wherever_it_is_split(spark, tmp_path, split_bytes):
+    _, texts = written_by_python(AWKWARD + "\n\0", widths=[6, 7, 7, 8])
+    texts = ["header", "", 'a,"' + "line\n" * 5000 + '"', *texts]
+    (tmp_path / f"{REVIEWS.name}.csv").write_bytes("".join(f"{t}\n" for t in texts).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        read = read_csv_files(spark, str(tmp_path))
+    assert rows_of(read, "record_no", "record_text") == list(enumerate(texts, start=1))
+
+
+def test_every_file_is_assigned_to_one_feed_or_reported(spark, tmp_path, store):
+    wide = "," * 1_000_001
+    files = {
+        "Sellers 2+.CSV": f'h\ns1,1,x,SP\n\ns2,zz,"y",SP\r\n{wide}\n',
+        "feed=sellers/A_orders.csv": "h\ns1,01,x,SP\n",
+        "orders_payments.csv": "h\no1\n",
+        "sellers.txt": "h\ns3,1,x,SP\n",
+    }
+    for name, text in files.items():
+        (tmp_path / "in" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(text.encode())
+    staged = stage_delivery(spark, str(tmp_path / "in"), str(tmp_path / "staged"))
+
+    assert rows_of(record_trail(staged).drop("feed")) == [
+        ("A_orders.csv", 2, "staged", None),
+        ("Sellers 2+.CSV", 2, "repeated_key", "s1,1,x,SP"),
+        ("Sellers 2+.CSV", 3, "ragged", ""),
+        ("Sellers 2+.CSV", 4, "unparsable", 's2,zz,"y",SP\r'),
+        ("Sellers 2+.CSV", 5, "ragged", wide),
+    ]
+    assert rows_of(staged.read("file_problems")) == [
+        ("ambiguous", "orders_payments.csv", None),
+        *sorted(("missing", None, feed.name) for feed in FEEDS if feed is not SELLERS),
+        ("unmatched", "sellers.txt", None),
+    ]
+    with pytest.raises(FileNotFoundError, match="translation"):
+        build_from_staging(staged, store)
 
 
 def test_huge_records_do_not_fail_the_read(spark):
@@ -127,7 +160,7 @@ def test_plain_files_may_be_compressed_nested_or_from_windows(spark, tmp_path):
     (tmp_path / "week 2/translation.csv.gz").write_bytes(gzip.compress(b"a,b\nuva,grape\nfigo\n"))
     typed = read_delivery(spark, str(tmp_path), TRANSLATION)
     assert rows_of(typed, *TRANSLATION.columns, "ragged", "record_text") == [
-        ("pêra", "pear", False, "pêra,pear"),
+        ("pêra", "pear", False, '"pêra",pear\r'),
         ("uva", "grape", False, "uva,grape"),
         (None, None, True, "figo"),
     ]
