@@ -19,11 +19,15 @@ def weight_band(grams: Column) -> Column:
     )
 
 
-def register_weight_band(spark: SparkSession) -> None:
-    """Make `weight_band(grams)` callable from SQL. A mean is rounded to whole grams first."""
+def register_weight_band(spark: SparkSession, database: str | None = None) -> None:
+    """Make `weight_band(grams)` callable from SQL, in this session or for good in a `database`.
+
+    A mean is rounded to whole grams first.
+    """
+    function = f"FUNCTION {database}.weight_band" if database else "TEMPORARY FUNCTION weight_band"
     spark.sql(
         f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION weight_band(grams DOUBLE) RETURNS STRING
+        CREATE OR REPLACE {function}(grams DOUBLE) RETURNS STRING
         RETURN CASE WHEN round(grams) < {MEDIUM_FROM} THEN 'light'
                     WHEN round(grams) <= {MEDIUM_TO} THEN 'medium'
                     ELSE 'heavy' END

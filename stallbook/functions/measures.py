@@ -10,6 +10,21 @@ from stallbook.functions.exact import freight_share, quotient
 # The type of any sum of money.
 TOTAL = "decimal(20,2)"
 
+# All that the reports need to know of a group of sales, distinct counts aside.
+TOTALS = {
+    "lines": "count(*)",
+    "revenue": "sum(price)",
+    "freight": "sum(freight_value)",
+    "freight_lines": "count(freight_value)",
+    "grams": "sum(product_weight_g)",
+    "weighed_lines": "count(product_weight_g)",
+    "min_price": "min(price)",
+    "max_price": "max(price)",
+    "first_purchase": "min(purchase_date)",
+    "last_purchase": "max(purchase_date)",
+}
+FREIGHT_TOTALS = ("lines", "revenue", "freight", "freight_lines")
+
 
 def lines() -> Column:
     return F.count("*").alias("lines")
@@ -20,7 +35,7 @@ def orders() -> Column:
 
 
 def revenue() -> Column:
-    return F.sum("price").alias("revenue")
+    return F.sum("price").cast(TOTAL).alias("revenue")
 
 
 def freight() -> Column:
@@ -36,7 +51,7 @@ def summed(totals: DataFrame, *names: str) -> list[Column]:
 
 def freight_totals() -> list[Column]:
     """Sums and counts that can be added across batches, and from which `freight_means` follow."""
-    return [lines(), revenue(), freight(), F.count("freight_value").alias("freight_lines")]
+    return [F.expr(f"{TOTALS[name]} AS {name}") for name in FREIGHT_TOTALS]
 
 
 def freight_means() -> list[Column]:

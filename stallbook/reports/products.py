@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.exact import freight_share, mean
+from stallbook.functions.exact import freight_share, quotient
 from stallbook.functions.labels import weight_band
-from stallbook.functions.measures import freight_means, freight_totals, lines, revenue
+from stallbook.functions.measures import FREIGHT_TOTALS, freight_means
 from stallbook.warehouse import Warehouse
 
 
@@ -25,16 +25,15 @@ def weight_extremes(products: DataFrame) -> DataFrame:
 
 def category_volume(wh: Warehouse, low: int = 1000, high: int = 5000) -> DataFrame:
     """Each category's lines: 'low' under `low`, 'high' over `high` and otherwise 'normal'."""
-    sold = F.count("*")
+    sold = F.col("lines")
     volume = F.when(sold < low, "low").when(sold > high, "high").otherwise("normal")
-    return wh.sales.groupBy("category").agg(lines(), volume.alias("volume"))
+    return wh.totals("lines", by=["category"]).withColumn("volume", volume)
 
 
 def weight_band_economics(wh: Warehouse) -> DataFrame:
     """Revenue and freight of light, medium and heavy parcels, most lines first."""
     return (
-        wh.sales.groupBy(weight_band(F.col("product_weight_g")).alias("band"))
-        .agg(*freight_totals())
+        wh.totals(*FREIGHT_TOTALS, by=["band"])
         .select("band", "revenue", "lines", *freight_means())
         .orderBy(F.desc("lines"), "band")
     )
@@ -46,13 +45,14 @@ def category_scorecard(wh: Warehouse, above: int = 10) -> DataFrame:
     `band` is that of the mean weight sold, and `freight_pct` is a share of sums.
     """
     return (
-        wh.sales.groupBy("category")
-        .agg(
-            lines(),
-            revenue(),
-            weight_band(mean("product_weight_g", 10, 0)).alias("band"),
-            freight_share(F.sum("freight_value"), F.sum("price")).alias("freight_pct"),
-            mean("price").alias("avg_price"),
+        wh.totals("lines", "revenue", "freight", "grams", "weighed_lines", by=["category"])
+        .select(
+            "category",
+            "lines",
+            "revenue",
+            weight_band(quotient(F.col("grams"), F.col("weighed_lines"), 10, 0)).alias("band"),
+            freight_share(F.col("freight"), F.col("revenue")).alias("freight_pct"),
+            quotient(F.col("revenue"), F.col("lines"), 10, 2).alias("avg_price"),
         )
         .where(F.col("lines") > above)
         .orderBy(F.desc("revenue"), "category")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.exact import quotient
 from stallbook.functions.labels import OPTIMIZABLE_FROM, OPTIMIZABLE_TO, freight_diagnosis
-from stallbook.functions.measures import freight_means, freight_totals, lines, orders
+from stallbook.functions.measures import FREIGHT_TOTALS, freight_means, orders
 from stallbook.warehouse import Warehouse
 
 # A state needs more sold lines than this before its figures are acted on.
@@ -28,7 +28,7 @@ def category_rank_by_state(wh: Warehouse) -> DataFrame:
 
 def demand_by_zip(wh: Warehouse) -> DataFrame:
     """The state, position and sold lines of each buyer zip: at most 100,000 rows."""
-    return wh.with_position(wh.sales.groupBy("customer_zip", "state").agg(lines()), "customer_zip")
+    return wh.with_position(wh.totals("lines", by=["customer_zip", "state"]), "customer_zip")
 
 
 def demand_centroid(wh: Warehouse, above: int = FEW_LINES) -> DataFrame:
@@ -45,8 +45,7 @@ def demand_centroid(wh: Warehouse, above: int = FEW_LINES) -> DataFrame:
 
 def state_logistics(wh: Warehouse) -> DataFrame:
     """Mean price, mean freight and freight share of each state."""
-    totals = wh.sales.groupBy("state").agg(*freight_totals())
-    return totals.select("state", "lines", *freight_means())
+    return wh.totals(*FREIGHT_TOTALS, by=["state"]).select("state", "lines", *freight_means())
 
 
 def diagnose_states(

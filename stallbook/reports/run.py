@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.labels import register_weight_band
+from stallbook.functions.measures import TOTALS
 from stallbook.plans.build import build_from_csv
 from stallbook.reports import people, products, regions, sales
 from stallbook.schema import WAREHOUSE_TABLES
 from stallbook.session import together
 from stallbook.sources.catalog import register_view
 from stallbook.sources.store import Store
-from stallbook.warehouse import Warehouse
+from stallbook.warehouse import Warehouse, axis
 
 REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     report.__name__: report
@@ -44,6 +46,42 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
 }
 VIEWS = ("state_logistics", "category_scorecard")
 
+# The reports that count distinct values, by whether one row per order tells them enough.
+_FROM_LINES = ("entity_counts", "top_sellers", "category_rank_by_state")
+_FROM_ORDERS = (
+    "average_order_value",
+    "orders_per_seller",
+    "loyal_customers",
+    "customers_by_state",
+    "repeat_rate",
+)
+# All other reports ask for totals along one of these.
+_GROUPINGS = (
+    (),
+    ("year", "month"),
+    ("hour",),
+    ("category",),
+    ("band",),
+    ("state",),
+    ("customer_zip", "state"),
+)
+_AXES = sorted({name for grouping in _GROUPINGS for name in grouping})
+
+
+@dataclass(frozen=True)
+class _Totalled(Warehouse):
+    """A warehouse that looks its totals up in `cells`, where `_all_totals` has put them."""
+
+    cells: DataFrame
+
+    def totals(self, *names: str, by: Sequence[str] = ()) -> DataFrame:
+        if tuple(by) not in _GROUPINGS:
+            return super().totals(*names, by=by)
+        level = int("".join("0" if name in by else "1" for name in _AXES), 2)
+        found = self.cells.where(f"level = {level}").select(*by, *names)
+        # Without sales there is no cell, but a grand total still has its row.
+        return found if by else found.selectExpr(*(f"max({name}) AS {name}" for name in names))
+
 
 def register_report_views(wh: Warehouse) -> None:
     """Create or replace the two reports that other SQL builds on."""
@@ -62,19 +100,30 @@ def register_sql(wh: Warehouse) -> None:
 def run_reports(spark: SparkSession, warehouse_location: str, output_location: str) -> Store:
     """Write every report, from one version of the warehouse, to a folder of its own.
 
-    The results are published together and replace those of any earlier run.
+    The results are published together and replace those of any earlier run. The fact is read five
+    times: once for all totals, once for a row per order, and by three reports that need its lines.
     """
     wh = Warehouse.open(spark, warehouse_location)
-    register_report_views(wh)
     results = Store(spark, output_location)
 
-    def write(name: str) -> None:
-        results.replace(name, REPORTS[name](wh))
+    def write(names: Iterable[str], source: Warehouse) -> None:
+        together(spark, [partial(_write_report, results, name, source) for name in names])
+
+    def from_totals() -> None:
+        with results.scratch(_all_totals(wh.sales)) as cells:
+            write(REPORTS.keys() - {*_FROM_LINES, *_FROM_ORDERS}, _Totalled(**vars(wh), cells=cells))
 
-    together(spark, [partial(write, name) for name in REPORTS])
+    def from_orders() -> None:
+        by_order = wh.sales.groupBy("order_id", "customer_id", "customer_unique_id", "state")
+        with results.scratch(by_order.agg(F.sum("price").alias("price"))) as orders:
+            write(_FROM_ORDERS, replace(wh, sales=orders))
+
+    from_lines, views = partial(write, _FROM_LINES, wh), partial(register_report_views, wh)
+    together(spark, [from_totals, from_orders, from_lines, views])
     # Notes left by an incremental refresh describe results that have just been replaced.
     results.notes.clear()
     results.publish()
+    results.expire(*REPORTS)
     return results
 
 
@@ -108,3 +157,15 @@ def scorecard_from_csv(
     warehouse = build_from_csv(spark, input_dir, warehouse_location, max_loss)
     register_report_views(Warehouse.of(warehouse))
     return spark.table("category_scorecard")
+
+
+def _write_report(results: Store, name: str, source: Warehouse) -> None:
+    results.replace(name, REPORTS[name](source))
+
+
+def _all_totals(sales: DataFrame) -> DataFrame:
+    measures = [F.expr(f"{sql} AS {name}") for name, sql in TOTALS.items()]
+    grouped = sales.withColumns({name: axis(name) for name in _AXES}).groupingSets(
+        list(map(list, _GROUPINGS)), *_AXES
+    )
+    return grouped.agg(F.grouping_id().alias("level"), *measures)

@@ -7,20 +7,17 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.exact import quotient
 from stallbook.functions.measures import lines, orders, revenue
-from stallbook.warehouse import Warehouse
+from stallbook.warehouse import Warehouse, axis
 
 
 def date_range(wh: Warehouse) -> DataFrame:
     """The latest and the earliest purchase time."""
-    return wh.sales.agg(
-        F.max("purchase_date").alias("last_purchase"),
-        F.min("purchase_date").alias("first_purchase"),
-    )
+    return wh.totals("last_purchase", "first_purchase")
 
 
 def total_revenue(wh: Warehouse) -> DataFrame:
     """The sum of all prices; null without sales."""
-    return wh.sales.agg(revenue())
+    return wh.totals("revenue")
 
 
 def entity_counts(wh: Warehouse) -> DataFrame:
@@ -34,19 +31,17 @@ def entity_counts(wh: Warehouse) -> DataFrame:
 
 def price_range(wh: Warehouse) -> DataFrame:
     """The highest and the lowest price of a sold line."""
-    return wh.sales.agg(F.max("price").alias("max_price"), F.min("price").alias("min_price"))
+    return wh.totals("max_price", "min_price")
 
 
 def sales_by_month(sales: DataFrame) -> DataFrame:
     """Lines and revenue by year and month, both null for undated sales."""
-    return sales.groupBy(
-        F.year("purchase_date").alias("year"), F.month("purchase_date").alias("month")
-    ).agg(lines(), revenue())
+    return sales.groupBy(axis("year"), axis("month")).agg(lines(), revenue())
 
 
 def monthly_sales(wh: Warehouse) -> DataFrame:
     """The monthly trend, oldest first. Months without sales are absent."""
-    return sales_by_month(wh.sales).orderBy("year", "month")
+    return wh.totals("lines", "revenue", by=["year", "month"]).orderBy("year", "month")
 
 
 def average_order_value(wh: Warehouse) -> DataFrame:
@@ -57,5 +52,4 @@ def average_order_value(wh: Warehouse) -> DataFrame:
 
 def hourly_demand(wh: Warehouse) -> DataFrame:
     """Lines by hour of the day, busiest first."""
-    by_hour = wh.sales.groupBy(F.hour("purchase_date").alias("hour")).agg(lines())
-    return by_hour.orderBy(F.desc("lines"), "hour")
+    return wh.totals("lines", by=["hour"]).orderBy(F.desc("lines"), "hour")

@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.geo import great_circle_km
+from stallbook.functions.labels import weight_band
+from stallbook.functions.measures import TOTALS
 from stallbook.schema import DIMENSIONS, SALE_COLUMNS, WAREHOUSE_TABLES
 from stallbook.sources.store import Store
 
 
+def axis(name: str) -> Column:
+    """What sales can be grouped by: a column, the `year`, `month` or `hour`, or the weight `band`."""
+    if name in ("year", "month", "hour"):
+        return F.expr(f"{name}(purchase_date) AS {name}")
+    return weight_band(F.col("product_weight_g")).alias(name) if name == "band" else F.col(name)
+
+
 def warehouse_store(spark: SparkSession, location: str) -> Store:
     """The store of an existing warehouse."""
     store = Store(spark, location)
@@ -64,6 +74,11 @@ class Warehouse(Dimensions):
         """The version now published at `location`. Later loads do not change what it reads."""
         return cls.of(warehouse_store(spark, location))
 
+    def totals(self, *names: str, by: Sequence[str] = ()) -> DataFrame:
+        """Some of the `TOTALS` of all sales, or of each group along some axes."""
+        measures = [F.expr(f"{TOTALS[name]} AS {name}") for name in names]
+        return self.sales.groupBy(*map(axis, by)).agg(*measures)
+
     @property
     def fact_sales(self) -> DataFrame:
         """The sales without the attributes that they carry from the dimensions."""
