@@ -6,17 +6,19 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from importlib import import_module
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.plans import build, incremental, staging
+from stallbook.plans import build, corrections, database, incremental, layout, reconcile, staging
 from stallbook.plans.audit import LoadRefused
 from stallbook.reports import run
-from stallbook.schema import FACT_SALES
+from stallbook.schema import CUSTOMER_CORRECTIONS, FACT_SALES, PRODUCT_CORRECTIONS, TRANSLATION
 from stallbook.session import start_session
-from stallbook.sources.store import Store
+from stallbook.sources.export import read_export
+from stallbook.sources.store import SMALL_FILE_BYTES, Store
 from stallbook.warehouse import Warehouse, warehouse_store
 
 _QUERY_PACKAGES = ("sources", "quality", "plans", "reports", "analytics", "streaming", "models")
@@ -37,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.write.parquet(args.output)
         else:
             result.show(args.rows, truncate=False)
-    except (LoadRefused, FileNotFoundError, AnalysisException) as problem:
+    except (LoadRefused, build.RebuildRefused, FileNotFoundError, AnalysisException) as problem:
         raise SystemExit(f"stallbook: {problem}") from problem
 
 
@@ -61,15 +63,18 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build a warehouse, or resume a build that stopped."""
+    limits = {"max_loss": args.max_loss, "replace": args.replace}
     if args.source == "export":
-        warehouse = build.build_warehouse(spark, args.input, args.warehouse, args.max_loss)
+        warehouse = build.build_warehouse(spark, args.input, args.warehouse, **limits)
     elif args.source == "csv":
         warehouse = build.build_from_csv(
-            spark, args.input, args.warehouse, args.max_loss, args.blanks
+            spark, args.input, args.warehouse, blanks=args.blanks, **limits
         )
     else:
         warehouse = Store(spark, args.warehouse)
-        build.build_from_staging(staging.open_staging(spark, args.input), warehouse, args.max_loss)
+        build.build_from_staging(staging.open_staging(spark, args.input), warehouse, **limits)
+    if args.database:
+        database.declare(warehouse, args.database)
     audit = warehouse.notes["audit"]
     return spark.range(1).selectExpr(*(f"{count}L AS {name}" for name, count in audit.items()))
 
@@ -82,6 +87,35 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return warehouse.read(FACT_SALES.name, since=before).selectExpr("count(*) AS added_sales")
 
 
+def _correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply a folder's corrected zips and categories, and its translation, to a warehouse."""
+    warehouse = warehouse_store(spark, args.warehouse)
+    tables = (CUSTOMER_CORRECTIONS, PRODUCT_CORRECTIONS)
+    given = [read_export(spark, args.input, table) for table in tables]
+    lookup = staging.staged_export(spark, args.input, TRANSLATION)
+    corrections.correct_dimensions(warehouse, *given, lookup)
+    return spark.range(1).selectExpr(f"{warehouse.version} AS version")
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the differences between a live warehouse and a rebuilt one."""
+    live, rebuilt = (warehouse_store(spark, location) for location in (args.live, args.rebuilt))
+    return reconcile.write_differences(live, rebuilt, Store(spark, args.results))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files of the tables at a location."""
+    store = Store(spark, args.location)
+    layout.compact_tables(store, small_bytes=args.small_bytes)
+    return spark.range(1).selectExpr(f"{sum(len(store.file_sizes(t)) for t in store)}L AS files")
+
+
+def _between(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fetch the sales from one time to another, both included."""
+    times = map(datetime.fromisoformat, (args.start, args.end))
+    return layout.sales_between(warehouse_store(spark, args.warehouse), *times)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the twenty reports and show their control totals."""
     return run.control_totals(run.run_reports(spark, args.warehouse, args.reports))
@@ -131,7 +165,14 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("--location", help="where to keep the staging tables")
     builder = command("build", _build, "input", "warehouse")
     builder.add_argument("--source", choices=["export", "csv", "staging"], default="export")
+    builder.add_argument("--database", help="also declare the warehouse as this SQL database")
+    builder.add_argument("--replace", action="store_true", help="discard later loads if need be")
     load = command("load", _load, "input", "warehouse")
+    command("correct", _correct, "input", "warehouse")
+    command("compare", _compare, "live", "rebuilt", "results")
+    compact = command("compact", _compact, "location")
+    compact.add_argument("--small-bytes", type=int, default=SMALL_FILE_BYTES, help="the size limit")
+    command("between", _between, "warehouse", "start", "end")
     command("report", _report, "warehouse", "reports")
     scorecard = command("scorecard", _scorecard, "input", "warehouse")
     command("show", _show, "location", "table")

@@ -1,7 +1,8 @@
 """The same results stated a second time, as DuckDB SQL over the tables of a data folder.
 
 Each package keeps these statements in its `sql` folder, and the tests compare the Spark jobs with
-them. A statement that builds on others names them in lines like `-- uses: a, b`.
+them. A statement that builds on others names them in lines like `-- uses: a, b`. To run another
+over different input, it writes `${name}` below common table expressions that stand in for tables.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ def with_dependencies(statement: str) -> str:
                 needed[name] = _statements()[name]
 
     gather(statement)
-    if not needed:
-        return statement
-    expressions = ",\n".join(f"{name} AS (\n{text})" for name, text in needed.items())
-    return f"WITH {expressions}\nSELECT * FROM (\n{statement})"
+    if needed:
+        expressions = ",\n".join(f"{name} AS (\n{text})" for name, text in needed.items())
+        statement = f"WITH {expressions}\nSELECT * FROM (\n{statement})"
+    return re.sub(r"\$\{(\w+)\}", lambda found: f"(\n{duckdb_sql(found[1])})", statement)
 
 
 @cache

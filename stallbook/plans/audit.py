@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.rules import screen
 from stallbook.plans.fact import screen_lines
+from stallbook.quality.checks import missing_parents
 from stallbook.schema import FACT_SALES, REASON, REJECTED_LINES
 from stallbook.session import together
 from stallbook.sources.store import Store
@@ -26,7 +28,7 @@ class LoadRefused(Exception):
 
 @dataclass(frozen=True)
 class Audit:
-    """`faults` counts the written rows that break a rule or repeat a key."""
+    """`faults` counts the rows that break a rule or repeat a key, and the ids that dangle."""
 
     staged_rows: int
     loaded_rows: int
@@ -43,16 +45,23 @@ class Audit:
             raise LoadRefused(f"it lost more than {max_loss} of the staged lines", self)
 
 
-def audit_sales(sales: DataFrame, lines: DataFrame) -> Audit:
-    """Check written sales against the rules of the fact and against the lines they came from."""
+def audit_sales(sales: DataFrame, lines: DataFrame, dims: Dimensions) -> Audit:
+    """Check written sales against the fact's rules, the dimensions and the lines they came from."""
     per_key = (
         screen(sales, FACT_SALES)
         .groupBy(*FACT_SALES.key)
         .agg(F.count("*").alias("copies"), F.count(REASON).alias("invalid"))
     )
     totals = per_key.selectExpr("nvl(sum(copies), 0)", "nvl(sum(invalid + copies - 1), 0)")
-    staged_rows, (loaded_rows, faults) = together(sales.sparkSession, [lines.count, totals.first])
-    return Audit(staged_rows, loaded_rows, faults)
+    dangling = [
+        missing_parents(sales, field.name, getattr(dims, field.parent.name).select(field.name))
+        for field in FACT_SALES.fields
+        if field.parent
+    ]
+    staged_rows, (loaded_rows, faults), dangling_ids = together(
+        sales.sparkSession, [lines.count, totals.first, reduce(DataFrame.union, dangling).count]
+    )
+    return Audit(staged_rows, loaded_rows, faults + dangling_ids)
 
 
 def write_sales(store: Store, lines: DataFrame, orders: DataFrame, dims: Dimensions) -> Audit:
@@ -60,7 +69,7 @@ def write_sales(store: Store, lines: DataFrame, orders: DataFrame, dims: Dimensi
     store.create(FACT_SALES, REJECTED_LINES)
     store.clear(FACT_SALES.name, REJECTED_LINES.name)
     store.append_screened(FACT_SALES.name, REJECTED_LINES.name, screen_lines(lines, orders, dims))
-    return audit_sales(store.read(FACT_SALES.name), lines)
+    return audit_sales(store.read(FACT_SALES.name), lines, dims)
 
 
 def audit_and_publish(

@@ -2,7 +2,8 @@
 
 A build is identified by its input files and the declared rules. It keeps its finished stages under
 `<warehouse>/_builds/<id>`, where readers do not look, and the warehouse adopts their tables at the
-end. Building the same input again does nothing; another input replaces all five tables at once.
+end. Building the same input again does nothing; another input replaces all five tables at once. Once
+loads or corrections have amended a warehouse, a build replaces it only if told to.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from stallbook.plans import database
 from stallbook.plans.audit import Audit, write_sales
 from stallbook.plans.dimensions import load_dimensions
 from stallbook.plans.staging import (
     Staged,
     delivery_id,
     drop_staging,
+    feeds_without_files,
     stage_delivery,
     staged_export,
     staged_in,
@@ -30,16 +33,24 @@ from stallbook.schema import (
     ORDERS,
     REJECTED_DELIVERY_LINES,
     REJECTED_LINES,
+    SOURCE_CATEGORIES,
     WAREHOUSE_FEEDS,
 )
 from stallbook.session import application_folder, together
-from stallbook.sources import files
+from stallbook.sources import catalog, files
 from stallbook.sources.csv import Blanks
 from stallbook.sources.export import export_path
 from stallbook.sources.store import Store
 from stallbook.warehouse import Dimensions, Warehouse
 
-_DIMENSION_TABLES = [name for table in DIMENSIONS for name in (table.name, table.rejects)]
+_DIMENSION_TABLES = [
+    *(name for table in DIMENSIONS for name in (table.name, table.rejects)),
+    SOURCE_CATEGORIES.name,
+]
+
+
+class RebuildRefused(Exception):
+    """A build would have discarded what was loaded or corrected after the last one."""
 
 
 def build_warehouse(
@@ -48,30 +59,50 @@ def build_warehouse(
     location: str,
     max_loss: float | None = None,
     commit: bool = True,
+    replace: bool = False,
 ) -> Store:
     """Build the warehouse at `location` from a typed export.
 
     Raises `LoadRefused` if more than `max_loss` of the staged lines fail to become sales, or if an
-    empty fact would replace a filled one. With `commit=False` the job stops once the fact has been
-    written and audited; running it again then publishes that fact.
+    empty fact would replace a filled one; and `RebuildRefused` for an amended warehouse, unless
+    `replace` is set. With `commit=False` the job stops once the fact has been written and audited;
+    running it again then publishes that fact.
     """
-    warehouse = Store(spark, location)
-    source = _export_id(spark, input_dir)
-    if warehouse.notes.get("source") == source:
-        return warehouse
+    warehouse, staged = Store(spark, location), partial(staged_export, spark, input_dir)
+    build_from_feeds(warehouse, export_id(spark, input_dir), staged, max_loss, commit, replace)
+    return warehouse
+
 
+def build_database(
+    spark: SparkSession, input_dir: str, name: str, location: str | None = None
+) -> Store:
+    """Build the warehouse of an export, and declare it to SQL users as the database `name`."""
+    warehouse = build_warehouse(spark, input_dir, location or catalog.default_location(spark, name))
+    database.declare(warehouse, name)
+    return warehouse
+
+
+def build_from_feeds(
+    warehouse: Store,
+    source: str,
+    staged: Staged,
+    max_loss: float | None = None,
+    commit: bool = True,
+    replace: bool = False,
+) -> None:
+    """`build_warehouse` for any feeds that are staged as they are read. `source` identifies them."""
+    if _is_current(warehouse, source, replace):
+        return
     build = _Build(warehouse, source)
-    staging = Store(spark, f"{build.stages.root}/staging")
-    staged = partial(staged_export, spark, input_dir)
+    staging = Store(warehouse.spark, f"{build.stages.root}/staging")
     together(
-        spark,
+        warehouse.spark,
         [partial(build.stage_orders, staging, staged), partial(build.write_dimensions, staged)],
     )
     build.write_fact(staging)
     if commit:
         build.commit(max_loss)
         drop_staging(staging)
-    return warehouse
 
 
 def build_from_csv(
@@ -80,22 +111,25 @@ def build_from_csv(
     location: str,
     max_loss: float | None = None,
     blanks: Blanks = "zero",
+    replace: bool = False,
 ) -> Store:
     """`build_warehouse` for a CSV delivery. Its quarantine stays under `<location>/_staging`."""
     warehouse = Store(spark, location)
     source = delivery_id(spark, input_dir, blanks)
-    if warehouse.notes.get("source") == source:
-        return warehouse
-
-    staging = stage_delivery(spark, input_dir, f"{warehouse.root}/_staging/{source}", blanks)
-    build_from_staging(staging, warehouse, max_loss)
-    drop_staging(staging)
+    if not _is_current(warehouse, source, replace):
+        staging = stage_delivery(spark, input_dir, f"{warehouse.root}/_staging/{source}", blanks)
+        build_from_staging(staging, warehouse, max_loss, replace)
+        drop_staging(staging)
     return warehouse
 
 
-def build_from_staging(staging: Store, warehouse: Store, max_loss: float | None = None) -> None:
+def build_from_staging(
+    staging: Store, warehouse: Store, max_loss: float | None = None, replace: bool = False
+) -> None:
     """Build the warehouse from a delivery that has been staged already, and leave that in place."""
-    if warehouse.notes.get("source") != staging.notes["source"]:
+    if missing := feeds_without_files(staging) & {feed.name for feed in WAREHOUSE_FEEDS}:
+        raise FileNotFoundError(f"A build needs a file for {', '.join(sorted(missing))}")
+    if not _is_current(warehouse, staging.notes["source"], replace):
         build = _Build(warehouse, staging.notes["source"])
         build.write_dimensions(staged_in(staging))
         build.write_fact(staging)
@@ -115,7 +149,7 @@ def export_store(spark: SparkSession, data_dir: str) -> Store:
 def export_dimensions(spark: SparkSession, data_dir: str) -> Store:
     """The four dimensions of `export_store`, for work that need not wait for the fact."""
     with application_folder(spark, "warehouse", data_dir) as location:
-        build = _Build(Store(spark, location), _export_id(spark, data_dir))
+        build = _Build(Store(spark, location), export_id(spark, data_dir))
         build.write_dimensions(partial(staged_export, spark, data_dir))
         return build.stages
 
@@ -126,11 +160,30 @@ def warehouse_of(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse.of(published if published.version else export_store(spark, folder))
 
 
-def _export_id(spark: SparkSession, input_dir: str) -> str:
+def dimensions_of(spark: SparkSession, folder: str) -> Dimensions:
+    """The dimensions of `warehouse_of`, without building a fact for them."""
+    published = Store(spark, folder)
+    return Dimensions.of(published if published.version else export_dimensions(spark, folder))
+
+
+def export_id(spark: SparkSession, input_dir: str) -> str:
+    """Equal for two builds only if they read the same files under the same rules."""
     inputs = files.fingerprint(spark, [export_path(input_dir, feed) for feed in WAREHOUSE_FEEDS])
     return files.digest(f"{inputs} {DECLARATIONS}")
 
 
+def _is_current(warehouse: Store, source: str, replace: bool) -> bool:
+    """Whether the warehouse was built from `source`. If not, it must be free to be replaced."""
+    if warehouse.notes.get("source") == source:
+        return True
+    if warehouse.notes.get("amended") and not replace:
+        raise RebuildRefused(
+            f"{warehouse.root} has later loads or corrections that a new build would discard;"
+            " build elsewhere, or ask to replace it"
+        )
+    return False
+
+
 class _Build:
     """The stages of one build. Each returns at once if an earlier run has finished it."""
 
@@ -172,4 +225,5 @@ class _Build:
         )
         self.warehouse.create(REJECTED_DELIVERY_LINES)
         self.warehouse.clear(REJECTED_DELIVERY_LINES.name)
-        self.warehouse.publish(source=self.source, audit=audit, deliveries=[])
+        self.warehouse.publish(source=self.source, audit=audit, deliveries=[], amended=False)
+        database.follow(self.warehouse)

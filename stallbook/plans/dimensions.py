@@ -22,6 +22,7 @@ from stallbook.schema import (
     PRODUCTS,
     REASON,
     SELLERS,
+    SOURCE_CATEGORIES,
     TRANSLATION,
     Table,
 )
@@ -100,12 +101,15 @@ def load_dimensions(store: Store, staged: Staged) -> None:
 
     Stored rows never change. The other rows go to each dimension's table of rejects.
     """
-    store.create(*DIMENSIONS)
+    store.create(*DIMENSIONS, SOURCE_CATEGORIES)
+
+    def unless_stored(table: Table, screened: DataFrame) -> DataFrame:
+        if not store.paths(table.name):
+            return screened
+        return refuse_stored(screened, store.read(table.name), table.key)
 
     def add(table: Table, screened: DataFrame) -> None:
-        if store.paths(table.name):
-            screened = refuse_stored(screened, store.read(table.name), table.key)
-        store.append_screened(table.name, table.rejects, screened)
+        store.append_screened(table.name, table.rejects, unless_stored(table, screened))
 
     def add_places_then_people() -> None:
         add(DIM_GEO, screen_geo(staged(GEOLOCATION)))
@@ -118,7 +122,13 @@ def load_dimensions(store: Store, staged: Staged) -> None:
             ],
         )
 
+    new_products = accepted(unless_stored(DIM_PRODUCT, screen_products(staged(PRODUCTS))))
+    names = new_products.select(*SOURCE_CATEGORIES.columns)
     together(
         store.spark,
-        [add_places_then_people, lambda: add(DIM_PRODUCT, screen_translated_products(staged))],
+        [
+            add_places_then_people,
+            lambda: add(DIM_PRODUCT, screen_translated_products(staged)),
+            lambda: store.append(SOURCE_CATEGORIES.name, names),
+        ],
     )

@@ -38,12 +38,23 @@ def screen_lines(
     keep others. Pass `hot`, from `hot_ids`, where `lines` or `orders` are costly to read twice.
     """
     hot = hot_ids(lines, orders) if hot is None else hot
+    return screen_with_headers(lines, order_headers(orders, dims, hot), dims, hot)
+
+
+def order_headers(orders: DataFrame, dims: Dimensions, hot: Sequence[int]) -> DataFrame:
+    """What a sale takes from its order, so that buyers are looked up per order and not per line."""
     headers = orders.selectExpr(
         "order_id", "customer_id", "order_purchase_timestamp AS purchase_date", "true AS has_order"
     )
-    # Buyers are looked up once per order, not once per line. The order join comes last because it
-    # adds the widest columns, and it leaves each order's lines side by side in the written files.
-    goods, headers = _with_product_and_seller(lines, dims, hot), _with_buyer(headers, dims, hot)
+    return _with_buyer(headers, dims, hot)
+
+
+def screen_with_headers(
+    lines: DataFrame, headers: DataFrame, dims: Dimensions, hot: Sequence[int]
+) -> DataFrame:
+    """`screen_lines` for orders that have been made `order_headers` already."""
+    # The order join comes last because it adds the widest columns.
+    goods = _with_product_and_seller(lines, dims, hot)
     joined = _with_states(salted_join(goods, headers, "order_id", hot, "left"), dims)
     reasons = {
         "no_order": "has_order IS NULL",

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.measures import summed
-from stallbook.operators.joins import matching
-from stallbook.operators.keys import ascending, first_per_key, refuse_stored
+from stallbook.operators.joins import matching, narrowed
+from stallbook.operators.keys import ascending, first_per_key, refuse_repeats, refuse_stored
 from stallbook.operators.rules import accepted
+from stallbook.plans.database import publish_amendment
 from stallbook.plans.dimensions import load_dimensions
 from stallbook.plans.fact import hot_ids, screen_lines
 from stallbook.plans.staging import (
@@ -60,37 +63,56 @@ def load_delivery(warehouse: Store, staging: Store) -> None:
     lines, orders = staging.read(ORDER_ITEMS.name), staging.read(ORDERS.name)
     unseen = refuse_stored(lines, warehouse.read(FACT_SALES.name), FACT_SALES.key)
     screened = screen_lines(unseen, orders, Dimensions.of(warehouse), hot_ids(lines, orders))
-    warehouse.append_screened(FACT_SALES.name, REJECTED_DELIVERY_LINES.name, screened)
-    warehouse.publish(deliveries=[*loaded, delivery])
+    marked = screened.selectExpr("*", f"{len(loaded) + 1} AS delivery", f"{REASON} AS first_reason")
+    warehouse.append_screened(FACT_SALES.name, REJECTED_DELIVERY_LINES.name, marked)
+    publish_amendment(warehouse, deliveries=[*loaded, delivery])
 
 
-def replay_rejected_lines(
-    warehouse: Store, orders: DataFrame, rejects: Table = REJECTED_LINES
-) -> DataFrame:
-    """Move the rejected lines that have become valid into the fact, as one published change.
+def replay_rejected_lines(warehouse: Store, orders: DataFrame) -> DataFrame:
+    """Move the build's rejected lines that have become valid into the fact, as one change.
 
     `orders` holds each order that is known by now, once. A line whose key is in the fact already
     stays rejected, so a second replay recovers nothing. Returns the new sales, each with the
     reason that it had.
     """
-    lines = warehouse.read(rejects.name).withColumnRenamed(REASON, "old_reason")
-    wanted = checkpoint(orders.join(lines.select("order_id").distinct(), "order_id", "left_semi"))
+    lines = warehouse.read(REJECTED_LINES.name).withColumnRenamed(REASON, "old_reason")
     unseen = refuse_stored(lines, warehouse.read(FACT_SALES.name), FACT_SALES.key)
-    valid = accepted(screen_lines(unseen, wanted, Dimensions.of(warehouse), hot_ids(lines, wanted)))
-    # Several deliveries may have left rejects with the same key.
-    order = ascending([*ORDER_ITEMS.values, "old_reason"])
-    recovered = checkpoint(first_per_key(valid, FACT_SALES.key, order))
+    recovered = checkpoint(accepted(_judge_again(warehouse, lines, unseen, orders)))
     if not recovered.isEmpty():
         warehouse.append(FACT_SALES.name, recovered.select(*FACT_SALES.columns))
-        warehouse.delete(rejects.name, recovered.select(*ORDER_ITEMS.columns))
-        warehouse.publish()
+        warehouse.delete(REJECTED_LINES.name, recovered.select(*FACT_SALES.key))
+        publish_amendment(warehouse)
     return recovered.withColumnRenamed("old_reason", REASON)
 
 
-def known_orders(first: DataFrame, later: DataFrame) -> DataFrame:
-    """The staged orders of two loads, with the row of the `first` wherever both have one."""
-    both = first.withColumn("load", F.lit(1)).unionByName(later.withColumn("load", F.lit(2)))
-    return first_per_key(both, ORDERS.key, ascending(["load"])).drop("load")
+def replay_delivered_lines(warehouse: Store, orders: DataFrame) -> DataFrame:
+    """Judge the lines that deliveries left rejected against all that is known now, as one change.
+
+    A line is pending if its key is not in the fact and no later delivery sent it again. It either
+    becomes a sale, or stays rejected with its present reason. Returns the pending lines with their
+    `delivery`, `first_reason` and `reason`, and for a recovered one its buyer and purchase time.
+    """
+    key, rejects = list(FACT_SALES.key), REJECTED_DELIVERY_LINES.name
+    lines = warehouse.read(rejects).withColumnRenamed(REASON, "last_reason")
+    unseen = refuse_stored(lines, warehouse.read(FACT_SALES.name), key)
+    # A delivery holds each key once, so none is hot.
+    latest = refuse_repeats(unseen, key, [F.desc("delivery")], hot=[])
+    judged = checkpoint(_judge_again(warehouse, lines, latest, orders))
+    pending = judged.where(f"nvl({REASON}, '') NOT IN ('stored_key', 'repeated_key')")
+    before = warehouse.at()
+    if not pending.where(f"NOT {REASON} <=> last_reason").isEmpty():
+        warehouse.clear(rejects)
+        warehouse.append_screened(FACT_SALES.name, rejects, judged.drop("last_reason"))
+        publish_amendment(warehouse)
+    sold = warehouse.read(FACT_SALES.name, since=before).select(*key, "customer_id", "purchase_date")
+    return pending.select(*REJECTED_DELIVERY_LINES.columns).join(sold, key, "left")
+
+
+def known_orders(*loads: DataFrame) -> DataFrame:
+    """The staged orders of several loads, each with the row of the earliest load that has one."""
+    marked = [orders.withColumn("load", F.lit(number)) for number, orders in enumerate(loads)]
+    every = reduce(DataFrame.unionByName, marked)
+    return first_per_key(every, ORDERS.key, ascending(["load"])).drop("load")
 
 
 def latest_records(typed: DataFrame, feed: Table) -> DataFrame:
@@ -119,3 +141,11 @@ def refresh_monthly_sales(warehouse: Store, reports: Store) -> None:
     else:
         reports.replace(MONTHLY_SALES, sales_by_month(warehouse.read(FACT_SALES.name)))
     reports.publish(monthly_sales_as_of=[warehouse.root, warehouse.version])
+
+
+def _judge_again(
+    warehouse: Store, rejected: DataFrame, screened: DataFrame, orders: DataFrame
+) -> DataFrame:
+    """`screen_lines` for stored `rejected` lines, which have been `screened` for their keys."""
+    wanted = checkpoint(narrowed(orders, rejected, "order_id"))
+    return screen_lines(screened, wanted, Dimensions.of(warehouse), hot_ids(rejected, wanted))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.joins import hot_keys, matching
+from stallbook.operators.joins import broadcast_if_few, hot_keys, matching
 from stallbook.operators.keys import ascending, flag_stored, refuse_repeats, refuse_stored
 from stallbook.operators.rules import conform, screen
+from stallbook.plans.database import publish_amendment
 from stallbook.schema import REASON, Table
 from stallbook.session import checkpoint
 from stallbook.sources.store import Store
@@ -25,12 +26,12 @@ def append_ignore(store: Store, table: Table, rows: DataFrame) -> None:
     """
     store.create(table)
     screened = _screen_for(store, table, rows)
+    hot = hot_keys(conform(rows, table), table.key)
     if store.paths(table.name):
-        hot = hot_keys(conform(rows, table), table.key)
         screened = refuse_stored(screened, store.read(table.name), table.key, hot)
-    screened = refuse_repeats(screened, table.key, ascending(table.values))
+    screened = refuse_repeats(screened, table.key, ascending(table.values), hot)
     store.append_screened(table.name, table.rejects, screened)
-    store.publish()
+    publish_amendment(store)
 
 
 def append_batches(store: Store, table: Table, rows: DataFrame, batch: Column) -> DataFrame:
@@ -41,13 +42,15 @@ def append_batches(store: Store, table: Table, rows: DataFrame, batch: Column) -
     counts of violations `invalid_rows`, `stored_key_rows` and `repeated_key_rows`, and `passed`.
     """
     store.create(table)
-    with store.scratch(_screen_for(store, table, rows)) as screened:
-        candidates = screened.withColumn("batch", batch)
-        verdicts = checkpoint(_verdicts(candidates, store.read(table.name), list(table.key)))
+    with store.scratch(conform(rows, table)) as candidates:
+        checked = _screen_for(store, table, candidates).select(batch.alias("batch"), *table.key, REASON)
+        with store.scratch(checked) as keys:
+            verdicts = checkpoint(_verdicts(keys, store.read(table.name), list(table.key)))
         passed = verdicts.where("passed").select("batch")
         if not passed.isEmpty():
-            store.append(table.name, matching(candidates, passed).select(*table.columns))
-            store.publish()
+            valid = matching(candidates.withColumn("batch", batch), broadcast_if_few(passed))
+            store.append(table.name, valid.select(*table.columns))
+            publish_amendment(store)
     return verdicts
 
 
@@ -74,7 +77,7 @@ def merge(store: Store, table: Table, changes: DataFrame) -> None:
     different = checkpoint(matching(changes, held, "left_anti"))
     if not different.isEmpty():
         store.upsert(table.name, different, table.key)
-        store.publish()
+        publish_amendment(store)
 
 
 def _screen_for(store: Store, table: Table, rows: DataFrame) -> DataFrame:

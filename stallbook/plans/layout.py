@@ -1,40 +1,66 @@
-"""A copy of the sales laid out by month, which serves date lookups as an index would."""
+"""Keeping stored tables quick to read: lookups by month, and merging small files."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.clock import wall_clock, year_month
-from stallbook.schema import FACT_SALES
-from stallbook.sources.store import Store
+from stallbook.functions.clock import wall_clock
+from stallbook.plans import database
+from stallbook.schema import FACT_SALES, SALE_COLUMNS
+from stallbook.session import together
+from stallbook.sources.store import SMALL_FILE_BYTES, Store
 
-SALES_BY_MONTH = "sales_by_month"
+SALES_BY_MONTH = replace(FACT_SALES, name="sales_by_month")
+
+
+def sales_between(
+    warehouse: Store, start: datetime, end: datetime, since: Store | None = None
+) -> DataFrame:
+    """The sales from `start` to `end`, both included, read from the months they touch alone.
+
+    With `since`, only those that were added after that version.
+    """
+    months = range(start.year * 100 + start.month, end.year * 100 + end.month + 1)
+    sales = warehouse.read(FACT_SALES.name, since, months).select(*SALE_COLUMNS)
+    return sales.where(F.col("purchase_date").between(wall_clock(start), wall_clock(end)))
 
 
 def write_by_month(store: Store, sales: DataFrame) -> None:
-    """Publish the sales in one folder per `ym`, in place of any written before.
+    """Publish a copy of the sales in one folder per `ym`, and free the copy that it replaces.
 
     Tasks take even ranges of time, so a busy month or even a busy second is shared by many, and
     each file covers a short span in purchase order. Undated sales have a null `ym`.
     """
-    ordered = (
-        sales.repartitionByRange("purchase_date", *FACT_SALES.key)
-        .withColumn("ym", year_month("purchase_date"))
-        .sortWithinPartitions("ym", "purchase_date")
-    )
-    store.replace(SALES_BY_MONTH, ordered, partition_by="ym")
+    store.create(SALES_BY_MONTH)
+    ranged = sales.repartitionByRange("purchase_date", *FACT_SALES.key)
+    store.replace(SALES_BY_MONTH.name, ranged, arranged=True)
     store.publish()
+    store.expire(SALES_BY_MONTH.name)
+
 
+def compact_tables(
+    store: Store,
+    names: Sequence[str] = (),
+    small_bytes: int = SMALL_FILE_BYTES,
+    keep_versions: int = 2,
+    commit: bool = True,
+) -> None:
+    """Merge the files under `small_bytes` in these tables, by default all, as one published change.
 
-def sales_between(store: Store, start: datetime, end: datetime) -> DataFrame:
-    """The sales from `start` to `end`, both included, read from the months they touch alone."""
-    first, last = wall_clock(start), wall_clock(end)
-    return (
-        store.read(SALES_BY_MONTH)
-        .where(F.col("ym").between(year_month(first), year_month(last)))
-        .where(F.col("purchase_date").between(first, last))
-        .drop("ym")
-    )
+    Files that none of the last `keep_versions` needs are then freed; two lets running queries end.
+    With `commit=False` the job stops before readers switch, and a further call makes the switch.
+    """
+    names = list(names or store)
+    together(store.spark, [partial(store.compact, name, small_bytes) for name in names])
+    published = store.at()
+    if commit:
+        if any(store.paths(name) != published.paths(name) for name in names):
+            store.publish()
+            database.follow(store)
+        store.expire(*names, versions=keep_versions)

@@ -13,18 +13,34 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.functions.clock import year_month
 from stallbook.functions.measures import lines, revenue
 from stallbook.operators.rules import accepted, refused
 from stallbook.operators.updates import IGNORE_CASE_AND_ACCENTS
-from stallbook.plans import build, dimensions, fact, incremental, inserts, layout, staging
+from stallbook.plans import (
+    build,
+    corrections,
+    database,
+    dimensions,
+    fact,
+    incremental,
+    inserts,
+    layout,
+    reconcile,
+    staging,
+)
 from stallbook.plans.staging import staged_delivery, staged_export
 from stallbook.schema import (
+    CSV_FOLLOWUP,
+    CUSTOMER_CORRECTIONS,
     CUSTOMERS,
     DIM_CUSTOMER,
     FACT_SALES,
     GEOLOCATION,
+    ORDER_BOOK,
     ORDER_ITEMS,
     ORDERS,
+    PRODUCT_CORRECTIONS,
     PRODUCTS,
     REASON,
     REVIEWS,
@@ -33,10 +49,9 @@ from stallbook.schema import (
     TRANSLATION,
     WAREHOUSE_TABLES,
 )
-from stallbook.session import application_folder, scratch_folder, together
-from stallbook.sources import catalog
+from stallbook.session import application_folder, checkpoint, scratch_folder, together
 from stallbook.sources.csv import read_delivery, well_formed
-from stallbook.sources.export import read_export
+from stallbook.sources.export import export_path, read_export
 from stallbook.sources.store import Store
 from stallbook.warehouse import Dimensions, Warehouse
 
@@ -88,12 +103,15 @@ def products_by_blank_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop a copy of the staged delivery: each table's rows before, and whether it is left."""
-    store = _staged_delivery(spark, data_dir).branch(scratch_folder(spark, "staging"))
-    names = [table.name for table in staging.STAGING_TABLES]
-    before = _row_counts({"rows_before": store.at()}, names)
-    staging.drop_staging(store)
-    return before.withColumn("kept", F.col("table_name").isin([n for n in names if n in store]))
+    """Stage the delivery and drop it: each table's rows before, and whether anyone still finds it."""
+    name, location = _new_database("staging"), scratch_folder(spark, "staging")
+    store = staging.load_staging(spark, data_dir, name, location)
+    tables = [table.name for table in staging.STAGING_TABLES]
+    before = checkpoint(_row_counts({"rows_before": store}, tables))
+    staging.drop_staging(store, name)
+    reader = Store(spark, location)
+    left = [t for t in tables if t in reader or spark.catalog.tableExists(f"{name}.{t}")]
+    return before.withColumn("kept", F.col("table_name").isin(left))
 
 
 def dim_geo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,17 +187,42 @@ def resume_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the warehouse's tables in a new database, and count their rows through SQL."""
-    store, database = _own_warehouse(spark, data_dir), _new_database("warehouse")
-    catalog.create_tables(store, database, WAREHOUSE_TABLES)
-    catalog.point_tables_at(store, database, WAREHOUSE_TABLES)
+    name = _new_database("warehouse")
+    database.declare(_own_warehouse(spark, data_dir), name)
     return spark.sql(
         " UNION ALL ".join(
-            f"SELECT '{t.name}' AS table_name, count(*) AS row_count FROM {database}.{t.name}"
+            f"SELECT '{t.name}' AS table_name, count(*) AS row_count FROM {name}.{t.name}"
             for t in WAREHOUSE_TABLES
         )
     )
 
 
+def publish_sql_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another session sees in plain SQL after the build, and after the delivery is loaded."""
+    name, visitor = _new_database("warehouse"), spark.newSession()
+    statement = " UNION ALL ".join(
+        [
+            *(f"SELECT '{t.name}', NULL, count(*), NULL FROM {t.name}" for t in WAREHOUSE_TABLES),
+            "SELECT 'state_logistics', state, lines, freight_pct FROM state_logistics",
+            "SELECT 'category_scorecard', category, lines, freight_pct FROM category_scorecard",
+            """SELECT 'weight_band', band, count(*), NULL
+               FROM (SELECT weight_band(product_weight_g) AS band FROM dim_product) GROUP BY band""",
+        ]
+    )
+    warehouse = build.build_database(spark, data_dir, name, scratch_folder(spark, "warehouse"))
+    visitor.catalog.setCurrentDatabase(name)
+    seen = _scratch_store(spark, "seen")
+
+    def look(moment: str) -> None:
+        rows = visitor.sql(statement).toDF("object_name", "label", "row_count", "freight_pct")
+        seen.append("objects", rows.selectExpr(f"'{moment}' AS moment", "*"))
+
+    look("built")
+    incremental.load_delivery(warehouse, _staged_delivery(spark, data_dir))
+    look("loaded")
+    return seen.read("objects")
+
+
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery into the export's warehouse, and read back the sales that it added."""
     warehouse = _own_warehouse(spark, data_dir)
@@ -197,6 +240,62 @@ def replay_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.replay_rejected_lines(warehouse, orders).select(*SALE_COLUMNS, REASON)
 
 
+def replay_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivery and its follow-up, and retry the lines that they left rejected."""
+    followup_path = export_path(data_dir, CSV_FOLLOWUP)
+    (warehouse, delivery), followup = together(
+        spark,
+        [
+            partial(_warehouse_and_delivery, spark, data_dir),
+            partial(_staged_delivery, spark, followup_path),
+        ],
+    )
+    loads = [staged_orders(spark, data_dir)]
+    for staged in (delivery, followup):
+        incremental.load_delivery(warehouse, staged)
+        loads.append(staged.read(ORDERS.name))
+    pending = incremental.replay_delivered_lines(warehouse, incremental.known_orders(*loads))
+    return pending.select(*SALE_COLUMNS, "delivery", "first_reason", REASON)
+
+
+def correct_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales after the corrections and the newer translation, beside their old attributes."""
+    warehouse = _own_warehouse(spark, data_dir)
+    old = warehouse.read(FACT_SALES.name).selectExpr(
+        *FACT_SALES.key, "state AS old_state", "category AS old_category"
+    )
+    lookup = checkpoint(staged_delivery(spark, data_dir, TRANSLATION))
+    corrections.correct_dimensions(
+        warehouse,
+        read_export(spark, data_dir, CUSTOMER_CORRECTIONS),
+        read_export(spark, data_dir, PRODUCT_CORRECTIONS),
+        staged_export(spark, data_dir, TRANSLATION) if lookup.isEmpty() else lookup,
+    )
+    corrected = Warehouse.open(spark, warehouse.root).sales.selectExpr(
+        *FACT_SALES.key,
+        "customer_id",
+        "product_id",
+        "price",
+        "customer_zip AS customer_zip_code_prefix",
+        "state",
+        "category",
+    )
+    return corrected.join(old, list(FACT_SALES.key))
+
+
+def reconcile_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the warehouse with the delivery loaded differs from one rebuilt from everything."""
+    live, delivery = _warehouse_and_delivery(spark, data_dir)
+    rebuilt, _ = together(
+        spark,
+        [
+            partial(reconcile.rebuild, spark, data_dir, [delivery], scratch_folder(spark, "rebuilt")),
+            partial(incremental.load_delivery, live, delivery),
+        ],
+    )
+    return reconcile.write_differences(live, rebuilt, _scratch_store(spark, "differences"))
+
+
 def refresh_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly report, refreshed after the delivery, with the lines each month gained."""
     warehouse, delivery = _warehouse_and_delivery(spark, data_dir)
@@ -248,12 +347,13 @@ def append_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders after the delivered ones were merged in, with what happened to each."""
     store = _scratch_store(spark, "orders")
-    store.replace(ORDERS.name, staged_orders(spark, data_dir))
+    store.create(ORDER_BOOK)
+    store.append(ORDER_BOOK.name, staged_orders(spark, data_dir))
     store.publish()
     values = f"struct({', '.join(ORDERS.values)})"
     before = store.read(ORDERS.name).selectExpr("order_id", f"{values} AS before")
     changes = incremental.latest_records(read_delivery(spark, data_dir, ORDERS), ORDERS)
-    inserts.merge(store, ORDERS, changes)
+    inserts.merge(store, ORDER_BOOK, changes)
     action = f"""CASE WHEN before IS NULL THEN 'inserted'
                       WHEN before <=> {values} THEN 'unchanged'
                       ELSE 'updated' END AS action"""
@@ -263,10 +363,11 @@ def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales by month, and sum up each written partition."""
+    store = _scratch_store(spark, "by-month")
+    layout.write_by_month(store, build.warehouse_of(spark, data_dir).fact_sales)
     return (
-        _monthly_store(spark, data_dir)
-        .read(layout.SALES_BY_MONTH)
-        .groupBy("ym")
+        store.read(layout.SALES_BY_MONTH.name)
+        .groupBy(year_month("purchase_date").alias("ym"))
         .agg(
             lines(),
             revenue(),
@@ -282,8 +383,29 @@ def sales_date_lookup(
     start: datetime = datetime(2023, 10, 15),
     end: datetime = datetime(2023, 12, 14, 23, 59, 59),
 ) -> DataFrame:
-    """Store the sales by month, and fetch those from `start` to `end`."""
-    return layout.sales_between(_monthly_store(spark, data_dir), start, end)
+    """Fetch the sales from `start` to `end` from the warehouse, which stores them by month."""
+    return layout.sales_between(build.export_store(spark, data_dir), start, end)
+
+
+def live_sales_by_date(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2023, 10, 15),
+    end: datetime = datetime(2024, 1, 14, 23, 59, 59),
+) -> DataFrame:
+    """The sales from `start` to `end` after a load and a replay, with the run that added each."""
+    warehouse, delivery = _warehouse_and_delivery(spark, data_dir)
+    built = warehouse.at()
+    incremental.load_delivery(warehouse, delivery)
+    loaded = warehouse.at()
+    orders = incremental.known_orders(staged_orders(spark, data_dir), delivery.read(ORDERS.name))
+    incremental.replay_rejected_lines(warehouse, orders)
+    runs = {"built": (None, built), "loaded": (built, loaded), "replayed": (loaded, warehouse)}
+    added = [
+        layout.sales_between(after, start, end, since=before).withColumn("origin", F.lit(origin))
+        for origin, (before, after) in runs.items()
+    ]
+    return reduce(DataFrame.union, added)
 
 
 def _screened_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,12 +438,6 @@ def _warehouse_and_delivery(spark: SparkSession, data_dir: str) -> list[Store]:
     )
 
 
-def _monthly_store(spark: SparkSession, data_dir: str) -> Store:
-    store = _scratch_store(spark, "by-month")
-    layout.write_by_month(store, build.warehouse_of(spark, data_dir).fact_sales)
-    return store
-
-
 def _row_counts(versions: dict[str, Store], names: list[str]) -> DataFrame:
     """One row per table name, with a column of row counts for each of the labelled versions."""
     counts = [

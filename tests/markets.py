@@ -12,15 +12,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from stallbook.schema import (
+    CSV_FOLLOWUP,
     CSV_RECORDS,
+    CUSTOMER_CORRECTIONS,
     CUSTOMERS,
     DIM_GEO,
     FACT_SALES,
     FEEDS,
     GEOLOCATION,
+    INPUT_TABLES,
     ORDER_ITEMS,
     ORDERS,
     PAYMENTS,
+    PRODUCT_CORRECTIONS,
     PRODUCTS,
     REVIEWS,
     SELLERS,
@@ -66,7 +70,7 @@ def frame(spark, table, rows):
 def write_market(folder, tables):
     """Write a data folder; tables that are not given are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    for table in (*FEEDS, CSV_RECORDS):
+    for table in INPUT_TABLES:
         pq.write_table(arrow(table, tables.get(table, [])), export_path(str(folder), table))
     return str(folder)
 
@@ -175,7 +179,7 @@ _ODD_FIELDS = ["", '""', "NULL", " 1", "+1", "1e2", '"1,5"', "1.005", "007", "20
 
 
 def dirty_market(seed):
-    """An export and two CSV sendings full of nulls, repeats, ties, extremes and damaged records."""
+    """An export, CSV sendings and corrections full of nulls, repeats, ties, extremes and damage."""
     rng = random.Random(seed)
     market = _dirty_feeds(rng, range(700), spare=0)
     market[CSV_RECORDS] = []
@@ -184,9 +188,24 @@ def dirty_market(seed):
         texts = {feed.name: [_as_record(rng, feed, row) for row in feeds[feed]] for feed in FEEDS}
         texts["coupons"] = ["a,b"]
         market[CSV_RECORDS] += records(texts, received, len(market[CSV_RECORDS]) + 5)
+    feeds = _dirty_feeds(rng, range(560, 900, 2), spare=9)
+    feeds[ORDERS] = feeds[ORDERS][::3]
+    texts = {feed.name: [_as_record(rng, feed, row) for row in feeds[feed]] for feed in FEEDS}
+    market[CSV_FOLLOWUP] = records(texts, "2024-01-22")
+    names = ["uva", "figo", "fig", "novo", *_ODD_VALUES["string"]]
+    market[CUSTOMER_CORRECTIONS] = _corrections(rng, "c", [*range(45), *_ODD_VALUES["int"]])
+    market[PRODUCT_CORRECTIONS] = _corrections(rng, "p", names)
     return market
 
 
+def _corrections(rng, prefix, values):
+    ids = [None, "unknown", *(f"{prefix}{n}" for n in range(40))]
+    return [
+        (number, f"2024-01-0{rng.randint(1, 3)}", rng.choice(ids), rng.choice(values))
+        for number in rng.sample(range(1000), 120)
+    ]
+
+
 def _dirty_feeds(rng, order_numbers, spare):
     zips, products, sellers = 40 + spare, 150 + spare, 20 + spare
     names = ["maçã", "pêra", "uva", "figo", "limão", "caju"]

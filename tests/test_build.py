@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from stallbook.operators.updates import IGNORE_CASE_AND_ACCENTS
 from stallbook.plans import build
@@ -6,11 +7,11 @@ from stallbook.plans.audit import Audit, LoadRefused, audit_and_publish, audit_s
 from stallbook.plans.dimensions import translate_categories
 from stallbook.plans.fact import hot_ids, screen_lines
 from stallbook.schema import DIM_PRODUCT, ORDER_ITEMS, ORDERS, SELLERS, TRANSLATION
-from stallbook.session import together
+from stallbook.session import settings, together
 from stallbook.sources.store import Store
 from stallbook.warehouse import Warehouse
 from tests.markets import TINY, frame, write_market
-from tests.support import AS_IF_LARGE, as_text, rows_of, settings
+from tests.support import AS_IF_LARGE, as_text, rows_of
 
 
 def test_dimensions_of_the_tiny_market(tiny):
@@ -75,6 +76,7 @@ def test_a_crashed_build_resumes_after_its_dimensions(spark, tiny_dir, tiny, tmp
     finished = build.build_warehouse(spark, tiny_dir, str(tmp_path))
     assert rows_of(Warehouse.open(spark, str(tmp_path)).sales) == rows_of(tiny.sales)
     assert ORDER_ITEMS.name not in Store(spark, staging)
+    assert not list(tmp_path.glob("_builds/*/staging/**/*.parquet"))
     assert build.build_warehouse(spark, tiny_dir, str(tmp_path)).version == finished.version
 
 
@@ -125,12 +127,18 @@ def test_a_loss_of_exactly_the_limit_passes():
 def test_the_audit_finds_repeated_keys_and_bad_amounts(tiny):
     repeated = tiny.sales.where("order_id = 'o2'")
     negative = repeated.replace("o2", "o7").withColumn("price", repeated.price * -1)
-    audit = audit_sales(tiny.sales.union(repeated).union(negative), tiny.sales)
+    audit = audit_sales(tiny.sales.union(repeated).union(negative), tiny.sales, tiny)
     assert audit == Audit(staged_rows=9, loaded_rows=11, faults=2)
     with pytest.raises(LoadRefused, match="rules"):
         audit.require_pass()
 
 
+@pytest.mark.parametrize("column", ["product_id", "seller_id", "customer_id"])
+def test_the_audit_finds_a_dangling_id(tiny, column):
+    sales = tiny.sales.withColumn(column, F.expr(f"if(order_id = 'o2', 'gone', {column})"))
+    assert audit_sales(sales, tiny.sales, tiny).faults == 1
+
+
 def test_a_refused_load_leaves_the_published_fact(spark, tiny, store):
     lines, orders = (frame(spark, feed, TINY[feed]) for feed in (ORDER_ITEMS, ORDERS))
     audit_and_publish(store, lines, orders, tiny, max_loss=0.5)

@@ -1,10 +1,11 @@
+import os
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stallbook.plans import incremental, inserts, layout
+from stallbook.plans import build, incremental, inserts, layout
 from stallbook.plans.fact import star_join
 from stallbook.plans.staging import stage_delivery
 from stallbook.reports.sales import monthly_sales
@@ -13,13 +14,15 @@ from stallbook.schema import (
     DIM_PRODUCT,
     DIM_SELLER,
     FACT_SALES,
+    ORDER_BOOK,
     ORDERS,
     REJECTED_DELIVERY_LINES,
 )
+from stallbook.session import settings
 from stallbook.sources.store import Store
 from stallbook.warehouse import Warehouse
 from tests.markets import TINY, frame, records, write_market
-from tests.support import AS_IF_LARGE, as_text, rows_of, settings
+from tests.support import AS_IF_LARGE, as_text, rows_of
 
 # A made-up delivery that follows the tiny market.
 SENT = {
@@ -95,11 +98,27 @@ def test_replay_recovers_each_line_once(spark, tiny_store, delivery):
     assert incremental.replay_rejected_lines(tiny_store, orders).isEmpty()
     assert by_key(tiny_store.at().read("rejected_lines")) == "o4 2; o5 1; o9 1"
 
-    recovered = incremental.replay_rejected_lines(tiny_store, orders, REJECTED_DELIVERY_LINES)
-    assert by_key(recovered, "reason") == "o2 2 no_order"
+    pending = incremental.replay_delivered_lines(tiny_store, orders)
+    assert by_key(pending, "customer_id", "delivery", "first_reason", "reason") == (
+        "o2 2 c2 1 no_order None; o7 3 None 1 bad_amount bad_amount"
+    )
+    version = tiny_store.version
+    assert by_key(incremental.replay_delivered_lines(tiny_store, orders)) == "o7 3"
+    assert tiny_store.version == version
+    assert by_key(tiny_store.at().read(REJECTED_DELIVERY_LINES.name)) == "o1 1; o7 3"
     assert tiny_store.at().read("fact_sales").count() == 13
 
 
+def test_a_rebuild_discards_a_loaded_delivery_only_when_told_to(spark, delivery, tmp_path):
+    export, location = write_market(tmp_path / "in", TINY), str(tmp_path / "warehouse")
+    incremental.load_delivery(build.build_warehouse(spark, export, location), delivery)
+    os.utime(tmp_path / "in/raw_sellers.parquet", (0, 0))
+    with pytest.raises(build.RebuildRefused):
+        build.build_warehouse(spark, export, location)
+    assert Warehouse.open(spark, location).sales.count() == 11
+    assert build.build_warehouse(spark, export, location, replace=True).read("fact_sales").count() == 9
+
+
 def test_the_monthly_report_follows_late_sales_and_removals(spark, tiny_store, delivery, store):
     def assert_current():
         for _ in range(2):
@@ -178,12 +197,26 @@ def test_a_busy_month_is_written_by_many_tasks_in_purchase_order(spark, tmp_path
         assert times == sorted(times)
 
 
-def test_a_date_lookup_never_opens_other_months(spark, tiny, tmp_path):
-    store = Store(spark, str(tmp_path))
+def test_a_rewrite_by_month_leaves_each_sale_once_for_any_reader(spark, tiny, tmp_path):
     for _ in range(2):
-        layout.write_by_month(store, tiny.fact_sales)
-    # Damaged on purpose: opening one of these files would fail the lookup.
-    for path in tmp_path.rglob("ym=201802/*.parquet"):
-        path.write_bytes(b"not parquet")
-    found = layout.sales_between(store, datetime(2017, 1, 31, 23, 59, 59), datetime(2017, 2, 1))
-    assert by_key(found) == "o2 1; o3 1; o3 2; o3 3"
+        layout.write_by_month(Store(spark, str(tmp_path)), tiny.fact_sales)
+    plain = spark.read.parquet(str(tmp_path / layout.SALES_BY_MONTH.name))
+    assert rows_of(plain.drop("ym")) == rows_of(tiny.fact_sales)
+
+
+def test_a_date_lookup_sees_loaded_sales_and_opens_no_other_month(tiny_store, delivery):
+    built = tiny_store.at()
+    incremental.load_delivery(tiny_store, delivery)
+    found = layout.sales_between(tiny_store, datetime(2017, 1, 20, 8), datetime(2017, 2, 1))
+    assert by_key(found) == "o2 1; o3 1; o3 2; o3 3; o7 1; o7 2"
+    assert not any("ym=201802" in file for file in found.inputFiles())
+    untouched = [201702, 201802]
+    assert tiny_store.paths("fact_sales", untouched) == built.paths("fact_sales", untouched)
+
+
+def test_merging_one_week_of_orders_leaves_the_other_months_alone(spark, store):
+    inserts.merge(store, ORDER_BOOK, frame(spark, ORDERS, TINY[ORDERS]))
+    others = store.paths("orders", range(201702, 999999))
+    inserts.merge(store, ORDER_BOOK, frame(spark, ORDERS, [("o1", "c1", "lost", "2017-01-15")]))
+    assert len(others) == 3 and store.paths("orders", range(201702, 999999)) == others
+    assert rows_of(store.read("orders", months=[201701]), "order_status") == [("canceled",), ("lost",)]
