@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current while feeds arrive.
 
 Rows may come months late and none may be dropped, so no job sets a watermark. What a job must
-remember for good it mostly keeps in Parquet tables, which scale further than a state store does.
+remember for good it keeps in Parquet tables, which scale further than a state store does. A batch
+reads only the months that it touches, and narrows each stored table to its own keys before a join.
 Results do not depend on the order of arrival, on the size of batches or on restarts.
 """

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stallbook.operators.joins import hot_keys, matching, salted_join
+from stallbook.operators.joins import broadcast_if_few, hot_keys, matching, narrowed, salted_join
 from stallbook.schema import FACT_SALES, ORDER_ITEMS, SALE_COLUMNS, TIME, Field, Table
 from stallbook.session import together
-from stallbook.sources.store import Store
+from stallbook.sources.store import Store, months_of
 from stallbook.streaming import sink
 
 PERSON = "customer_unique_id"
@@ -25,12 +25,19 @@ HOURLY_ORDERS = Table(
 REPEAT_BUYERS = Table(
     "repeat_buyers", (Field(PERSON), Field("orders", "bigint"), *_SPAN), key=(PERSON,)
 )
-MATCHED_LINES = Table("matched_lines", FACT_SALES.fields[: len(SALE_COLUMNS)])
+MATCHED_LINES = Table(
+    "matched_lines", FACT_SALES.fields[: len(SALE_COLUMNS)], by_month="purchase_date"
+)
 
+_SEEN_HOURS = Table(
+    "seen_hours", (*HOURLY_ORDERS.fields[:2], Field("order_id")), by_month="window_start"
+)
 _SEEN_PURCHASES = Table("seen_purchases", (Field(PERSON), Field("order_id"), *_SPAN))
-_SEEN_LINES = Table("seen_lines", ORDER_ITEMS.fields)
+_SEEN_LINES = Table("seen_lines", ORDER_ITEMS.fields, by_month="shipping_limit_date")
 _SEEN_ORDERS = Table(
-    "seen_orders", (Field("order_id"), Field("customer_id"), Field("purchase_date", TIME))
+    "seen_orders",
+    (Field("order_id"), Field("customer_id"), Field("purchase_date", TIME)),
+    by_month="purchase_date",
 )
 
 
@@ -38,22 +45,17 @@ def start_hourly_orders(
     orders: DataFrame, location: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the exact number of distinct orders bought in each clock hour."""
-    # The state remembers each order and hour. An aggregate, unlike `dropDuplicates`, merges copies
-    # before the shuffle. The clock stands still within a batch, so equal times mark a newcomer.
     sightings = (
         orders.dropna(subset=["order_id", "order_purchase_timestamp"])
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(F.window("order_purchase_timestamp", "1 hour"), "order_id")
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .select(F.window("order_purchase_timestamp", "1 hour"), "order_id")
+        .selectExpr("window.start AS window_start", "window.end AS window_end", "order_id")
     )
 
     def apply(store: Store, batch: DataFrame) -> None:
-        changes = batch.where("is_new").selectExpr(
-            "window.start AS window_start", "window.end AS window_end", "1L AS orders"
-        )
+        changes = _append_unseen(store, _SEEN_HOURS, batch).selectExpr(*HOURLY_ORDERS.key, "1L orders")
         store.replace(HOURLY_ORDERS.name, sink.plus_stored(store, HOURLY_ORDERS, changes))
 
-    return sink.start(sightings, location, [HOURLY_ORDERS], apply, interval, output_mode="update")
+    return sink.start(sightings, location, [HOURLY_ORDERS, _SEEN_HOURS], apply, interval)
 
 
 def start_repeat_buyers(
@@ -69,12 +71,13 @@ def start_repeat_buyers(
         return [F.min(first).alias("first_purchase"), F.max(last).alias("last_purchase")]
 
     def apply(store: Store, batch: DataFrame) -> None:
-        purchases = batch.groupBy("customer_id", "order_id").agg(*span("bought", "bought"))
-        named = salted_join(purchases, people, "customer_id", hot_keys(batch, "customer_id"))
-        arrived = store.append(_SEEN_PURCHASES.name, named.select(*_SEEN_PURCHASES.columns))
-        seen = store.read(_SEEN_PURCHASES.name)
+        grouped = batch.groupBy("customer_id", "order_id").agg(*span("bought", "bought"))
+        with store.scratch(grouped) as purchases:
+            buyers = narrowed(people, purchases, "customer_id")
+            named = salted_join(purchases, buyers, "customer_id", hot_keys(purchases, "customer_id"))
+            arrived = store.append(_SEEN_PURCHASES.name, named.select(*_SEEN_PURCHASES.columns))
         recounted = (
-            salted_join(seen, arrived.select(PERSON).distinct(), PERSON, hot_keys(seen, PERSON))
+            narrowed(store.read(_SEEN_PURCHASES.name), arrived, PERSON)
             .groupBy(PERSON)
             .agg(
                 F.count_distinct("order_id").alias("orders"),
@@ -101,15 +104,15 @@ def start_order_line_join(
 
     Without a watermark, Spark's own join of two streams would hold both feeds in its state for
     good, with all lines of an order in one task. So both feeds are kept as tables, and each batch
-    joins what is new on either side with all of the other.
+    joins what is new on either side with those months of the other that lie within reach.
     """
     headers = orders.selectExpr("order_id", "customer_id", "order_purchase_timestamp purchase_date")
     both = lines.unionByName(headers, allowMissingColumns=True).where("order_id IS NOT NULL")
-    in_time = f"""shipping_limit_date BETWEEN purchase_date
-                  AND purchase_date + INTERVAL {ship_within_days} DAYS"""
+    reach = f"INTERVAL {ship_within_days} DAYS"
+    in_time = f"shipping_limit_date BETWEEN purchase_date AND purchase_date + {reach}"
 
     def apply(store: Store, batch: DataFrame) -> None:
-        old_lines = store.read(_SEEN_LINES.name)
+        before = store.at()
         new_lines, new_orders = together(
             store.spark,
             [
@@ -120,15 +123,29 @@ def start_order_line_join(
                 )
             ],
         )
-        hot = hot_keys(store.read(_SEEN_LINES.name), "order_id")
-        pairs = salted_join(new_lines, store.read(_SEEN_ORDERS.name), "order_id", hot).union(
-            salted_join(old_lines, new_orders, "order_id", hot)
+        known_orders = _partners(
+            store, _SEEN_ORDERS, new_lines, f"shipping_limit_date - {reach}", "shipping_limit_date"
+        )
+        old_lines = _partners(
+            before, _SEEN_LINES, new_orders, "purchase_date", f"purchase_date + {reach}"
         )
-        _append_unseen(store, MATCHED_LINES, pairs.where(in_time))
+        with store.scratch(old_lines) as waiting:
+            hot = hot_keys(new_lines.union(waiting), "order_id")
+            pairs = salted_join(new_lines, known_orders, "order_id", hot).union(
+                salted_join(waiting, new_orders, "order_id", hot)
+            )
+            _append_unseen(store, MATCHED_LINES, pairs.where(in_time))
 
     return sink.start(both, location, [MATCHED_LINES, _SEEN_LINES, _SEEN_ORDERS], apply, interval)
 
 
+def _partners(store: Store, table: Table, batch: DataFrame, start: str, end: str) -> DataFrame:
+    """The table's rows for the batch's orders, in the months from each row's `start` to its `end`."""
+    spans = batch.selectExpr(*(f"trunc(date({time}), 'month')" for time in (start, end))).distinct()
+    covered = spans.toDF("a", "b").selectExpr("explode(sequence(a, b, INTERVAL 1 MONTH)) AS month")
+    return narrowed(store.read(table.name, months=months_of(covered, "month")), batch, "order_id")
+
+
 def _append_unseen(store: Store, table: Table, rows: DataFrame) -> DataFrame:
     """Append the distinct rows that the table lacks, and return them."""
     rows = rows.select(*table.columns).distinct()
@@ -136,5 +153,6 @@ def _append_unseen(store: Store, table: Table, rows: DataFrame) -> DataFrame:
         return store.append(table.name, rows)
     with store.scratch(rows) as batch:
         # Asked this way round, a small batch is broadcast and the stored table is not shuffled.
-        seen = matching(store.read(table.name), batch)
+        same_months = store.read(table.name, months=months_of(batch, table.by_month))
+        seen = matching(same_months, broadcast_if_few(batch))
         return store.append(table.name, matching(batch, seen, "left_anti"))

@@ -7,7 +7,7 @@ whenever it comes, so a late line can replace a stored sale or withdraw it.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.functions.labels import freight_diagnosis
 from stallbook.functions.measures import TOTAL, freight_means, freight_totals
+from stallbook.operators.joins import hot_keys, narrowed
 from stallbook.operators.keys import ascending, first_per_key
 from stallbook.operators.rules import accepted, refused
-from stallbook.plans.fact import hot_ids, screen_lines
+from stallbook.plans.fact import order_headers, screen_with_headers
 from stallbook.plans.staging import stage
 from stallbook.reports.regions import FEW_LINES
 from stallbook.reports.sales import sales_by_month
 from stallbook.schema import FACT_SALES, MONEY, ORDER_ITEMS, REJECTED_LINES, Field, Table
-from stallbook.session import checkpoint
-from stallbook.sources.store import Store
+from stallbook.session import checkpoint, stored
+from stallbook.sources.store import Months, Store, months_of
 from stallbook.streaming import sink
 from stallbook.warehouse import Dimensions
 
@@ -98,12 +99,23 @@ def start_sales(
 
     `lines` is the unstaged stream and `orders` are the staged orders.
     """
-    orders = checkpoint(orders.select("order_id", "customer_id", "order_purchase_timestamp"))
+    headers = stored(order_headers(orders, dims, hot_keys(orders, "customer_id")), "order-headers")
 
     def apply(store: Store, batch: DataFrame) -> None:
-        winners, lost = _displace(store, stage(batch, ORDER_ITEMS))
-        screened = screen_lines(winners, orders, dims, hot_ids(batch, orders))
-        gained = store.append_screened(FACT_SALES.name, REJECTED_LINES.name, screened)
+        with (
+            store.scratch(stage(batch, ORDER_ITEMS)) as arrived,
+            store.scratch(narrowed(headers, arrived, "order_id")) as own_headers,
+        ):
+            # A line's order fixes its month, so a stored rival can lie in no other.
+            winners, lost = _displace(store, arrived, months_of(own_headers, "purchase_date"))
+            own_dims = replace(
+                dims,
+                dim_product=narrowed(dims.dim_product, arrived, "product_id"),
+                dim_seller=narrowed(dims.dim_seller, arrived, "seller_id"),
+            )
+            hot = hot_keys(arrived, "order_id", "product_id", "seller_id")
+            screened = screen_with_headers(winners, own_headers, own_dims, hot)
+            gained = store.append_screened(FACT_SALES.name, REJECTED_LINES.name, screened)
         for report in reports:
             report.update(store, gained, lost)
 
@@ -111,19 +123,17 @@ def start_sales(
     return sink.start(lines, location, tables, apply, interval)
 
 
-def _displace(store: Store, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _displace(store: Store, arrived: DataFrame, months: Months) -> tuple[DataFrame, DataFrame]:
     """Remove the stored lines that lose to an arrived one.
 
     Returns the arrived lines that are to be stored, and the sales that were removed.
     """
     key = list(FACT_SALES.key)
-    sales, rejected = store.read(FACT_SALES.name), store.read(REJECTED_LINES.name)
-    if not store.paths(FACT_SALES.name) and not store.paths(REJECTED_LINES.name):
+    sales, rejected = store.read(FACT_SALES.name, months=months), store.read(REJECTED_LINES.name)
+    if not store.paths(FACT_SALES.name, months) and not store.paths(REJECTED_LINES.name):
         return arrived, sales
 
-    arrived = checkpoint(arrived)
-    stored = sales.unionByName(rejected, allowMissingColumns=True)
-    held = checkpoint(stored.join(arrived.select(*key), key, "left_semi"))
+    held = checkpoint(narrowed(sales.unionByName(rejected, allowMissingColumns=True), arrived, *key))
     rivals = held.selectExpr(*ORDER_ITEMS.columns, "false AS is_new").union(
         arrived.selectExpr(*ORDER_ITEMS.columns, "true")
     )
@@ -134,5 +144,5 @@ def _displace(store: Store, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
     for table, removed in ((FACT_SALES, accepted(losers)), (REJECTED_LINES, refused(losers))):
         if not removed.isEmpty():
             with store.scratch(removed.select(*key)) as keys:
-                store.delete(table.name, keys)
+                store.delete(table.name, keys, months)
     return winners, accepted(losers)

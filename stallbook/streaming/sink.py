@@ -11,9 +11,6 @@ from stallbook.functions.measures import summed
 from stallbook.schema import Table
 from stallbook.sources.store import Store
 
-# Every batch adds files, and now and then they are merged so that reading stays cheap.
-BATCHES_PER_COMPACTION = 200
-
 
 def start(
     stream: DataFrame,
@@ -21,13 +18,13 @@ def start(
     tables: Sequence[Table],
     apply: Callable[[Store, DataFrame], None],
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume a stream whose batches `apply` writes to the `tables` at `location`.
 
     A batch's changes are published together with its number, so a batch that Spark repeats after a
     crash is recognised and skipped. With an `interval` such as '1 minute' the stream keeps running;
-    without one it stops when it has caught up.
+    without one it stops when it has caught up. Merging the small files that batches leave is a job
+    of its own, `compact_tables`.
     """
     spark = stream.sparkSession
     initial = Store(spark, location)
@@ -39,18 +36,11 @@ def start(
         store = Store(spark, location)
         if number > store.notes["last_batch"]:
             apply(store, batch)
-            if (number + 1) % BATCHES_PER_COMPACTION == 0:
-                for table in tables:
-                    store.compact(table.name)
             store.publish(last_batch=number)
-        else:
-            # Spark saves a stream's state only for batches that were computed.
-            batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(commit)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{initial.root}/_checkpoint")
         .trigger(**trigger)
         .start()

@@ -1,6 +1,7 @@
-"""Each stream takes its input in shuffled pieces, across a restart and a crash."""
+"""Each stream takes its input in shuffled pieces, across a restart, a crash and a compaction."""
 
 import random
+from dataclasses import replace
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -9,13 +10,15 @@ from pyspark.errors import StreamingQueryException
 
 from stallbook.crosscheck import duckdb_sql
 from stallbook.plans.build import warehouse_of
+from stallbook.plans.layout import compact_tables
 from stallbook.plans.staging import staged_export
 from stallbook.schema import CSV_RECORDS, FEEDS, ORDER_ITEMS, ORDERS, SALE_COLUMNS
+from stallbook.session import settings
 from stallbook.sources.export import export_name, export_path, stream_export
 from stallbook.sources.store import Store
 from stallbook.streaming import ingest, orders, sales
 from tests.markets import TINY, arrow, frame, line
-from tests.support import as_text, assert_matches_sql
+from tests.support import AS_IF_LARGE, as_text, assert_matches_sql
 
 
 class Arrivals:
@@ -44,7 +47,6 @@ def arrivals(spark, tmp_path):
 def run_roughly(arrivals, dirty_dir, monkeypatch):
     """Stream the dirty market in three batches. The second dies before and after it publishes."""
     publish = Store.publish
-    monkeypatch.setattr("stallbook.streaming.sink.BATCHES_PER_COMPACTION", 2)
 
     def dying(after_publishing):
         def die(store, **notes):
@@ -66,6 +68,8 @@ def run_roughly(arrivals, dirty_dir, monkeypatch):
                     with pytest.raises(StreamingQueryException, match="power cut"):
                         arrivals.catch_up(start, *tables)
             store = arrivals.catch_up(start, *tables)
+            if piece == 1:
+                compact_tables(store, keep_versions=1)
         return store
 
     return run
@@ -99,6 +103,37 @@ def test_a_late_line_replaces_withdraws_or_restores_a_sale(spark, tiny, arrivals
         assert as_text(arrivals.catch_up(start, ORDER_ITEMS).read("monthly_sales")) == expected
 
 
+def rows_shuffled_by(spark, job_group):
+    """From the stage records that the session keeps in memory."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, records = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(records.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def test_a_small_batch_shuffles_neither_all_orders_nor_all_customers_nor_all_sales(
+    spark, tiny, arrivals
+):
+    many = spark.range(20_000).selectExpr("string(id) AS order_id", "string(id) AS customer_id")
+    headers = many.selectExpr("*", "TIMESTAMP_NTZ '2023-01-01' AS order_purchase_timestamp")
+    people = many.selectExpr("customer_id", "'u' customer_unique_id", "1001 customer_zip_code_prefix")
+    started = []
+
+    def start(lines, location):
+        started.append(sales.start_sales(lines, headers, replace(tiny, dim_customer=people), location))
+        return started[-1]
+
+    with settings(spark, AS_IF_LARGE):
+        for number, count in ((1, 20_000), (2, 5)):
+            rows = [line(str(order), number, "p1", "s1", "1.00") for order in range(count)]
+            arrivals.send(ORDER_ITEMS, arrow(ORDER_ITEMS, rows))
+            store = arrivals.catch_up(start, ORDER_ITEMS)
+    assert as_text(store.read("monthly_sales")) == "2023 1 20005 20005.00"
+    assert 0 < rows_shuffled_by(spark, started[-1].runId) < 200
+
+
 def test_csv_ingest(run_roughly, assert_equals_batch):
     store = run_roughly(ingest.start_csv_ingest, CSV_RECORDS)
     assert_equals_batch(store.read("file_account"), "file_account")
