@@ -37,6 +37,44 @@ def buyer_order_history(wh: Warehouse) -> DataFrame:
     )
 
 
+def buyer_address_history(wh: Warehouse) -> DataFrame:
+    """A version of each person for each unbroken run of their dated orders to one zip.
+
+    A version is valid from its first order until the next version begins; the last one stays open.
+    """
+    person = "customer_unique_id"
+    stops = wh.dated_sales.select(person, "purchase_date", "order_id", "customer_zip").distinct()
+    sequenced = with_preceding(
+        stops.selectExpr(person, "struct(purchase_date, order_id, customer_zip) AS stop", "1 one"),
+        group=[person],
+        order=["stop"],
+        sums={"position": "one"},
+        maxima={"last_stop": "stop"},
+    )
+    moves = sequenced.where("NOT stop.customer_zip <=> last_stop.customer_zip")
+    # Each move closes the version before it, and a mark behind the last order closes the last.
+    ends = sequenced.groupBy(person).agg(F.count("*").alias("position"))
+    marks = moves.select(person, "position", "stop").unionByName(ends, allowMissingColumns=True)
+    closings = with_preceding(
+        marks.selectExpr("*", "struct(position, stop) AS mark", "1 AS one"),
+        group=[person],
+        order=["position"],
+        sums={"version": "one"},
+        maxima={"opening": "mark"},
+    )
+    versions = closings.where("version > 0").selectExpr(
+        person,
+        "int(version) AS version",
+        "opening.stop.customer_zip AS zip_code_prefix",
+        "opening.stop.purchase_date AS valid_from",
+        "stop.purchase_date AS valid_to",
+        "position - opening.position AS orders",
+    )
+    return wh.with_state(versions, "zip_code_prefix").select(
+        person, "version", "zip_code_prefix", "state", "valid_from", "valid_to", "orders"
+    )
+
+
 def retention_cohorts(wh: Warehouse) -> DataFrame:
     """Of the people who first bought in a month, how many bought again in each later month."""
     active = wh.dated_sales.groupBy(

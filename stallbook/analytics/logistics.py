@@ -10,6 +10,7 @@ from stallbook.functions.exact import freight_share, quotient
 from stallbook.functions.measures import freight, lines, revenue
 from stallbook.reports.products import category_scorecard
 from stallbook.reports.regions import logistics_diagnosis, state_logistics
+from stallbook.session import checkpoint
 from stallbook.warehouse import Warehouse
 
 
@@ -68,6 +69,51 @@ def delivery_performance(wh: Warehouse, orders: DataFrame) -> DataFrame:
     return states.join(state_logistics(wh).select("state", "freight_pct"), "state")
 
 
+def order_backlog(wh: Warehouse, orders: DataFrame) -> DataFrame:
+    """Each state's placed orders of each day, and those open, unshipped or overdue at its end.
+
+    `orders` are the staged orders; canceled ones and those out of stock are left out. An order adds
+    one on the day it enters a stage and takes one away on the day it leaves, and running sums give
+    the backlog. So an order costs the same however long it stays open.
+    """
+    live = orders.where("nvl(order_status, '') NOT IN ('canceled', 'out_of_stock')").selectExpr(
+        "order_id",
+        "date(order_purchase_timestamp) AS bought",
+        "date(order_delivered_carrier_date) AS shipped",
+        "date(order_delivered_customer_date) AS delivered",
+        "date(order_estimated_delivery_date) AS due",
+    )
+    stages = {
+        "placed_orders": ("bought", "bought + 1"),
+        "open_orders": ("bought", "delivered"),
+        "unshipped_orders": ("bought", "least(shipped, delivered)"),
+        "overdue_orders": ("nvl2(due, greatest(bought, due), NULL)", "delivered"),
+    }
+    spans = ", ".join(f"'{name}', {enters}, {leaves}" for name, (enters, leaves) in stages.items())
+    changes = checkpoint(
+        wh.dated_sales.select("order_id", "state")
+        .distinct()
+        .join(live, "order_id")
+        .selectExpr("state", f"stack({len(stages)}, {spans}) AS (stage, enters, leaves)")
+        .where("enters IS NOT NULL AND (leaves IS NULL OR enters < leaves)")
+        .selectExpr("state", "stage", "stack(2, enters, 1, leaves, -1) AS (day, step)")
+        .groupBy("state", "day")
+        .agg(
+            F.expr("bool_or(stage = 'placed_orders' AND step = 1) AS has_purchase"),
+            *(F.expr(f"sum(if(stage = '{name}', step, 0)) AS {name}") for name in stages),
+        )
+    )
+    calendar = (
+        changes.where("has_purchase")
+        .selectExpr("collect_set(state) AS states", "min(day) AS first", "max(day) AS last")
+        .selectExpr("states", "explode(sequence(first, last)) AS day")
+        .selectExpr("explode(states) AS state", "day")
+    )
+    so_far = Window.partitionBy("state").orderBy("day")
+    backlog = [F.zeroifnull(F.sum(name).over(so_far)).alias(name) for name in stages]
+    return calendar.join(changes, ["state", "day"], "left").select("state", "day", *backlog)
+
+
 def zip_state_conflicts(wh: Warehouse, samples: DataFrame) -> DataFrame:
     """Zips whose staged `samples` name several states, and the sales that hang on the choice."""
     per_state = (

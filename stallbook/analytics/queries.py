@@ -47,6 +47,12 @@ def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistics.delivery_performance(warehouse_of(spark, data_dir), orders)
 
 
+def order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's open, unshipped and overdue orders at the end of every day."""
+    orders = staged_export(spark, data_dir, ORDERS)
+    return logistics.order_backlog(warehouse_of(spark, data_dir), orders)
+
+
 def zip_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zips sampled in several states, and their sales."""
     samples = staged_export(spark, data_dir, GEOLOCATION)
@@ -78,6 +84,11 @@ def buyer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyers.buyer_order_history(warehouse_of(spark, data_dir))
 
 
+def buyer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's addresses, with the period in which each was valid."""
+    return buyers.buyer_address_history(warehouse_of(spark, data_dir))
+
+
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new buyers return in later months."""
     return buyers.retention_cohorts(warehouse_of(spark, data_dir))

@@ -9,12 +9,20 @@ from stallbook.functions.exact import mean, percent, quotient
 from stallbook.functions.labels import MEDIUM_FROM, MEDIUM_TO
 from stallbook.functions.measures import lines, revenue
 from stallbook.operators.updates import flag_unlisted, update_from_lookup, update_where
-from stallbook.plans.build import warehouse_of
+from stallbook.plans.build import dimensions_of, warehouse_of
 from stallbook.plans.dimensions import CATEGORY
 from stallbook.plans.queries import untranslated_products
 from stallbook.plans.staging import staged_export
+from stallbook.reports.products import weight_band_economics
 from stallbook.schema import DEFAULT_CATEGORY, PRODUCTS, TRANSLATION
 
+_HEAVIEST = 2**31 - 1
+_BAND_GRAMS = {
+    "light": (1, MEDIUM_FROM - 1),
+    "medium": (MEDIUM_FROM, MEDIUM_TO),
+    "heavy": (MEDIUM_TO + 1, _HEAVIEST),
+}
+
 
 def listed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many staged products each category name has. Null counts as the default, blank not."""
@@ -37,16 +45,24 @@ def looked_up_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lost_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that the warehouse resets to the default: what the lookup should learn next."""
-    names = looked_up_products(spark, data_dir).groupBy(CATEGORY).count()
+    named = looked_up_products(spark, data_dir).where(F.col(CATEGORY) != DEFAULT_CATEGORY)
+    names = named.groupBy(CATEGORY).count()
     english = staged_export(spark, data_dir, TRANSLATION).select("product_category_name_english")
     lost = flag_unlisted(names, CATEGORY, english).where("is_unlisted")
     return lost.selectExpr(CATEGORY, "count AS products")
 
 
-def medium_parcel_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products in the weight class that is cheapest to ship for its price."""
-    products = warehouse_of(spark, data_dir).dim_product
-    return products.where(F.col("product_weight_g").between(MEDIUM_FROM, MEDIUM_TO))
+def cheapest_parcel_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products in the weight class whose sales have the lowest freight share.
+
+    On a tie the lighter class wins. Without any known freight there is no such class.
+    """
+    wh = warehouse_of(spark, data_dir)
+    shares = weight_band_economics(wh).select("freight_pct", "band").dropna().collect()
+    if not shares:
+        return wh.dim_product.limit(0)
+    _, bounds = min((share, _BAND_GRAMS[band]) for share, band in shares)
+    return wh.dim_product.where(F.coalesce("product_weight_g", F.lit(_HEAVIEST)).between(*bounds))
 
 
 def sold_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +98,7 @@ def category_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_mean_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean weight of each category's products, rounded to whole grams."""
     grams = mean("product_weight_g", scale=0).cast("int").alias("avg_weight_g")
-    return warehouse_of(spark, data_dir).dim_product.groupBy(CATEGORY).agg(grams)
+    return dimensions_of(spark, data_dir).dim_product.groupBy(CATEGORY).agg(grams)
 
 
 def freight_per_kilogram(spark: SparkSession, data_dir: str) -> DataFrame:

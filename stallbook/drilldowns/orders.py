@@ -112,14 +112,14 @@ def order_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def takings_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sum of the staged payments of each type."""
-    by_type = staged_export(spark, data_dir, PAYMENTS).groupBy("payment_type")
+    """The sum of the staged payments of each type. Exact copies count once."""
+    by_type = staged_export(spark, data_dir, PAYMENTS).distinct().groupBy("payment_type")
     return by_type.agg(F.sum("payment_value").alias("paid"))
 
 
 def typical_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean value and the mean number of installments of each type of payment."""
-    by_type = staged_export(spark, data_dir, PAYMENTS).groupBy("payment_type")
+    """The mean value and number of installments of each type of payment. Copies count once."""
+    by_type = staged_export(spark, data_dir, PAYMENTS).distinct().groupBy("payment_type")
     return by_type.agg(
         mean("payment_value").alias("avg_value"),
         mean("payment_installments", precision=12).alias("avg_installments"),

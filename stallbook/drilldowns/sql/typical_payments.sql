@@ -7,5 +7,5 @@ SELECT payment_type,
 FROM (SELECT payment_type,
              (100 * sum(payment_value))::HUGEINT AS cents, count(payment_value) AS priced,
              100 * sum(payment_installments) AS parts, count(payment_installments) AS parted
-      FROM staged_payments
+      FROM (SELECT DISTINCT * FROM staged_payments)
       GROUP BY payment_type)
