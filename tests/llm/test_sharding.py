@@ -3,8 +3,9 @@ from collections import Counter
 import pytest
 
 from stallbook.llm.sharding import assign_shards, fill_table, write_shards
+from stallbook.session import settings
 from tests.llm.corpora import ODD_ROWS, documents
-from tests.support import AS_IF_LARGE, final_plan, rows_of, settings
+from tests.support import AS_IF_LARGE, final_plan, rows_of
 
 NAMES = [f"s{number}" for number in range(20)]
 
