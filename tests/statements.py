@@ -38,6 +38,11 @@ STATEMENTS = {
     plans.upsert_orders: "merged_orders",
     plans.write_by_month: "month_partitions",
     plans.sales_date_lookup: "sales_in_date_range",
+    plans.publish_sql_warehouse: "published_objects",
+    plans.replay_delivered_lines: "pending_lines",
+    plans.correct_dimensions: "corrected_sales",
+    plans.reconcile_rebuild: "rebuild_differences",
+    plans.live_sales_by_date: "live_sales_in_date_range",
     quality.check_primary_keys: "key_problems",
     quality.check_foreign_keys: "missing_parents",
     quality.check_column_rules: "rule_failures",
@@ -83,6 +88,8 @@ STATEMENTS = {
     analytics.category_pairs: "category_pairs",
     analytics.payment_reconciliation: "payment_reconciliation",
     analytics.category_review_scores: "category_review_scores",
+    analytics.order_backlog: "order_backlog",
+    analytics.buyer_address_history: "buyer_address_history",
     streaming.csv_ingest: "file_account",
     streaming.fact_sales: "fact_sales",
     streaming.monthly_sales: "monthly_sales",
@@ -94,7 +101,7 @@ STATEMENTS = {
     orders.order_totals: "order_totals",
     orders.invoice_lines: "invoice_lines",
     orders.freight_heavy_lines: "freight_heavy_lines",
-    catalogue.medium_parcel_products: "medium_parcel_products",
+    catalogue.cheapest_parcel_products: "cheapest_parcel_products",
     places.shipment_reach: "shipment_reach",
     catalogue.category_revenue_shares: "category_revenue_shares",
     orders.order_sizes: "order_sizes",

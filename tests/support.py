@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import io
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pytest
 
 from stallbook.crosscheck import duckdb_sql
-from stallbook.schema import CSV_RECORDS, FEEDS
+from stallbook.schema import INPUT_TABLES
 from stallbook.sources.export import export_name, export_path
 
 _SPARK_TYPES = {
@@ -30,7 +30,7 @@ AS_IF_LARGE = {
 def duckdb_over(data_dir):
     """A DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for table in (*FEEDS, CSV_RECORDS):
+    for table in INPUT_TABLES:
         path = Path(export_path(str(data_dir), table))
         source = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {export_name(table)} AS FROM '{source}'")
@@ -81,22 +81,6 @@ def assert_matches_sql(frame, data_dir, sql):
         )
 
 
-@contextmanager
-def settings(spark, changes):
-    """Run a block under other session settings."""
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def groups_of(edges):
     """The sets of nodes that the edges connect."""
     group = {}

@@ -3,9 +3,10 @@ from functools import partial
 import pytest
 
 from stallbook.reports import people, products, regions, run, sales
+from stallbook.session import settings
 from stallbook.sources.store import Store
 from tests.markets import warehouse_with
-from tests.support import AS_IF_LARGE, as_text, final_plan, rows_of, settings
+from tests.support import AS_IF_LARGE, as_text, final_plan, rows_of
 
 # Worked out by hand from the tiny market.
 ORDERED = [
