@@ -29,6 +29,9 @@ _AFFIXES = {
 # An affix's rate is pulled towards the overall rate as if by this many further examples.
 _PRIOR_EXAMPLES = 10
 _EXAMPLES_PER_TASK = 25_000
+# An example's rates come from the other folds, or they would tell the trees its own label. A URL
+# that is being scored belongs to none of the folds.
+_FOLDS = 5
 
 
 class Rule(NamedTuple):
@@ -46,7 +49,7 @@ class Rule(NamedTuple):
 class UrlModel:
     """Fitted trees, or none if the examples had only one label; then every score is `block_rate`.
 
-    `affixes` holds (kind, affix, seen, blocked), at most one row per kind and training example.
+    `affixes` holds (kind, affix, fold, seen, blocked), a few rows per training example at most.
     """
 
     trees: GBTClassificationModel | None
@@ -58,6 +61,7 @@ class UrlModel:
         if self.trees is None:
             return pages.withColumn("block_score", F.lit(self.block_rate))
         packed = pages.drop("block_score").select(F.struct("*").alias("page"), "url")
+        packed = packed.withColumn("fold", F.lit(_FOLDS))
         scored = self.trees.transform(_with_features(packed, self.affixes, self.block_rate))
         return scored.select("page.*", vector_to_array("probability")[1].alias("block_score"))
 
@@ -97,14 +101,17 @@ def fit_url_model(
     Rows with a null in either column are ignored. With no examples nothing is blocked.
     """
     known = labelled.select("url", F.col("blocked").cast("int").alias("label")).dropna()
-    examples = stored(at_most(known, max_examples), "url-examples")
+    fold = F.pmod(F.hash("url"), F.lit(_FOLDS))
+    examples = stored(at_most(known, max_examples).withColumn("fold", fold), "url-examples")
     count, rate = examples.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
-    each = examples.select("label", *_affixes()).unpivot("label", list(_AFFIXES), "kind", "affix")
-    counts = each.groupBy("kind", "affix").agg(
-        F.count("*").alias("seen"), F.sum("label").alias("blocked")
+    other_folds = F.expr(f"explode(array_remove(sequence(0, {_FOLDS}), fold)) AS fold")
+    counts = (
+        examples.select("label", other_folds, *_affixes())
+        .unpivot(["label", "fold"], list(_AFFIXES), "kind", "affix")
+        .groupBy("kind", "affix", "fold")
+        .agg(F.count("*").alias("seen"), F.sum("label").alias("blocked"))
     )
-    # The rate of an affix seen only once would tell the trees that very example's label.
-    affixes = stored(counts.where("seen > 1"), "url-affixes")
+    affixes = stored(counts, "url-affixes")
     if rate in (0, 1):
         return UrlModel(None, affixes, rate)
     spread = examples.repartition(count // _EXAMPLES_PER_TASK + 1)
@@ -167,9 +174,9 @@ def _with_features(rows: DataFrame, affixes: DataFrame, block_rate: float) -> Da
     joined = rows.select("*", *_affixes())
     for kind in _AFFIXES:
         counts = affixes.where(F.col("kind") == kind).select(
-            F.col("affix").alias(kind), F.struct("seen", "blocked").alias(f"{kind}_counts")
+            F.col("affix").alias(kind), "fold", F.struct("seen", "blocked").alias(f"{kind}_counts")
         )
-        joined = joined.join(F.broadcast(counts), kind, "left")
+        joined = joined.join(F.broadcast(counts), [kind, "fold"], "left")
         seen, blocked = (F.zeroifnull(f"{kind}_counts.{name}") for name in ("seen", "blocked"))
         features += [seen, (blocked + _PRIOR_EXAMPLES * block_rate) / (seen + _PRIOR_EXAMPLES)]
     vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
