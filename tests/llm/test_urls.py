@@ -43,7 +43,7 @@ def examples(spark, seed, count):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_url_model(examples(spark, 1, 600), max_examples=400, trees=4)
+    return fit_url_model(examples(spark, 1, 600), max_examples=400)
 
 
 def test_the_longest_fitting_rule_decides(spark):
