@@ -7,8 +7,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 # The folders that this run has made and may remove again, by their parent. It removes no others.
 _own_folders: dict[str, set[str]] = defaultdict(set)
@@ -150,8 +149,5 @@ def digest(text: str) -> str:
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """Identify an input by the names, sizes and modification times of its files."""
     listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    stamps, seen = F.bit_xor(F.xxhash64("path", "length", "modificationTime")), Observation()
-    listing.select("path", "length", "modificationTime").observe(seen, stamps).write.save(
-        format="noop", mode="append"
-    )
-    return digest(str(list(seen.get.values())))
+    stamps = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
+    return digest(str(tuple(*stamps.collect())))
