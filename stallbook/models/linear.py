@@ -25,8 +25,8 @@ def features(examples: DataFrame) -> list[str]:
 def fit_amount(examples: DataFrame, label: str) -> PipelineModel:
     """Robust least squares on numeric features. The model adds `prediction`, 0 without examples.
 
-    A row with a value far beyond its column's typical size, the geometric mean, is weighed down
-    until it pulls no harder than an ordinary one. No value is clipped, and units play no part.
+    A row with a value far beyond its column's typical size, the geometric mean, is weighed down:
+    the further out it lies, the less it pulls. No value is clipped, and units play no part.
 
     One aggregation gives the sums of products that the solution needs, and the model is a plain
     formula. Both run as generated code, several times faster than building a vector for each row.
@@ -36,7 +36,7 @@ def fit_amount(examples: DataFrame, label: str) -> PipelineModel:
     labelled = examples.selectExpr(*terms[1:], f"double({label}) AS label")
     typical = labelled.selectExpr(*(f"nvl(exp(avg(ln(abs({c})))), 1)" for c in columns)).first()
     excess = [f"abs({c}) / {_ORDINARY_RANGE * size!r}D" for c, size in zip(columns, typical)]
-    weighed = labelled.selectExpr("*", f"pow(greatest(1, {', '.join(excess)}), -2) AS weight")
+    weighed = labelled.selectExpr("*", f"pow(greatest(1, {', '.join(excess)}), -3) AS weight")
     upper = np.triu_indices(len(columns))
     sums = [f"nvl(sum(weight * {columns[i]} * {columns[j]}), 0)" for i, j in zip(*upper)]
     totals = weighed.selectExpr(*sums).first()
