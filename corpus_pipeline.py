@@ -2,8 +2,8 @@
 
     python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 
-Each stage takes all that the one before kept. All but the last return the columns of their input, in
-which a null text counts as empty, and an empty table passes through them all.
+Each stage takes all that the one before kept. All but the last return the columns of their input,
+in which a null text counts as empty, and an empty table passes through them all.
 """
 
 from __future__ import annotations

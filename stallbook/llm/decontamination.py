@@ -69,7 +69,7 @@ class ItemIndex:
         """The occurrences of windows among `words`, and the items that they belong to."""
         automaton, nearest = self._automaton, self._nearest
         spans, met = [], set()
-        # A word that no item has sends the automaton back to its root, so it only runs between them.
+        # A word that no item has resets the automaton, so it only needs to run between such words.
         known = bytes(map(automaton.moves[ROOT].__contains__, words))
         for run in self._long_enough.finditer(known):
             matches = automaton.matches(words[run.start() : run.end()])
@@ -93,16 +93,16 @@ def find_overlaps(
     """Add `overlap`: what each text has in common with the `benchmark` (item_id, text).
 
     A word is hit if it lies in a stretch of one item that has `min_words` words, or `min_coverage`
-    of the item's words if that is fewer. `overlap` holds `n_words`, `n_hit`, the maximal hit `spans`
-    counted in words, the sorted ids of the `items` met, as strings, and the `remainder` of the text
-    without those spans (null if nothing is hit).
+    of the item's words if that is fewer. `overlap` holds `n_words`, `n_hit`, the maximal hit
+    `spans` counted in words, the sorted ids of the `items` met, as strings, and the `remainder` of
+    the text without those spans (null if nothing is hit).
 
     Items are broadcast in blocks of `block_bytes`, each taking some sixty times that in a worker's
     memory. A larger benchmark costs one more scan of the documents per block.
 
     A null text has no words, and an item without words matches nothing. An item without an id hits
-    words but is not listed; a repeated id is listed once. Each row is judged alone, repeated or not.
-    Other columns pass through, except one called `overlap`. Either table may be empty.
+    words but is not listed; a repeated id is listed once. Each row is judged alone, repeated or
+    not. Other columns pass through, except one called `overlap`. Either table may be empty.
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1")
@@ -120,7 +120,8 @@ def find_overlaps(
     block, hits = next(blocks, []), None
     for following in blocks:
         found = keyed.select("digest", "salt", overlap(block).alias("found"))
-        found = found.where("found.n_hit > 0").select("digest", "salt", "found.spans", "found.items")
+        found = found.select("digest", "salt", "found.spans", "found.items")
+        found = found.where("size(spans) > 0")
         hits = stored((hits.union(found) if hits else found).distinct(), "benchmark-hits")
         block = following
     if hits is None:
@@ -135,8 +136,8 @@ def decontaminate(
 ) -> DataFrame:
     """The documents with the spans that `find_overlaps` reports cut out of their `text`.
 
-    A document in which more than `max_hit_share` of the words are hit goes altogether. Texts without
-    hits, null ones included, and all other columns stay as they are.
+    A document in which more than `max_hit_share` of the words are hit goes altogether. Texts
+    without hits, null ones included, and all other columns stay as they are.
     """
     rows = documents.select(F.struct("*").alias("document"), "doc_id", "text")
     found = find_overlaps(rows, benchmark, **limits)

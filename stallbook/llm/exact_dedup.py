@@ -55,7 +55,8 @@ def start_dedup(
     digest keeps its text in `variant` instead.
 
     The stream runs every `interval`, or else until it has caught up, and resumes where it stopped
-    when started again. Source files must stay in place, since later copies are checked against them.
+    when started again. Source files must stay in place, since later copies are checked against
+    them.
     """
     schema = spark.read.parquet(source).select("doc_id", "text").schema
     reader = spark.readStream.schema(schema)
@@ -84,8 +85,9 @@ def start_dedup(
 def duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
     """Each document sighted so far: doc_id, keep_id, group_size, kept, digest, file and row.
 
-    Of equal texts the row with the smallest id is kept, in whatever order they came. Exactly one row
-    of each group is kept: a null id loses to any other, and a tie goes to the first file and row.
+    Of equal texts the row with the smallest id is kept, in whatever order they came. Exactly one
+    row of each group is kept: a null id loses to any other, and a tie goes to the first file and
+    row.
     """
     sightings = Store(spark, location).read(SIGHTINGS)
     # The prefix keeps an empty variant apart from none.

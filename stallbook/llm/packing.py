@@ -1,8 +1,8 @@
 """Packing documents into full training windows that each hold a set mixture of sources.
 
 Each source is a queue of tokens, served by deficit round-robin (Shreedhar and Varghese, 1995): in
-every round a queue is credited its share of a window, sends the whole tokens that it can pay for and
-carries the rest over as its deficit. Tokens are sent singly, so after r rounds a queue has sent
+every round a queue is credited its share of a window, sends the whole tokens that it can pay for
+and carries the rest over as its deficit. Tokens are sent singly, so after r rounds a queue has sent
 r times its quantum, rounded down, or all that it has. Any task can thus take up the schedule at any
 round with the right deficits, and the result is that of one sequential run over the whole corpus.
 """
@@ -87,7 +87,8 @@ class Schedule:
 
         # A queue whose quantum is under one token sends nothing in some rounds.
         opening = begin // self.window
-        turn, windows = _spread(opening, np.where(end > begin, (end - 1) // self.window, opening - 1))
+        closing = np.where(end > begin, (end - 1) // self.window, opening - 1)
+        turn, windows = _spread(opening, closing)
         position = np.maximum(begin[turn], windows * self.window)
         length = np.minimum(end[turn], (windows + 1) * self.window) - position
         return owner[turn], position - others[turn] - ahead[owner[turn]], length, position
@@ -104,15 +105,16 @@ def pack(
     """Cut (`doc_id`, `text`, `source`) into pieces that fill windows of `window` tokens.
 
     A piece has its document's doc_id, source and `doc_tokens`, its `start` and `length` there, its
-    `sequence_id` and `offset`, and its `ids` as little-endian 32-bit numbers. Each document ends with
-    `end_id`, each token lies in exactly one piece, and all windows but the last are full.
+    `sequence_id` and `offset`, and its `ids` as little-endian 32-bit numbers. Each document ends
+    with `end_id`, each token lies in exactly one piece, and all windows but the last are full.
 
-    `mixture` gives sources their weights. All others, and the null source, share one more queue with
-    `other_weight`, by default the smallest in the mixture. When a queue runs out, the rest go on in
-    proportion. Without a mixture the weights are the corpus's own, so every window mirrors it.
+    `mixture` gives sources their weights. All others, and the null source, share one more queue
+    with `other_weight`, by default the smallest in the mixture. When a queue runs out, the rest go
+    on in proportion. Without a mixture the weights are the corpus's own, so every window mirrors
+    it.
 
-    A null text is just `end_id`. A queue is ordered by id, nulls first, and then by content; repeated
-    rows are each packed. Other columns are ignored, and an empty table gives no pieces.
+    A null text is just `end_id`. A queue is ordered by id, nulls first, and then by content;
+    repeated rows are each packed. Other columns are ignored, and an empty table gives no pieces.
     """
     chosen = [*(mixture or {}).values(), *([] if other_weight is None else [other_weight])]
     if window < 1 or min(chosen, default=1) <= 0:
@@ -129,7 +131,9 @@ def pack(
     schedule = Schedule.of(window, [*(weights[source] for source in sources), rest], totals)
 
     waiting = encoded.select(queue, "doc_id", "content", "row", "doc_tokens")
-    placed = with_preceding(waiting, ["queue"], ["doc_id", "content", "row"], {"ahead": "doc_tokens"})
+    placed = with_preceding(
+        waiting, ["queue"], ["doc_id", "content", "row"], {"ahead": "doc_tokens"}
+    )
     rows = encoded.join(placed.select("row", "queue", "ahead"), "row")
     result = encoded.select(_CARRIED).schema
     for field in spark_type(_PLACEMENT):

@@ -29,7 +29,9 @@ _BYTE_CLASSES = {
     "symbol_share": "".join(set(string.punctuation) - set(_PROSE_MARKS)).encode(),
     "non_ascii_share": bytes(range(128, 256)),
 }
-_IN_CLASS = np.array([[b in members for b in range(256)] for members in _BYTE_CLASSES.values()], int)
+_IN_CLASS = np.array(
+    [[b in members for b in range(256)] for members in _BYTE_CLASSES.values()], int
+)
 
 
 def text_statistics(text: bytes) -> dict[str, float]:
@@ -67,8 +69,8 @@ def fit_quality_model(
     """Learn from at most `max_examples` documents that `labels` (doc_id, label) marks 1 or 0.
 
     Executors reduce each text to its statistics, and only those are collected. Null labels are
-    ignored and repeated rows count once. Without examples every score is 0.5; if all have one label,
-    every score lies on its side of that.
+    ignored and repeated rows count once. Without examples every score is 0.5; if all have one
+    label, every score lies on its side of that.
     """
     ship_package(documents.sparkSession)
 

@@ -55,7 +55,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page: by the longest rule that fits, else by trees taught by the rules."""
+    """Allow or block each page: by the longest fitting rule, else by trees taught by the rules."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return urls.judge_urls(pages, URL_RULES).drop("url")
 

@@ -2,8 +2,8 @@
 
 The top of a vantage-point tree, grown from a sample, deals the distinct fingerprints into shards.
 Each fingerprint lives in one shard and visits those others whose boundary is within its reach. A
-task grows the rest of the tree over a shard's residents and queries it with all visitors. The sample
-decides only where the work is done; no link is ever missed.
+task grows the rest of the tree over a shard's residents and queries it with all visitors. The
+sample decides only where the work is done; no link is ever missed.
 """
 
 from __future__ import annotations
@@ -156,7 +156,9 @@ def _with_leaders(prints: DataFrame, max_distance: int, shard_size: int) -> Data
         hot_keys(prints, "fingerprint"),
         "left",
     )
-    members = stored(joined.withColumn("component", F.coalesce("component", "fingerprint")), "groups")
+    members = stored(
+        joined.withColumn("component", F.coalesce("component", "fingerprint")), "groups"
+    )
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
     leaders = members.groupBy("component").agg(F.min(rank).alias("leader"))
     return salted_join(members, leaders, "component", hot_keys(members, "component"))

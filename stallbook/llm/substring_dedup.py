@@ -50,9 +50,9 @@ def remove_repeats(
     input. A cut may fall inside a character. `max_anchor_bytes` bounds a task's memory, at about a
     hundred times as much, and never changes the result.
 
-    A null text is empty, and texts under `min_bytes` stay whole. Repeated rows repeat each other, so
-    they lose everything. Ids may be null or repeated, other columns are ignored, and an empty table
-    gives no rows.
+    A null text is empty, and texts under `min_bytes` stay whole. Repeated rows repeat each other,
+    so they lose everything. Ids may be null or repeated, other columns are ignored, and an empty
+    table gives no rows.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
@@ -129,7 +129,9 @@ def _digest(data: Column) -> Column:
     return F.unhex(F.substring(F.sha2(data, 256), 1, 32))
 
 
-def _mark(batches: Iterable[pa.RecordBatch], min_bytes: int, reach: int) -> Iterator[pa.RecordBatch]:
+def _mark(batches: Iterable[pa.RecordBatch], min_bytes: int, reach: int) -> Iterator[
+    pa.RecordBatch
+]:
     for batch in batches:
         found = [anchors.segments(data.as_py(), min_bytes, reach) for data in batch["data"]]
         owner = np.repeat(np.arange(len(found)), list(map(len, found)))

@@ -44,7 +44,8 @@ def rows_in(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]
     """These columns row by row, with only a few rows turned into Python objects at a time."""
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
-            yield from zip(*(batch[name].slice(start, _ROWS_AT_ONCE).to_pylist() for name in columns))
+            some = batch.slice(start, _ROWS_AT_ONCE)
+            yield from zip(*(some[name].to_pylist() for name in columns))
 
 
 def batched(items: Iterable[T], size: Callable[[T], float], full: float) -> Iterator[list[T]]:

@@ -1,8 +1,8 @@
 """Token ids from a `tokenizers` file, with each distinct word encoded only once by a worker.
 
 Byte-level BPE never merges across the boundaries of its splitting pattern. Texts are therefore cut
-where that pattern is sure to cut, and the ids of words met before are looked up, which is many times
-faster and gives the same ids. Any other kind of tokenizer encodes whole texts.
+where that pattern is sure to cut, and the ids of words met before are looked up, which is many
+times faster and gives the same ids. Any other kind of tokenizer encodes whole texts.
 """
 
 from __future__ import annotations
@@ -28,9 +28,7 @@ _KINDS = np.zeros(256, np.uint8)
 _KINDS[list(string.ascii_letters.encode())] |= _LETTER
 _KINDS[list(b".,;:!?\n")] |= _STOP
 # The bytes that open a character which is neither white space nor the start of a special token.
-_KINDS[[*range(0x21, ord("<")), *range(ord("="), 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] |= (
-    _SOLID
-)
+_KINDS[np.r_[0x21 : ord("<"), ord("=") : 0x7F, 0xC3:0xE1, 0xE4:0xF5]] |= _SOLID
 _KINDS[ord(" ")] |= _SPACE
 _KINDS[ord("\n")] |= _NEWLINE
 

@@ -63,8 +63,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most `max_examples` documents that `labels` (doc_id, label) marks 1 or 0.
 
-    Executors count all n-grams by label. The `max_grams` that differ most significantly are kept, and
-    only their densities are collected. Both labels weigh the same in total, however rare one is.
+    Executors count all n-grams by label. The `max_grams` that differ most significantly are kept,
+    and only their densities are collected. Both labels weigh the same in total, however rare one
+    is.
 
     Null labels are ignored. Without examples every score is 0.5; if all have one label, every score
     lies on its side of that.
@@ -81,7 +82,9 @@ def fit_toxicity_model(
         sample.repartition(int(totals.sum()) // _EXAMPLES_PER_TASK + 1)
         .mapInArrow(_count, "block int, counts binary")
         .groupBy("block")
-        .applyInArrow(lambda block: _weigh(block, totals), "gram long, ratio double, evidence double")
+        .applyInArrow(
+            lambda block: _weigh(block, totals), "gram long, ratio double, evidence double"
+        )
         .orderBy(F.desc("evidence"), "gram")
         .limit(max_grams)
         .toArrow()
@@ -139,7 +142,9 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # An index that repeats is still raised only once.
         counts[hashed_grams(text), label] += 1
     for number, block in enumerate(np.split(counts, _COUNT_BLOCKS)):
-        yield pa.record_batch({"block": pa.array([number], pa.int32()), "counts": [block.tobytes()]})
+        yield pa.record_batch(
+            {"block": pa.array([number], pa.int32()), "counts": [block.tobytes()]}
+        )
 
 
 def _weigh(block: pa.Table, totals: np.ndarray) -> pa.Table:

@@ -39,7 +39,7 @@ class Node:
 
 
 def grow(points: np.ndarray, leaf_size: int, free_band: int = 0) -> Node | Leaf:
-    """A tree of unsigned `points`, split at median distances until leaves are small or bands end."""
+    """Split unsigned `points` at median distances, until leaves are small or the bands end."""
     while len(points) > leaf_size and free_band < _BANDS:
         mask = np.uint64((2**_BAND_BITS - 1) << (_BAND_BITS * free_band))
         free_band += 1
@@ -60,9 +60,9 @@ def leaves(tree: Node | Leaf) -> list[Leaf]:
 def reach(
     tree: Node | Leaf, queries: np.ndarray, slack: np.ndarray
 ) -> Iterator[tuple[Leaf, np.ndarray, np.ndarray]]:
-    """Each leaf with the queries that its bounds do not rule out, and the slack that they have left.
+    """Each leaf with the queries that its bounds do not rule out, and their remaining slack.
 
-    `slack` is the distance that each query may still spend. With none, it reaches only its own leaf.
+    `slack` is the distance that a query may still spend. With none, it reaches only its own leaf.
     """
     if isinstance(tree, Leaf):
         yield tree, queries, slack

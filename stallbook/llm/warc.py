@@ -76,9 +76,9 @@ def write_warc(
     default there are as many `shards` as each has megabytes. `date` is the time of capture.
 
     Null html is an empty payload, and a null URL or id reads back as null; pages without an id come
-    first and are always responses. Repeated rows each get a record with an id of its own. Spaces and
-    control characters in URLs are percent-encoded. Other columns are ignored, and an empty table
-    gives an empty manifest. A committed folder is refused; an unfinished one is completed.
+    first and are always responses. Repeated rows each get a record with an id of its own. Spaces
+    and control characters in URLs are percent-encoded. Other columns are ignored, and an empty
+    table gives an empty manifest. A committed folder is refused; an unfinished one is completed.
     """
     spark = pages.sparkSession
     ship_package(spark)

@@ -23,7 +23,9 @@ def labels(spark, rows):
 
 
 def junk(draw, count):
-    spoil = draw.choice([lambda word: f"{word.upper()}!!", lambda word: f"{word}###", lambda _: "la"])
+    spoil = draw.choice(
+        [lambda word: f"{word.upper()}!!", lambda word: f"{word}###", lambda _: "la"]
+    )
     return " ".join(map(spoil, words(draw, count)))
 
 

@@ -45,7 +45,7 @@ def test_state_outlives_restarts_and_crashes(spark, send, tmp_path, monkeypatch)
 
     publish = Store.publish
     for arrived, step in (([(1, "a  b"), (8, "d")], lambda *_, **__: None), ([], publish)):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by zero"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="zero"):
             patch.setattr(Store, "publish", lambda *a, step=step, **k: step(*a, **k) or 1 / 0)
             send(arrived)
     send([(9, "d"), (10, "C")])

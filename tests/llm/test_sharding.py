@@ -41,7 +41,9 @@ def test_unusable_tables_are_refused(shards, slots):
 
 def test_every_row_is_placed_by_its_key_without_a_shuffle(spark, tmp_path):
     corpus = documents(spark, [*((n, "text") for n in range(300)), *ODD_ROWS])
-    placed = assign_shards(corpus.selectExpr("*", "0 AS shard", "'x' AS slot"), NAMES[:3], slots=101)
+    placed = assign_shards(
+        corpus.selectExpr("*", "0 AS shard", "'x' AS slot"), NAMES[:3], slots=101
+    )
     with settings(spark, AS_IF_LARGE):
         assert "Exchange hashpartitioning" not in final_plan(placed)
     assert placed.columns == [*corpus.columns, "slot", "shard"]

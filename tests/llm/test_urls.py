@@ -11,7 +11,9 @@ from tests.llm.corpora import CLASHING, with_clashing_columns, words
 from tests.support import in_order, rows_of
 
 RULED = [
-    ("https://WWW.Example.ORG/es/7?a=/en/1", "www.example.org", "/es/7", "example.org/es/", "block"),
+    (
+        "https://WWW.Example.ORG/es/7?a=/en/1", "www.example.org", "/es/7", "example.org/es/", "block"
+    ),
     ("http://example.org/en/19#top", "example.org", "/en/19", "example.org/en/1", "block"),
     ("http://example.org/en/2", "example.org", "/en/2", "org/", "allow"),
     ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"),

@@ -31,7 +31,9 @@ PAGES = [(n, f"http://site.test/{n}", prose(_DRAW, 100)) for n in range(10, 70)]
 
 
 def frame(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return with_clashing_columns(
+        spark.createDataFrame(rows, "page_id long, url string, html string")
+    )
 
 
 def archives(folder):
