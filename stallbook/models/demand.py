@@ -23,9 +23,9 @@ def demand_forecast(
 ) -> DataFrame:
     """Forecast `days` from `start` for each state that sold before it, beside the actual lines.
 
-    Each state has a straight trend of its own, fitted to its whole history without promotion days. A
-    week counts half as much as the one `half_life_weeks` later. All states share one weekly rhythm.
-    Sales from `start` on play no part in the forecast.
+    Each state has a straight trend of its own, fitted to its whole history without promotion days.
+    A week counts half as much as the one `half_life_weeks` later. All states share one weekly
+    rhythm. Sales from `start` on play no part in the forecast.
     """
     # `t` counts days from `start`. After this aggregation there is one row per state and day.
     t = F.datediff(F.to_date("purchase_date"), F.lit(start)).alias("t")

@@ -23,7 +23,8 @@ def next_purchase_offers(history: DataFrame, k: int = 5, candidates: int = 20) -
     has, and equal scores, no score included, go to the product with more buyers.
 
     Every purchase nominates a few others of the same person, and a product has rules to the
-    `candidates` nominated most. So the work is linear in the history, and no products are paired up.
+    `candidates` nominated most. So the work is linear in the history, and no products are paired
+    up.
     """
     first_bought = history.groupBy(PERSON, "product_id").agg(
         F.expr("min(struct(purchase_date, order_id, order_item_id)) AS moment"), F.expr("1 AS one")
@@ -90,7 +91,9 @@ def _nominees(owned: DataFrame, charts: DataFrame, hot: list[int], candidates: i
         .groupBy("product_id", "offer")
         .count()
     )
-    standing = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("count"), "offer"))
+    standing = F.row_number().over(
+        Window.partitionBy("product_id").orderBy(F.desc("count"), "offer")
+    )
     leading = votes.withColumn("standing", standing).where(F.col("standing") <= candidates)
     return leading.select("product_id", "offer")
 

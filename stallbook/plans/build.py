@@ -2,8 +2,8 @@
 
 A build is identified by its input files and the declared rules. It keeps its finished stages under
 `<warehouse>/_builds/<id>`, where readers do not look, and the warehouse adopts their tables at the
-end. Building the same input again does nothing; another input replaces all five tables at once. Once
-loads or corrections have amended a warehouse, a build replaces it only if told to.
+end. Building the same input again does nothing; another input replaces all five tables at once.
+Once loads or corrections have amended a warehouse, a build replaces it only if told to.
 """
 
 from __future__ import annotations
@@ -90,7 +90,7 @@ def build_from_feeds(
     commit: bool = True,
     replace: bool = False,
 ) -> None:
-    """`build_warehouse` for any feeds that are staged as they are read. `source` identifies them."""
+    """`build_warehouse` for any feeds staged as they are read. `source` identifies them."""
     if _is_current(warehouse, source, replace):
         return
     build = _Build(warehouse, source)

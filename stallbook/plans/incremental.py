@@ -104,7 +104,8 @@ def replay_delivered_lines(warehouse: Store, orders: DataFrame) -> DataFrame:
         warehouse.clear(rejects)
         warehouse.append_screened(FACT_SALES.name, rejects, judged.drop("last_reason"))
         publish_amendment(warehouse)
-    sold = warehouse.read(FACT_SALES.name, since=before).select(*key, "customer_id", "purchase_date")
+    recovered = warehouse.read(FACT_SALES.name, since=before)
+    sold = recovered.select(*key, "customer_id", "purchase_date")
     return pending.select(*REJECTED_DELIVERY_LINES.columns).join(sold, key, "left")
 
 

@@ -43,8 +43,8 @@ def append_batches(store: Store, table: Table, rows: DataFrame, batch: Column) -
     """
     store.create(table)
     with store.scratch(conform(rows, table)) as candidates:
-        checked = _screen_for(store, table, candidates).select(batch.alias("batch"), *table.key, REASON)
-        with store.scratch(checked) as keys:
+        screened = _screen_for(store, table, candidates)
+        with store.scratch(screened.select(batch.alias("batch"), *table.key, REASON)) as keys:
             verdicts = checkpoint(_verdicts(keys, store.read(table.name), list(table.key)))
         passed = verdicts.where("passed").select("batch")
         if not passed.isEmpty():

@@ -103,7 +103,7 @@ def products_by_blank_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the delivery and drop it: each table's rows before, and whether anyone still finds it."""
+    """Stage the delivery and drop it: each table's rows before, and whether it is still found."""
     name, location = _new_database("staging"), scratch_folder(spark, "staging")
     store = staging.load_staging(spark, data_dir, name, location)
     tables = [table.name for table in staging.STAGING_TABLES]
@@ -206,7 +206,8 @@ def publish_sql_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
             "SELECT 'state_logistics', state, lines, freight_pct FROM state_logistics",
             "SELECT 'category_scorecard', category, lines, freight_pct FROM category_scorecard",
             """SELECT 'weight_band', band, count(*), NULL
-               FROM (SELECT weight_band(product_weight_g) AS band FROM dim_product) GROUP BY band""",
+               FROM (SELECT weight_band(product_weight_g) AS band FROM dim_product)
+               GROUP BY band""",
         ]
     )
     warehouse = build.build_database(spark, data_dir, name, scratch_folder(spark, "warehouse"))
@@ -286,10 +287,11 @@ def correct_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the warehouse with the delivery loaded differs from one rebuilt from everything."""
     live, delivery = _warehouse_and_delivery(spark, data_dir)
+    location = scratch_folder(spark, "rebuilt")
     rebuilt, _ = together(
         spark,
         [
-            partial(reconcile.rebuild, spark, data_dir, [delivery], scratch_folder(spark, "rebuilt")),
+            partial(reconcile.rebuild, spark, data_dir, [delivery], location),
             partial(incremental.load_delivery, live, delivery),
         ],
     )

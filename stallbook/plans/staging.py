@@ -220,7 +220,9 @@ def _check_files(staging: Store, input_dir: str) -> None:
     staging.clear(FILE_PROBLEMS.name)
     if not landing_table(staging.spark, input_dir):
         problems = staging.append(FILE_PROBLEMS.name, file_problems(staging.spark, input_dir))
-        kinds = problems.groupBy("problem").agg(F.count("*"), F.min(F.coalesce("file_name", "feed")))
+        kinds = problems.groupBy("problem").agg(
+            F.count("*"), F.min(F.coalesce("file_name", "feed"))
+        )
         for problem, count, example in kinds.collect():
             _log.warning("%s has %d %s file(s), such as %s", input_dir, count, problem, example)
 

@@ -111,7 +111,8 @@ def run_reports(spark: SparkSession, warehouse_location: str, output_location: s
 
     def from_totals() -> None:
         with results.scratch(_all_totals(wh.sales)) as cells:
-            write(REPORTS.keys() - {*_FROM_LINES, *_FROM_ORDERS}, _Totalled(**vars(wh), cells=cells))
+            additive = [name for name in REPORTS if name not in (*_FROM_LINES, *_FROM_ORDERS)]
+            write(additive, _Totalled(**vars(wh), cells=cells))
 
     def from_orders() -> None:
         by_order = wh.sales.groupBy("order_id", "customer_id", "customer_unique_id", "state")

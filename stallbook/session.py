@@ -127,7 +127,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, and free the shuffles behind it.
 
-    Unlike a checkpoint, the table is compressed, is read by column, and has a size that Spark knows.
+    Unlike a checkpoint, the table is compressed, is read by column, and has a size that Spark
+    knows.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)

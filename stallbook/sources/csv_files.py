@@ -69,7 +69,9 @@ def file_problems(spark: SparkSession, folder: str) -> DataFrame:
 
 def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines with their number in their split, and whether they follow an `odd` count of quotes."""
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=_CSV_GLOB, recursiveFileLookup=True)
+    lines = spark.read.text(
+        folder, lineSep="\n", pathGlobFilter=_CSV_GLOB, recursiveFileLookup=True
+    )
     described = lines.selectExpr(
         "value AS record_text",
         "_metadata.file_path AS path",

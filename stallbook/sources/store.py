@@ -80,7 +80,7 @@ class Store:
     def read(
         self, name: str, since: Store | None = None, months: Months | None = None
     ) -> DataFrame:
-        """A table, or only the part appended after the earlier version `since`, or some `months`."""
+        """A table, or only what was appended after the version `since`, or only some `months`."""
         known = set(since.paths(name)) if since is not None and name in since else set()
         return self._scan(name, [path for path in self.paths(name, months) if path not in known])
 
@@ -106,7 +106,7 @@ class Store:
             self._tables.setdefault(table.name, _Entry(types, [], table.by_month))
 
     def adopt(self, other: Store, names: Iterable[str]) -> None:
-        """Make these tables what they are in `other`. Neither store will remove the shared files."""
+        """Make these tables what they are in `other`. Neither store removes the shared files."""
         for name in names:
             self._tables[name] = other._tables[name]
             files.keep_for_good(self.paths(name))
@@ -182,7 +182,8 @@ class Store:
         time = self._tables[name].by_month
         month = F.zeroifnull(year_month(time)) if time else F.lit(0)
         while crowded := self._small_files(name, small_bytes):
-            counts = [sum(s.values()) // (_MERGED_SIZE * small_bytes) or 1 for s in crowded.values()]
+            totals = [sum(sizes.values()) for sizes in crowded.values()]
+            counts = [total // (_MERGED_SIZE * small_bytes) or 1 for total in totals]
             count = F.map_from_arrays(F.lit(list(crowded)), F.lit(counts))[month]
             small = {file for sizes in crowded.values() for file in sizes}
             rows = self._scan(name, sorted(small))

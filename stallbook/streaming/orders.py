@@ -52,7 +52,8 @@ def start_hourly_orders(
     )
 
     def apply(store: Store, batch: DataFrame) -> None:
-        changes = _append_unseen(store, _SEEN_HOURS, batch).selectExpr(*HOURLY_ORDERS.key, "1L orders")
+        unseen = _append_unseen(store, _SEEN_HOURS, batch)
+        changes = unseen.selectExpr(*HOURLY_ORDERS.key, "1L AS orders")
         store.replace(HOURLY_ORDERS.name, sink.plus_stored(store, HOURLY_ORDERS, changes))
 
     return sink.start(sightings, location, [HOURLY_ORDERS, _SEEN_HOURS], apply, interval)
@@ -74,7 +75,8 @@ def start_repeat_buyers(
         grouped = batch.groupBy("customer_id", "order_id").agg(*span("bought", "bought"))
         with store.scratch(grouped) as purchases:
             buyers = narrowed(people, purchases, "customer_id")
-            named = salted_join(purchases, buyers, "customer_id", hot_keys(purchases, "customer_id"))
+            hot = hot_keys(purchases, "customer_id")
+            named = salted_join(purchases, buyers, "customer_id", hot)
             arrived = store.append(_SEEN_PURCHASES.name, named.select(*_SEEN_PURCHASES.columns))
         recounted = (
             narrowed(store.read(_SEEN_PURCHASES.name), arrived, PERSON)
@@ -140,7 +142,7 @@ def start_order_line_join(
 
 
 def _partners(store: Store, table: Table, batch: DataFrame, start: str, end: str) -> DataFrame:
-    """The table's rows for the batch's orders, in the months from each row's `start` to its `end`."""
+    """The table's rows for the batch's orders, in the months from any `start` to its `end`."""
     spans = batch.selectExpr(*(f"trunc(date({time}), 'month')" for time in (start, end))).distinct()
     covered = spans.toDF("a", "b").selectExpr("explode(sequence(a, b, INTERVAL 1 MONTH)) AS month")
     return narrowed(store.read(table.name, months=months_of(covered, "month")), batch, "order_id")

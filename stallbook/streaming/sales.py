@@ -133,7 +133,9 @@ def _displace(store: Store, arrived: DataFrame, months: Months) -> tuple[DataFra
     if not store.paths(FACT_SALES.name, months) and not store.paths(REJECTED_LINES.name):
         return arrived, sales
 
-    held = checkpoint(narrowed(sales.unionByName(rejected, allowMissingColumns=True), arrived, *key))
+    held = checkpoint(
+        narrowed(sales.unionByName(rejected, allowMissingColumns=True), arrived, *key)
+    )
     rivals = held.selectExpr(*ORDER_ITEMS.columns, "false AS is_new").union(
         arrived.selectExpr(*ORDER_ITEMS.columns, "true")
     )

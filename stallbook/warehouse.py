@@ -16,7 +16,7 @@ from stallbook.sources.store import Store
 
 
 def axis(name: str) -> Column:
-    """What sales can be grouped by: a column, the `year`, `month` or `hour`, or the weight `band`."""
+    """What to group sales by: a column, the `year`, `month` or `hour`, or the weight `band`."""
     if name in ("year", "month", "hour"):
         return F.expr(f"{name}(purchase_date) AS {name}")
     return weight_band(F.col("product_weight_g")).alias(name) if name == "band" else F.col(name)

@@ -32,7 +32,9 @@ def test_quotient_is_the_exact_fraction_rounded_once(spark):
 
 def test_growth_from_a_cent_to_a_trillion_does_not_wrap_around(spark):
     before, now = (F.expr(f"CAST({value} AS decimal(20,2))") for value in ("0.01", "1000000000000"))
-    assert as_text(spark.range(1).select(percent(now - before, before, 24))) == "9999999999999900.00"
+    assert (
+        as_text(spark.range(1).select(percent(now - before, before, 24))) == "9999999999999900.00"
+    )
 
 
 def test_division_by_zero_and_the_mean_of_nothing_are_null(spark):

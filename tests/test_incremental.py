@@ -116,7 +116,9 @@ def test_a_rebuild_discards_a_loaded_delivery_only_when_told_to(spark, delivery,
     with pytest.raises(build.RebuildRefused):
         build.build_warehouse(spark, export, location)
     assert Warehouse.open(spark, location).sales.count() == 11
-    assert build.build_warehouse(spark, export, location, replace=True).read("fact_sales").count() == 9
+    assert (
+        build.build_warehouse(spark, export, location, replace=True).read("fact_sales").count() == 9
+    )
 
 
 def test_the_monthly_report_follows_late_sales_and_removals(spark, tiny_store, delivery, store):
@@ -219,4 +221,6 @@ def test_merging_one_week_of_orders_leaves_the_other_months_alone(spark, store):
     others = store.paths("orders", range(201702, 999999))
     inserts.merge(store, ORDER_BOOK, frame(spark, ORDERS, [("o1", "c1", "lost", "2017-01-15")]))
     assert len(others) == 3 and store.paths("orders", range(201702, 999999)) == others
-    assert rows_of(store.read("orders", months=[201701]), "order_status") == [("canceled",), ("lost",)]
+    assert rows_of(store.read("orders", months=[201701]), "order_status") == [
+        ("canceled",), ("lost",)
+    ]

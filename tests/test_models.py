@@ -50,7 +50,9 @@ def test_freight_is_learned_as_well_in_larger_amounts(spark, sample_dir, monkeyp
 
     usual, wh = mean_error(), warehouse_of(spark, sample_dir)
     larger = {name: F.col(name) * 100 for name in ("price", "freight_value")}
-    monkeypatch.setattr(queries, "warehouse_of", lambda *_: replace(wh, sales=wh.sales.withColumns(larger)))
+    monkeypatch.setattr(
+        queries, "warehouse_of", lambda *_: replace(wh, sales=wh.sales.withColumns(larger))
+    )
     assert mean_error() == pytest.approx(100 * usual)
 
 
@@ -161,7 +163,9 @@ def test_products_bought_far_apart_still_lead_to_offers(spark):
     histories = {f"fan{n}": ["tent", f"own{n}a", f"own{n}b", "pegs"] for n in range(3)}
     histories |= {f"other{n}": ["soap"] for n in range(9)} | {"new": ["tent"]}
     rows = [
-        {"customer_unique_id": person, "product_id": product_id, "purchase_date": f"202{year}-01-01"}
+        {
+            "customer_unique_id": person, "product_id": product_id, "purchase_date": f"202{year}-01-01"
+        }
         for person, products in histories.items()
         for year, product_id in enumerate(products)
     ]

@@ -124,7 +124,9 @@ def test_files_that_a_branch_shares_outlive_their_table(spark, store, tmp_path):
 
 
 def test_refused_rows_lie_outside_the_table_s_folder(spark, store):
-    rows = pairs(spark, ("x", 1), ("y", -1)).selectExpr("*", "if(v < 0, 'negative', NULL) AS reason")
+    rows = pairs(spark, ("x", 1), ("y", -1)).selectExpr(
+        "*", "if(v < 0, 'negative', NULL) AS reason"
+    )
     store.append_screened("t", "rejects", rows)
     for name, key in (("t", "x"), ("rejects", "y")):
         plain = spark.read.parquet(f"{store.root}/{name}", recursiveFileLookup=True)

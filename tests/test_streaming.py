@@ -118,11 +118,15 @@ def test_a_small_batch_shuffles_neither_all_orders_nor_all_customers_nor_all_sal
 ):
     many = spark.range(20_000).selectExpr("string(id) AS order_id", "string(id) AS customer_id")
     headers = many.selectExpr("*", "TIMESTAMP_NTZ '2023-01-01' AS order_purchase_timestamp")
-    people = many.selectExpr("customer_id", "'u' customer_unique_id", "1001 customer_zip_code_prefix")
+    people = many.selectExpr(
+        "customer_id", "'u' customer_unique_id", "1001 customer_zip_code_prefix"
+    )
     started = []
 
     def start(lines, location):
-        started.append(sales.start_sales(lines, headers, replace(tiny, dim_customer=people), location))
+        started.append(
+            sales.start_sales(lines, headers, replace(tiny, dim_customer=people), location)
+        )
         return started[-1]
 
     with settings(spark, AS_IF_LARGE):

@@ -30,14 +30,18 @@ def delivery(spark, tmp_path_factory):
 
 
 def test_corrections_reach_the_sales_in_one_change_and_only_once(spark, tiny_store):
-    zips = [(2, "2024-01-02", "c4", 1002), (1, "2024-01-02", "c4", 2002), (3, "2024-01-01", "c4", 1001)]
+    zips = [
+        (2, "2024-01-02", "c4", 1002), (1, "2024-01-02", "c4", 2002), (3, "2024-01-01", "c4", 1001)
+    ]
     zips += [(4, "2024-01-03", "c4", 4004), (5, "2024-01-03", "C4", 1001)]
     categories = [(1, "2024-01-01", "p5", "moveis"), (2, "2024-01-02", "p5", "x" * 101)]
     lookup = [("beleza", "beauty"), ("moveis", "furniture")]
     given = {CUSTOMER_CORRECTIONS: zips, PRODUCT_CORRECTIONS: categories, TRANSLATION: lookup}
     before = tiny_store.at()
     for _ in range(2):
-        correct_dimensions(tiny_store, *(frame(spark, table, rows) for table, rows in given.items()))
+        correct_dimensions(
+            tiny_store, *(frame(spark, table, rows) for table, rows in given.items())
+        )
 
     assert tiny_store.version == before.version + 1
     wh = Warehouse.open(spark, tiny_store.root)
@@ -62,7 +66,9 @@ def test_a_newer_lookup_recovers_a_name_that_had_been_reset(spark, tiny_store):
     assert rows_of(named, "order_id", "category") == [("o2", "other"), ("o4", "other")]
 
 
-def test_a_rebuild_is_compared_with_the_live_warehouse(spark, tiny_dir, tiny_store, delivery, store):
+def test_a_rebuild_is_compared_with_the_live_warehouse(
+    spark, tiny_dir, tiny_store, delivery, store
+):
     incremental.load_delivery(tiny_store, delivery)
     rebuilt = reconcile.rebuild(spark, tiny_dir, [delivery], f"{store.root}/rebuilt")
     differences = reconcile.write_differences(tiny_store, rebuilt, store)
@@ -78,7 +84,9 @@ def test_other_sessions_see_each_published_change_in_sql(spark, tiny_store, deli
 
     def assert_current():
         for table in WAREHOUSE_TABLES[-2:]:
-            assert rows_of(visitor.table(f"live.{table.name}")) == rows_of(tiny_store.read(table.name))
+            assert (
+                rows_of(visitor.table(f"live.{table.name}")) == rows_of(tiny_store.read(table.name))
+            )
 
     database.declare(tiny_store, "live")
     incremental.load_delivery(tiny_store.branch(str(tmp_path / "trial")), delivery)
@@ -123,6 +131,8 @@ def test_compaction_keeps_months_apart(tiny_store, delivery):
     incremental.load_delivery(tiny_store, delivery)
     before = tiny_store.at()
     layout.compact_tables(tiny_store, ["fact_sales"])
-    assert (len(before.file_sizes("fact_sales")), len(tiny_store.file_sizes("fact_sales"))) == (4, 3)
+    assert (
+        (len(before.file_sizes("fact_sales")), len(tiny_store.file_sizes("fact_sales"))) == (4, 3)
+    )
     assert tiny_store.paths("fact_sales", [201802]) == before.paths("fact_sales", [201802])
     assert tiny_store.read("fact_sales", months=[201701]).count() == 7

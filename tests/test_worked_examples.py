@@ -66,7 +66,9 @@ WORKED = {
         catalogue.cheapest_parcel_products,
         "p1 beauty 1999; p6 General 500; p8 General 3",
     ),
-    "sold_products": (only("true", catalogue.sold_products, "product_id"), "p1; p2; p3; p4; p5; p6"),
+    "sold_products": (
+        only("true", catalogue.sold_products, "product_id"), "p1; p2; p3; p4; p5; p6"
+    ),
     "category_revenue_shares": (
         catalogue.category_revenue_shares,
         "beauty 300.00 33.33; furniture 500.00 55.55; General 100.02 11.11",
@@ -85,7 +87,8 @@ WORKED = {
     ),
     "all_sales": (
         only("price < 41", orders.all_sales),
-        "o2 1 c2 p6 s1 40.00 10.00 2017-01-31 23:59:59; o3 3 c3 p5 s1 20.00 None 2017-02-01 00:00:00;"
+        "o2 1 c2 p6 s1 40.00 10.00 2017-01-31 23:59:59;"
+        " o3 3 c3 p5 s1 20.00 None 2017-02-01 00:00:00;"
         " o4 1 c4 p6 s1 40.02 7.00 2018-02-10 10:30:00",
     ),
     "described_sales": (
@@ -134,7 +137,8 @@ WORKED = {
     "state_markets": (places.state_markets, "SP 2 5 2; RJ 1 1 1; MG 1 1 1"),
     "seller_activity": (
         sellers.seller_activity,
-        "s1 1001 Alfa 7 2018-02-10 10:30:00; s2 2002 None 2 2017-02-01 00:00:00; s3 3003 Alfa 0 None",
+        "s1 1001 Alfa 7 2018-02-10 10:30:00; s2 2002 None 2 2017-02-01 00:00:00;"
+        " s3 3003 Alfa 0 None",
     ),
     "seller_city_sales": (sellers.seller_city_sales, "Alfa 7 400.02; None 2 500.00"),
     "sellers_per_category": (sellers.sellers_per_category, "beauty 1; furniture 1; General 1"),
@@ -144,7 +148,8 @@ WORKED = {
     ),
     "seller_parcel_mix": (
         sellers.seller_parcel_mix,
-        "s1 light 4 light; s1 medium 2 light; s1 heavy 1 light; s2 medium 1 heavy; s2 heavy 1 heavy",
+        "s1 light 4 light; s1 medium 2 light; s1 heavy 1 light;"
+        " s2 medium 1 heavy; s2 heavy 1 heavy",
     ),
     "sales_cube": (
         only("level >= 6", analytics.sales_cube),
@@ -152,7 +157,9 @@ WORKED = {
         " 6 None None furniture 2 2 500.00 65.00; 6 None None General 3 3 100.02 17.00",
     ),
     "shipping_lanes": (
-        only("mean_km > 300", analytics.shipping_lanes, "seller_state", "buyer_state", "freight_pct"),
+        only(
+            "mean_km > 300", analytics.shipping_lanes, "seller_state", "buyer_state", "freight_pct"
+        ),
         "RJ SP 11.50; SP RJ 20.00; SP MG 14.89",
     ),
     "zip_state_conflicts": (analytics.zip_state_conflicts, "2002 2 2 RJ RJ 1"),
@@ -201,9 +208,11 @@ def test_worked_result(spark, market_dir, name):
 
 
 def test_sorted_results_come_in_order(spark, dirty_dir):
-    days = [(r.day or date.min, r.state) for r in periods.daily_state_sales(spark, dirty_dir).collect()]
+    by_day = periods.daily_state_sales(spark, dirty_dir).collect()
+    days = [(row.day or date.min, row.state) for row in by_day]
     assert len(days) > 100 and days == sorted(days)
-    sold = [(-r.revenue, r.product_id) for r in catalogue.products_by_revenue(spark, dirty_dir).collect()]
+    by_revenue = catalogue.products_by_revenue(spark, dirty_dir).collect()
+    sold = [(-row.revenue, row.product_id) for row in by_revenue]
     assert len(sold) > 100 and sold == sorted(sold)
 
 
@@ -221,7 +230,9 @@ def test_tied_states_share_a_rank_and_leave_a_gap(spark, monkeypatch):
 
 
 def test_growth_across_empty_months_and_a_year(spark):
-    wh = sales(spark, "purchase_date price", ("2022-01-31", 8), ("2022-03-01", 4), ("2023-01-01", 9))
+    wh = sales(
+        spark, "purchase_date price", ("2022-01-31", 8), ("2022-03-01", 4), ("2023-01-01", 9)
+    )
     growth = trends.state_monthly_growth(wh).drop("state")
     assert growth.count() == 13
     assert_rows(
@@ -250,19 +261,25 @@ def test_the_ninetieth_percentile_at_its_boundary(spark, count, expected):
 
 def test_the_backlog_day_by_day(spark):
     days = [None, *(f"2023-01-0{day} 12:00" for day in range(1, 5))]
-    steps = [(None, 1, 2, 4, 3), ("placed", 1, 0, 0, 0), ("canceled", 2, 0, 0, 1), ("x", 4, 0, 4, 1)]
+    steps = [
+        (None, 1, 2, 4, 3), ("placed", 1, 0, 0, 0), ("canceled", 2, 0, 0, 1), ("x", 4, 0, 4, 1)
+    ]
     rows = [
         (f"o{n}", None, status, days[bought], None, *(days[day] for day in later))
         for n, (status, bought, *later) in enumerate(steps)
     ]
     backlog = logistics.order_backlog(warehouse_with(spark, [{}] * 4), frame(spark, ORDERS, rows))
-    assert as_text(backlog.orderBy("day").drop("state", "day")) == "2 2 2 0; 0 2 1 0; 0 2 1 1; 1 1 1 0"
+    assert (
+        as_text(backlog.orderBy("day").drop("state", "day")) == "2 2 2 0; 0 2 1 0; 0 2 1 1; 1 1 1 0"
+    )
 
 
 def test_returning_to_an_earlier_zip_starts_a_new_address(spark):
     stops = [("u", 1, "2023-01-01"), ("u", 1, "2023-01-02"), ("u", 2, "2023-01-03")]
     stops += [("u", 1, "2023-01-03"), ("u", 2, None), ("v", 2, "2023-01-05")]
-    wh = sales(spark, "customer_unique_id customer_zip purchase_date", *stops, zips=[(1, "A"), (2, "B")])
+    wh = sales(
+        spark, "customer_unique_id customer_zip purchase_date", *stops, zips=[(1, "A"), (2, "B")]
+    )
     history = buyers.buyer_address_history(wh)
     assert_rows(
         history.selectExpr(*history.columns[:4], "day(valid_from)", "day(valid_to)", "orders"),
@@ -284,7 +301,9 @@ def test_category_pairs_count_an_order_once(spark):
 def test_costly_states_are_ranked_and_given_their_nearest_zip(spark):
     lanes = [("A", 1, 1)] * 80 + [("A", 3, 1)] * 80 + [("B", 4, "0.16")] * 101 + [("C", 5, 0)] * 101
     zips = [(1, "A", 0, 0), (2, "A", 0, 4), (3, "A", 0, 10), (4, "B", 0, 5), (5, "C", 9, 9)]
-    ranked = hubs.hub_priorities(sales(spark, "state customer_zip freight_value", *lanes, zips=zips))
+    ranked = hubs.hub_priorities(
+        sales(spark, "state customer_zip freight_value", *lanes, zips=zips)
+    )
     assert_rows(
         ranked.select("state", "freight_pct", "diagnosis", "site_zip", "priority"),
         "A 50.00 review 2 1; B 13.79 optimizable 4 2",
