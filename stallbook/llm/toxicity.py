@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ GRAM_SIZES = (4, 5, 6, 7)
 
 _HASH_BITS = 22
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_CHARACTERS_AT_ONCE = 1 << 16
 _COUNT_BLOCKS = 64
 _EXAMPLES_PER_TASK = 2500
 # The G statistic that chance alone exceeds for one n-gram in ten thousand.
@@ -44,18 +45,23 @@ class ToxicityModel:
     intercept: float
 
 
-def hashed_grams(text: bytes) -> np.ndarray:
-    """The hash of each n-gram of a text's lower-cased words, with one space around each word."""
+def hashed_grams(text: bytes) -> Iterator[np.ndarray]:
+    """The hash of each n-gram of a text's lower-cased words, with one space around each word.
+
+    A long text's hashes come in several parts.
+    """
     spaced = (b" %s " % b" ".join(words_of(text))).decode(errors="replace").lower()
-    characters = np.frombuffer(spaced.encode("utf-32-le"), "<u4").astype(np.uint64)
-    hashes, found = np.zeros(len(characters) + 1, np.uint64), []
-    for size in range(1, max(GRAM_SIZES) + 1):
-        hashes = hashes[:-1]
-        hashes += characters[size - 1 :]
-        hashes *= _SPREAD
-        if size in GRAM_SIZES:
-            found.append(hashes >> np.uint64(64 - _HASH_BITS))
-    return np.concatenate(found).view(np.int64)
+    for start in range(0, len(spaced), _CHARACTERS_AT_ONCE):
+        part = spaced[start : start + _CHARACTERS_AT_ONCE + max(GRAM_SIZES)]
+        characters = np.frombuffer(part.encode("utf-32-le"), "<u4").astype(np.uint64)
+        hashes, found = np.zeros(len(characters) + 1, np.uint64), []
+        for size in range(1, max(GRAM_SIZES) + 1):
+            hashes = hashes[:-1]
+            hashes += characters[size - 1 :]
+            hashes *= _SPREAD
+            if size in GRAM_SIZES:
+                found.append(hashes[:_CHARACTERS_AT_ONCE] >> np.uint64(64 - _HASH_BITS))
+        yield np.concatenate(found).view(np.int64)
 
 
 def fit_toxicity_model(
@@ -128,8 +134,8 @@ def _densities(texts: pa.Array, grams: np.ndarray) -> Iterator[tuple[np.ndarray,
     numbers = np.zeros(1 << _HASH_BITS, np.min_scalar_type(len(grams)))
     numbers[grams] = np.arange(1, len(grams) + 1)
     for text in (text.as_py() for text in texts):
-        met = numbers[hashed_grams(text)]
-        counts = np.bincount(met[met > 0])[1:]
+        parts = (numbers[part] for part in hashed_grams(text))
+        counts = sum(np.bincount(met[met > 0] - 1, minlength=len(grams)) for met in parts)
         features = np.flatnonzero(counts)
         rates = counts[features] * 1000 / (len(text) + _EXTRA_BYTES)
         yield features.astype(np.int32), np.log1p(rates, dtype=np.float32)
@@ -140,7 +146,7 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((1 << _HASH_BITS, 2), np.int32)
     for text, label in rows_in(batches, "text", "label"):
         # An index that repeats is still raised only once.
-        counts[hashed_grams(text), label] += 1
+        counts[reduce(np.union1d, hashed_grams(text)), label] += 1
     for number, block in enumerate(np.split(counts, _COUNT_BLOCKS)):
         yield pa.record_batch(
             {"block": pa.array([number], pa.int32()), "counts": [block.tobytes()]}

@@ -88,12 +88,19 @@ def test_rude_words_count_by_density_in_any_case_and_place(spark):
     assert rows_of(flagged, "doc_id") == [(n,) for n in range(1, 44, 2)]
 
 
+def test_a_long_text_has_the_same_grams_in_any_number_of_parts(monkeypatch):
+    text = prose(random.Random(0), 100).encode()
+    (whole,) = toxicity.hashed_grams(text)
+    monkeypatch.setattr(toxicity, "_CHARACTERS_AT_ONCE", 50)
+    assert sorted(np.concatenate(list(toxicity.hashed_grams(text)))) == sorted(whole)
+
+
 def test_ratios_are_smoothed_log_count_ratios(spark):
     rows = [(n, "abcd" if n < 20 else "wxyz") for n in range(50)]
     known = labels(spark, [(n, int(n < 20)) for n in range(50)])
     model = toxicity.fit_toxicity_model(documents(spark, rows), known)
     ratios = dict(zip(model.grams, model.ratios))
-    assert [ratios[gram] for gram in toxicity.hashed_grams(b"abcd")] == pytest.approx(
+    assert [ratios[gram] for gram in next(toxicity.hashed_grams(b"abcd"))] == pytest.approx(
         [np.log((21 / 22) / (1 / 32))] * 6
     )
 

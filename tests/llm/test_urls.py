@@ -11,9 +11,7 @@ from tests.llm.corpora import CLASHING, with_clashing_columns, words
 from tests.support import in_order, rows_of
 
 RULED = [
-    (
-        "https://WWW.Example.ORG/es/7?a=/en/1", "www.example.org", "/es/7", "example.org/es/", "block"
-    ),
+    ("https://M.Example.ORG/es/7?a=/en/1", "m.example.org", "/es/7", "example.org/es/", "block"),
     ("http://example.org/en/19#top", "example.org", "/en/19", "example.org/en/1", "block"),
     ("http://example.org/en/2", "example.org", "/en/2", "org/", "allow"),
     ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"),
@@ -28,7 +26,9 @@ RULED = [
 
 
 def pages(spark, urls):
-    frame = spark.createDataFrame([(url, "old", 1) for url in urls], "url string, rule string, site int")
+    frame = spark.createDataFrame(
+        [(url, "old", 1) for url in urls], "url string, rule string, site int"
+    )
     return with_clashing_columns(frame.coalesce(2))
 
 
@@ -38,8 +38,12 @@ def examples(spark, seed, count):
     for _ in range(count):
         site, folder, page = words(draw, 3)
         plain = f"https://{site}.{draw.choice(['com', 'org'])}/{folder}/{page}"
-        bad = [f"{plain}/{draw.getrandbits(60)}", f"{plain}?a=b&c=d&e=f", f"http://{site}.zip/{page}"]
-        rows.append(draw.choice([(plain, False), (f"{plain}?p=2", False), (draw.choice(bad), True)]))
+        bad = [
+            f"{plain}/{draw.getrandbits(60)}", f"{plain}?a=b&c=d&e=f", f"http://{site}.zip/{page}"
+        ]
+        rows.append(
+            draw.choice([(plain, False), (f"{plain}?p=2", False), (draw.choice(bad), True)])
+        )
     return spark.createDataFrame(rows, "url string, blocked boolean").coalesce(2)
 
 
