@@ -1,7 +1,11 @@
-"""Each stream run over a data folder until it has caught up, returning the table that it keeps."""
+"""Each stream run over a data folder until it has caught up, returning the table that it keeps.
+
+A stream that also needs static tables takes its arriving rows from `inbox`, if one is given.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -12,61 +16,70 @@ from stallbook.plans.build import export_dimensions
 from stallbook.plans.staging import staged_export
 from stallbook.schema import CSV_RECORDS, FACT_SALES, ORDER_ITEMS, ORDERS, SALE_COLUMNS, Table
 from stallbook.session import scratch_folder
-from stallbook.sources.export import stream_export
+from stallbook.sources.export import read_export, stream_export
 from stallbook.sources.store import Store
 from stallbook.streaming import ingest, orders, sales
 from stallbook.warehouse import Dimensions
 
+# A table of several files is caught up on in this many steps, each of which is published.
+BATCHES = 3
+
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the CSV records as they land, and account for each file."""
-    start = partial(ingest.start_csv_ingest, stream_export(spark, data_dir, CSV_RECORDS))
+    start = partial(ingest.start_csv_ingest, _arriving(spark, data_dir, CSV_RECORDS))
     return _catch_up(spark, start, ingest.FILE_ACCOUNT)
 
 
-def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:
     """The sales, loaded from a stream of order lines."""
-    return _catch_up(spark, _sales(spark, data_dir, []), FACT_SALES).select(*SALE_COLUMNS)
+    return _catch_up(spark, _sales(spark, data_dir, inbox, []), FACT_SALES).select(*SALE_COLUMNS)
 
 
-def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_sales(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:
     """The monthly trend, updated with each batch of order lines."""
     report = sales.MONTHLY_SALES
-    return _catch_up(spark, _sales(spark, data_dir, [report]), report.table)
+    return _catch_up(spark, _sales(spark, data_dir, inbox, [report]), report.table)
 
 
-def state_logistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_logistics(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:
     """Each state's freight share and diagnosis, updated with each batch of order lines."""
     report = sales.STATE_LOGISTICS
-    states = _catch_up(spark, _sales(spark, data_dir, [report]), report.table)
+    states = _catch_up(spark, _sales(spark, data_dir, inbox, [report]), report.table)
     return states.select("state", "lines", "avg_price", "avg_freight", "freight_pct", "diagnosis")
 
 
 def hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct orders of each clock hour."""
-    start = partial(orders.start_hourly_orders, stream_export(spark, data_dir, ORDERS))
+    start = partial(orders.start_hourly_orders, _arriving(spark, data_dir, ORDERS))
     return _catch_up(spark, start, orders.HOURLY_ORDERS)
 
 
-def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_buyers(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:
     """The people who have come back, recognised as their orders arrive."""
     customers = Dimensions.of(export_dimensions(spark, data_dir)).dim_customer
-    start = partial(orders.start_repeat_buyers, stream_export(spark, data_dir, ORDERS), customers)
+    arriving = _arriving(spark, inbox or data_dir, ORDERS)
+    start = partial(orders.start_repeat_buyers, arriving, customers)
     return _catch_up(spark, start, orders.REPEAT_BUYERS)
 
 
 def order_line_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines paired with their orders while both feeds arrive."""
-    feeds = (stream_export(spark, data_dir, feed) for feed in (ORDER_ITEMS, ORDERS))
+    feeds = (_arriving(spark, data_dir, feed) for feed in (ORDER_ITEMS, ORDERS))
     return _catch_up(spark, partial(orders.start_order_line_join, *feeds), orders.MATCHED_LINES)
 
 
+def _arriving(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    files = len(read_export(spark, folder, table).inputFiles())
+    return stream_export(spark, folder, table, files_per_batch=math.ceil(files / BATCHES))
+
+
 def _sales(
-    spark: SparkSession, data_dir: str, reports: Sequence[sales.LiveReport]
+    spark: SparkSession, data_dir: str, inbox: str | None, reports: Sequence[sales.LiveReport]
 ) -> Callable[[str], StreamingQuery]:
     return partial(
         sales.start_sales,
-        stream_export(spark, data_dir, ORDER_ITEMS),
+        _arriving(spark, inbox or data_dir, ORDER_ITEMS),
         staged_export(spark, data_dir, ORDERS),
         Dimensions.of(export_dimensions(spark, data_dir)),
         reports=reports,

@@ -163,11 +163,9 @@ def test_products_bought_far_apart_still_lead_to_offers(spark):
     histories = {f"fan{n}": ["tent", f"own{n}a", f"own{n}b", "pegs"] for n in range(3)}
     histories |= {f"other{n}": ["soap"] for n in range(9)} | {"new": ["tent"]}
     rows = [
-        {
-            "customer_unique_id": person, "product_id": product_id, "purchase_date": f"202{year}-01-01"
-        }
+        {"customer_unique_id": person, "product_id": bought, "purchase_date": f"202{year}-01-01"}
         for person, products in histories.items()
-        for year, product_id in enumerate(products)
+        for year, bought in enumerate(products)
     ]
     offers = next_purchase_offers(warehouse_with(spark, rows).sales, k=1)
     assert ("new", 1, "pegs") in rows_of(offers)
