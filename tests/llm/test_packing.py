@@ -116,11 +116,11 @@ def test_by_default_every_window_mirrors_the_corpus(pieces):
 def test_a_mixture_holds_until_a_source_runs_out_and_deficits_do_not_pile_up(spark, rows):
     mixture = {"web": 1, "books": 1, "code": 1}
     listed = documents(spark, [row for row in rows if row[2] in mixture])
-    packed = pack(listed, tokenizer_file(), 100, mixture).toPandas()
+    packed = pack(listed, tokenizer_file(), 80, mixture).toPandas()
     counts = packed.pivot_table("length", "sequence_id", "source", "sum", fill_value=0)
-    mixed = counts[: counts.sum().min() * 3 // 100]
+    mixed = counts[: counts.sum().min() * 3 // 80]
     assert len(mixed) > 100
-    assert (mixed - 100 / 3).cumsum().abs().max().max() < 3
+    assert (mixed - 80 / 3).cumsum().abs().max().max() < 3
 
 
 def test_partitioning_does_not_matter(spark, rows, pieces):
