@@ -49,7 +49,7 @@ def examples(spark, seed, count):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_url_model(examples(spark, 1, 600), max_examples=400)
+    return fit_url_model(examples(spark, 1, 5000), max_examples=4000, trees=8)
 
 
 def test_the_longest_fitting_rule_decides(spark):
