@@ -65,7 +65,8 @@ def test_the_winner_of_a_key_does_not_depend_on_partitioning(large, partitions,
     assert rows_of(first_per_key(accepted(given), ["k"], ascending(["v"]))) == winners
     hot = list(large.sql("SELECT xxhash64('k')").first()) if is_hot else []
     judged = refuse_repeats(given, ["k"], ascending(["v"]), hot)
-    assert final_plan(judged).count("Exchange hashpartitioning") == 1 + is_hot
+    shuffles = final_plan(judged).count("Exchange hashpartitioning")
+    assert shuffles == (0 if partitions == 1 else 1 + is_hot)
     assert rows_of(accepted(judged)) == winners
     reasons = Counter(row.reason for row in judged.collect())
     assert reasons == {None: 2, "invalid": 1, "repeated_key": 59}
