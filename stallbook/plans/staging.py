@@ -92,6 +92,8 @@ def screen_shape(typed: DataFrame) -> DataFrame:
 
 def screen_records(records: DataFrame, feed: Table, blanks: Blanks = "zero") -> DataFrame:
     """Type a feed's records, accept those that `stage` would keep, and give the others a reason."""
+    # A filter is not pushed below a sample, so the other feeds are left out first.
+    records = records.where(F.col("feed") == feed.name)
     typed = partial(feed_records, feed=feed, blanks=blanks)
     reasons = {"too_long": too_long(feed), "null_key": null_key(feed)}
     screened = refuse(screen_shape(typed(records)), reasons)
