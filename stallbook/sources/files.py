@@ -147,7 +147,20 @@ def digest(text: str) -> str:
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """Identify an input by the names, sizes and modification times of its files."""
-    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    stamps = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
-    return digest(str(tuple(*stamps.collect())))
+    """Identify an input by the names, sizes and modification times of its files.
+
+    A folder may hold any number of files, so Spark sums those up. A single file needs no job.
+    """
+    stamps, folders = [], []
+    for path in paths:
+        system, located = _locate(spark, path)
+        if system.isFile(located):
+            file = system.getFileStatus(located)
+            stamps.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        else:
+            folders.append(path)
+    if folders:
+        listing = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        summed = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
+        stamps.append(tuple(*summed.collect()))
+    return digest(str(stamps))

@@ -182,3 +182,12 @@ def test_the_catalog_hides_a_superseded_file_of_a_folder_still_in_use(spark, sto
 def test_a_database_name_cannot_carry_sql(store):
     with pytest.raises(ValueError, match="database name"):
         catalog.create_tables(store, "shop LOCATION '/'", [DIM_SELLER])
+
+
+def test_a_single_file_is_identified_without_a_job(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark), "read", None)
+    file, seen = tmp_path / "feed.csv", []
+    for text in ("one", "one more"):
+        file.write_text(text)
+        seen += [files.fingerprint(spark, [str(file)]) for _ in range(2)]
+    assert seen[0] == seen[1] != seen[2] == seen[3]
