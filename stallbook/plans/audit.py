@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from fractions import Fraction
 from functools import reduce
@@ -64,11 +65,18 @@ def audit_sales(sales: DataFrame, lines: DataFrame, dims: Dimensions) -> Audit:
     return Audit(staged_rows, loaded_rows, faults + dangling_ids)
 
 
-def write_sales(store: Store, lines: DataFrame, orders: DataFrame, dims: Dimensions) -> Audit:
+def write_sales(
+    store: Store,
+    lines: DataFrame,
+    orders: DataFrame,
+    dims: Dimensions,
+    hot: Sequence[int] | None = None,
+) -> Audit:
     """Replace the fact and its rejected lines, unpublished, and audit what was written."""
     store.create(FACT_SALES, REJECTED_LINES)
     store.clear(FACT_SALES.name, REJECTED_LINES.name)
-    store.append_screened(FACT_SALES.name, REJECTED_LINES.name, screen_lines(lines, orders, dims))
+    screened = screen_lines(lines, orders, dims, hot)
+    store.append_screened(FACT_SALES.name, REJECTED_LINES.name, screened)
     return audit_sales(store.read(FACT_SALES.name), lines, dims)
 
 

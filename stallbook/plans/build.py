@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from stallbook.plans import database
 from stallbook.plans.audit import Audit, write_sales
 from stallbook.plans.dimensions import load_dimensions
+from stallbook.plans.fact import hot_ids
 from stallbook.plans.staging import (
     Staged,
     delivery_id,
@@ -191,14 +192,19 @@ class _Build:
         self.warehouse = warehouse
         self.source = source
         self.stages = Store(warehouse.spark, f"{warehouse.root}/_builds/{source}")
+        self.hot: list[int] | None = None
 
     def stage_orders(self, staging: Store, staged: Staged) -> None:
-        """Store the two feeds that are read more than once; the rest are staged on the way."""
+        """Store the two feeds that are read more than once, and look for their hot keys.
+
+        The other feeds are staged on their way into the dimensions.
+        """
         if ORDERS.name in staging or FACT_SALES.name in self.stages:
             return
         writes = [partial(staging.replace, f.name, staged(f)) for f in (ORDER_ITEMS, ORDERS)]
         together(staging.spark, writes)
         staging.publish()
+        self.hot = hot_ids(staging.read(ORDER_ITEMS.name), staging.read(ORDERS.name))
 
     def write_dimensions(self, staged: Staged) -> None:
         if not self.stages.version:
@@ -213,7 +219,7 @@ class _Build:
     def write_fact(self, staging: Store) -> None:
         if FACT_SALES.name not in self.stages:
             lines, orders = staging.read(ORDER_ITEMS.name), staging.read(ORDERS.name)
-            audit = write_sales(self.stages, lines, orders, Dimensions.of(self.stages))
+            audit = write_sales(self.stages, lines, orders, Dimensions.of(self.stages), self.hot)
             self.stages.publish(audit=asdict(audit))
 
     def commit(self, max_loss: float | None) -> None:
