@@ -165,8 +165,10 @@ def load_staging(
     The files go to `location`, by default a folder under `spark.sql.warehouse.dir`.
     """
     location = location or catalog.default_location(spark, database)
-    catalog.create_tables(Store(spark, location), database, STAGING_TABLES)
-    staging = stage_delivery(spark, input_dir, location, blanks)
+    catalog.require_plain(database)
+    declare = partial(catalog.create_tables, Store(spark, location), database, STAGING_TABLES)
+    load = partial(stage_delivery, spark, input_dir, location, blanks)
+    _, staging = together(spark, [declare, load])
     catalog.point_tables_at(staging, database, STAGING_TABLES)
     return staging
 

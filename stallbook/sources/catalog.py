@@ -28,10 +28,15 @@ def default_location(spark: SparkSession, database: str) -> str:
     return f"{home}/{database}"
 
 
+def require_plain(database: str) -> None:
+    if not re.fullmatch(r"[A-Za-z_]\w*", database, re.ASCII):
+        raise ValueError(f"A database name has letters, digits and underscores only: {database!r}")
+
+
 def create_tables(store: Store, database: str, tables: Sequence[Table]) -> None:
     """Create the database and its empty tables, leaving alone whatever exists."""
     spark, home = store.spark, f"{store.root}/_catalog"
-    _require_plain(database)
+    require_plain(database)
 
     def create(table: Table) -> None:
         name = f"{database}.{table.name}"
@@ -56,7 +61,7 @@ def point_tables_at(store: Store, database: str, tables: Sequence[Table]) -> Non
     """Switch the database's tables, all at once, to the store's published version."""
     spark = store.spark
     load_id = files.digest(str([store.paths(table.name) for table in tables]))
-    _require_plain(database)
+    require_plain(database)
 
     def add_load(table: Table) -> list[str]:
         """A partition is a whole folder, so return what of its files the table no longer has."""
@@ -81,7 +86,7 @@ def point_tables_at(store: Store, database: str, tables: Sequence[Table]) -> Non
 
 def drop_tables(spark: SparkSession, database: str, tables: Sequence[Table]) -> None:
     """Take the tables out of the catalog if they are there. They are external, so no file goes."""
-    _require_plain(database)
+    require_plain(database)
     for table in tables:
         spark.sql(f"DROP VIEW IF EXISTS {database}.{table.name}")
         spark.sql(f"DROP TABLE IF EXISTS {database}.{table.name}_loads")
@@ -98,10 +103,5 @@ def _load(load_id: str, superseded: Sequence[str]) -> str:
     return f"SELECT '{load_id}' AS load_id, CAST(array({names}) AS array<string>) AS superseded"
 
 
-def _require_plain(database: str) -> None:
-    if not re.fullmatch(r"[A-Za-z_]\w*", database, re.ASCII):
-        raise ValueError(f"A database name has letters, digits and underscores only: {database!r}")
-
-
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
