@@ -9,7 +9,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -52,6 +52,9 @@ _MAX_CONCURRENT_JOBS = 10
 _folder_locks: dict[str, threading.Lock] = {}
 _application_roots: dict[str, str] = {}
 _root_lock = threading.Lock()
+# For each changed setting of a session: its own value, then that of each block still running.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_settings_lock = threading.Lock()
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -69,18 +72,14 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Run a block under other session settings."""
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
+    """Run a block under other session settings.
+
+    Blocks of several threads may end in any order; the last one restores the session's own values.
+    """
+    with ExitStack() as stack:
+        for key, value in changes.items():
+            stack.enter_context(_overridden(spark, key, value))
         yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
 
 
 def on_one_machine(spark: SparkSession) -> bool:
@@ -162,6 +161,28 @@ def together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     return [step.result() for step in running]
 
 
+@contextmanager
+def _overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _settings_lock:
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        layers = _overrides.setdefault((spark, key), {None: before})
+        layers[block] = value
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            del layers[block]
+            *earlier, latest = layers.values()
+            if not earlier:
+                del _overrides[spark, key]
+            if latest is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, latest)
+
+
 def _application_root(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _root_lock:

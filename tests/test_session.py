@@ -33,6 +33,16 @@ def test_defaults_yield_to_configured_settings(spark):
         assert start_session().conf.get(key) == "false"
 
 
+def test_overlapping_blocks_restore_a_setting_in_any_order(spark):
+    key = "stallbook.test.setting"
+    first, second = (settings(spark, {key: value}) for value in ("first", "second"))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key, None) == "second"
+    assert spark.conf.get(key, None) is None
+
+
 def test_the_configured_folder_is_used():
     spark = session_on("yarn", "hdfs:///scratch/")
     assert scratch_folder(spark, "job").startswith("hdfs:///scratch/stallbook-")
