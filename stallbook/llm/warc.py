@@ -1,6 +1,7 @@
 """Writing pages as sharded WARC archives whose bytes depend on the pages alone, and reading them.
 
-Pages are range-sorted by id, a task writes each range, and a file ends when the next record would
+Pages are range-sorted by id and then by a hash of their content, so that even one id with many
+pages is spread over shards. A task writes each range, and a file ends when the next record would
 take it over a compressed size. A file gets its name only when it is complete, and counts only once
 the manifest lists it. A retried task writes the same bytes under the same names.
 """
@@ -56,6 +57,7 @@ _RECORDS = pa.schema(
         "file": pa.string(),
     }
 )
+_POSITION = np.dtype([("page_id", np.int64), ("content", np.int64)])
 _HEADER_BYTES = 500
 _SAMPLES_PER_SHARD = 50
 _BATCH_BYTES = 4 << 20
@@ -86,18 +88,17 @@ def write_warc(
     if _committed_manifest(spark, folder):
         raise FileExistsError(f"{folder} already holds an archive")
     pages = pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("payload"))
-    index = stored(
-        pages.selectExpr("page_id", "url", "sha2(payload, 256) digest", "length(payload) size"),
-        "page-digests",
-    )
+    pages = pages.withColumn("content", F.xxhash64("payload"))
+    described = pages.withColumns({"digest": F.sha2("payload", 256), "size": F.length("payload")})
+    index = stored(described.drop("payload"), "page-digests")
     # Notes about revisits sort just ahead of their pages, so payloads are shuffled only once.
     notes = _revisits(index.where(F.col("size") >= min_revisit_bytes))
     bounds = _range_bounds(index, shards)
     in_order = (
         pages.unionByName(notes, allowMissingColumns=True)
-        .withColumn("shard", _shard_of(F.col("page_id"), bounds))
+        .withColumn("shard", _shard_of(bounds))
         .repartitionById(len(bounds) + 1, "shard")
-        .sortWithinPartitions("page_id", "payload", "url")
+        .sortWithinPartitions("page_id", "content", "payload", "url")
     )
     writer = partial(_write_shards, folder=folder, file_bytes=file_bytes, date=date)
     written = in_order.mapInArrow(writer, from_arrow_schema(_MANIFEST))
@@ -134,37 +135,44 @@ def _committed_manifest(spark: SparkSession, folder: str) -> str | None:
 
 
 def _revisits(index: DataFrame) -> DataFrame:
-    """(page_id, digest, original) for each page whose payload a smaller id has too."""
+    """(page_id, content, digest, original) for each page whose payload a smaller id has too."""
     index = index.where("page_id IS NOT NULL")
     originals = index.groupBy("digest").agg(
         F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies")
     )
     copies = salted_join(index, originals.where("copies > 1"), "digest", hot_keys(index, "digest"))
-    return copies.where("page_id > original.page_id").select("page_id", "digest", "original")
+    later = copies.where("page_id > original.page_id")
+    return later.select("page_id", "content", "digest", "original")
+
+
+def _position() -> list[Column]:
+    """Where a page lies in the order of the archive, as two numbers that are never null."""
+    return [F.coalesce("page_id", F.lit(-(2**63))), F.col("content")]
 
 
-def _range_bounds(index: DataFrame, shards: int | None) -> list[int]:
-    """The ids that part shards of about equal bytes.
+def _range_bounds(index: DataFrame, shards: int | None) -> list[tuple[int, int]]:
+    """The positions that part shards of about equal bytes.
 
     Spark's own range partitioning samples differently on each run. This sample is drawn by hash,
     with a chance in proportion to a page's size.
     """
     weight = F.col("size") + _HEADER_BYTES
     shards = shards or math.isqrt((index.agg(F.sum(weight)).first()[0] or 0) >> 20) + 1
-    draw = F.shiftrightunsigned(F.xxhash64("page_id"), 1) / weight
-    sample = index.where("page_id IS NOT NULL").orderBy(draw, "page_id").select("page_id")
-    ids = sorted(page_id for (page_id,) in sample.take(shards * _SAMPLES_PER_SHARD))
-    return sorted({ids[len(ids) * cut // shards] for cut in range(1, shards)}) if ids else []
+    draw = F.shiftrightunsigned(F.xxhash64(*_position()), 1) / weight
+    sample = index.orderBy(draw, *_position()).select(*_position())
+    seen = sorted(map(tuple, sample.take(shards * _SAMPLES_PER_SHARD)))
+    return sorted({seen[len(seen) * cut // shards] for cut in range(1, shards)}) if seen else []
 
 
-def _shard_of(page_id: Column, bounds: list[int]) -> Column:
-    cuts = np.array(bounds, np.int64)
+def _shard_of(bounds: list[tuple[int, int]]) -> Column:
+    cuts = np.array(bounds, _POSITION)
 
     @F.arrow_udf("int")
-    def search(ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(cuts, ids.fill_null(-(2**63)).to_numpy()), pa.int32())
+    def search(ids: pa.Array, contents: pa.Array) -> pa.Array:
+        positions = np.rec.fromarrays([ids.to_numpy(), contents.to_numpy()], _POSITION)
+        return pa.array(np.searchsorted(cuts, positions), pa.int32())
 
-    return search(page_id)
+    return search(*_position())
 
 
 def _write_shards(
@@ -198,7 +206,7 @@ def _write_shards(
 
 def _members(rows: Iterable[dict], date: str) -> Iterator[tuple[int | None, bytes]]:
     """Each page's id and record, as a gzip member of its own so that readers can seek to it."""
-    for page_id, own in groupby(rows, itemgetter("page_id")):
+    for (page_id, _), own in groupby(rows, itemgetter("page_id", "content")):
         originals, repeats = {}, Counter()
         for row in own:
             if row["original"]:

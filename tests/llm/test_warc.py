@@ -81,6 +81,19 @@ def test_files_are_sorted_rolled_and_listed(spark, folder):
     assert members == listed[0].records + 1
 
 
+@pytest.mark.parametrize("page_id", [7, None])
+def test_the_pages_of_one_id_are_spread_over_the_shards(spark, tmp_path, page_id):
+    texts = [f"{number:03d} " * 30 for number in range(120)]
+    rows = [(page_id, None, text) for text in texts] + [(1, None, text) for text in texts[::10]]
+    listed = write_warc(frame(spark, rows).coalesce(2), str(tmp_path), shards=4).collect()
+    assert len(listed) == 4 and max(row.records for row in listed) < 40
+
+    revisits = read_warc(spark, str(tmp_path)).where("record_type = 'revisit'")
+    expected = [(7, 1, hashlib.sha256(text.encode()).hexdigest()) for text in texts[::10]]
+    found = rows_of(revisits, "page_id", "refers_to", "payload_digest")
+    assert found == (in_order(expected) if page_id else [])
+
+
 def test_an_interrupted_write_shows_nothing_and_ends_in_the_same_bytes(
     spark, folder, tmp_path, monkeypatch
 ):
