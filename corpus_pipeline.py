@@ -35,8 +35,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out passages of the folder's benchmark, and drop documents that are mostly such."""
-    clean = decontamination.decontaminate(docs, read_table(spark, data_dir, "benchmark"))
-    return clean.withColumn("n_chars", F.length("text").cast("long"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.decontaminate(docs, benchmark, length_column="n_chars")
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -132,19 +132,29 @@ def find_overlaps(
 
 
 def decontaminate(
-    documents: DataFrame, benchmark: DataFrame, max_hit_share: float = 0.5, **limits: float
+    documents: DataFrame,
+    benchmark: DataFrame,
+    max_hit_share: float = 0.5,
+    length_column: str | None = None,
+    **limits: float,
 ) -> DataFrame:
     """The documents with the spans that `find_overlaps` reports cut out of their `text`.
 
-    A document in which more than `max_hit_share` of the words are hit goes altogether. Texts
-    without hits, null ones included, and all other columns stay as they are.
+    A document in which more than `max_hit_share` of the words are hit goes altogether. Spans are
+    judged on the input, not on what is left. If the table has a `length_column`, a cut text's
+    characters are counted anew there. Rows without hits, null texts included, and all other
+    columns stay as they are.
     """
     rows = documents.select(F.struct("*").alias("document"), "doc_id", "text")
     found = find_overlaps(rows, benchmark, **limits)
-    text = F.coalesce(F.col("overlap.remainder").cast("string"), "text")
+    remainder, document = F.col("overlap.remainder").cast("string"), F.col("document")
+    cut = document.withField("text", F.coalesce(remainder, "text"))
+    if length_column in documents.columns:
+        length = F.length(remainder).cast(documents.schema[length_column].dataType)
+        cut = cut.withField(length_column, F.coalesce(length, document[length_column]))
     return (
         found.where(F.col("overlap.n_hit") <= max_hit_share * F.col("overlap.n_words"))
-        .select(F.col("document").withField("text", text).alias("document"))
+        .select(cut.alias("document"))
         .select("document.*")
     )
 

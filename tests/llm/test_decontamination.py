@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from stallbook.llm.automaton import SuffixAutomaton
 from stallbook.llm.decontamination import ItemIndex, decontaminate, find_overlaps
 from tests.llm.corpora import ODD_ROWS, documents, prose
-from tests.support import in_order, rows_of
+from tests.support import final_plan, in_order, rows_of
 
 BENCHMARK = "item_id long, text string"
 LETTERS = st.text("abc", max_size=14)
@@ -100,6 +100,17 @@ def test_spans_are_cut_and_mostly_copied_documents_go(spark):
     ]
 
 
+def test_only_cut_texts_are_counted_anew_and_each_is_scanned_once(spark):
+    benchmark = spark.createDataFrame([(1, "two plus two")], BENCHMARK).coalesce(1)
+    plain = documents(spark, [(1, "é is not two plus two"), (2, "untouched"), (3, None)])
+    counted = plain.selectExpr("*", "-1 AS n_chars")
+    clean = decontaminate(counted, benchmark, length_column="n_chars")
+    assert clean.dtypes == counted.dtypes
+    assert rows_of(clean, "doc_id", "n_chars") == [(1, 9), (2, -1), (3, -1)]
+    assert final_plan(clean).count("ArrowEvalPython") == 1
+    assert decontaminate(plain, benchmark, length_column="n_chars").columns == plain.columns
+
+
 def test_either_table_may_be_empty(spark):
     none = spark.createDataFrame([], BENCHMARK).coalesce(1)
     assert rows_of(find_overlaps(documents(spark, [(1, "a b")]), none), "overlap.n_hit") == [(0,)]
