@@ -129,9 +129,9 @@ def _digest(data: Column) -> Column:
     return F.unhex(F.substring(F.sha2(data, 256), 1, 32))
 
 
-def _mark(batches: Iterable[pa.RecordBatch], min_bytes: int, reach: int) -> Iterator[
-    pa.RecordBatch
-]:
+def _mark(
+    batches: Iterable[pa.RecordBatch], min_bytes: int, reach: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [anchors.segments(data.as_py(), min_bytes, reach) for data in batch["data"]]
         owner = np.repeat(np.arange(len(found)), list(map(len, found)))
