@@ -11,6 +11,7 @@ this is DataFrame code; no row enters Python.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable
 from functools import partial
@@ -68,8 +69,10 @@ def start_dedup(
         # Both branches below read this narrow exchange, so each text is hashed once.
         .repartition(*_LOCATOR)
     )
-    # The batch's logged start time comes first, so that a later arrival never displaces an entry.
-    first = F.min(F.struct("since", "doc_id", *_LOCATOR)).alias("first")
+    # A later arrival must not displace an entry. Within a run, the batches' logged times see to
+    # that. Runs go by the batch that they resume after, as each may have a clock of its own.
+    run = F.lit(Store(spark, location).notes.get("batch", -1)).cast("long").alias("run")
+    first = F.min(F.struct(run, "since", "doc_id", *_LOCATOR)).alias("first")
     state = arrivals.withColumn("since", F.current_timestamp()).groupBy("digest").agg(first)
     writer = (
         state.unionByName(arrivals, allowMissingColumns=True)
@@ -107,18 +110,22 @@ def duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def find_duplicates(spark: SparkSession, source: str) -> DataFrame:
+def find_duplicates(spark: SparkSession, source: str, batches: int = 3) -> DataFrame:
     """Stream all that `source` holds now through fresh state, and return its `duplicate_groups`.
 
+    The files are taken in up to so many `batches`, which never changes the result. More of them
+    mean smaller commits of the state, but earlier files are read again to check each one's hits.
+
     A null text equals an empty one, repeated rows are copies of each other, and columns other than
     `doc_id` and `text` are not read. An empty table gives no rows.
     """
     location = scratch_folder(spark, "dedup")
-    start_dedup(spark, source, location).awaitTermination()
+    files_per_batch = math.ceil(len(spark.read.parquet(source).inputFiles()) / batches)
+    start_dedup(spark, source, location, files_per_batch=files_per_batch).awaitTermination()
     return duplicate_groups(spark, location)
 
 
-def drop_duplicates(documents: DataFrame) -> DataFrame:
+def drop_duplicates(documents: DataFrame, batches: int = 1) -> DataFrame:
     """The rows that `find_duplicates` keeps, with all their columns unchanged."""
     spark = documents.sparkSession
     source = scratch_folder(spark, "arrivals")
@@ -128,7 +135,8 @@ def drop_duplicates(documents: DataFrame) -> DataFrame:
         for place, name in enumerate(documents.columns)
     ]
     documents.toDF(*names).write.parquet(source, compression="zstd")
-    copies = stored(find_duplicates(spark, source).where("NOT kept").select(_LOCATOR), "copies")
+    groups = find_duplicates(spark, source, batches)
+    copies = stored(groups.where("NOT kept").select(_LOCATOR), "copies")
     kept = _located(spark.read.parquet(source)).join(
         broadcast_if_few(copies), _LOCATOR, "left_anti"
     )
@@ -172,7 +180,7 @@ def _to_compare(hits: DataFrame) -> DataFrame:
 def _collisions(wanted: DataFrame, schema: StructType) -> DataFrame:
     """(file, row, variant) of the hits whose full text is not that of their first document."""
     # Only the files with a wanted row are read. Spark needs their names to plan any scan.
-    paths = [unquote(file) for (file,) in wanted.select("file").distinct().collect()]
+    paths = [_escaped(unquote(file)) for (file,) in wanted.select("file").distinct().collect()]
     none = wanted.selectExpr(*_LOCATOR, "string(NULL) AS variant").limit(0)
     if not paths:
         return none
@@ -192,6 +200,11 @@ def _located(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "_metadata.file_path AS file", "_metadata.row_index AS row")
 
 
+def _escaped(path: str) -> str:
+    """Spark reads every path as a pattern, in which these characters would mean something."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _as_pattern(source: str) -> str:
     """A pattern that matches just `source`, as a stream accepts a single file only in that form."""
     return re.sub(r"(\w)/*$", r"[\1]", source)

@@ -79,6 +79,28 @@ def test_texts_that_share_only_a_digest_stay_apart(spark, send, tmp_path):
     ]
 
 
+def test_a_restart_under_a_lagging_clock_keeps_the_first_id(spark, send, tmp_path, monkeypatch):
+    send([(5, "a")])
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.timestamp_seconds(F.lit(0)))
+    send([(1, "a")])
+    sightings = Store(spark, str(tmp_path / "out")).read(exact_dedup.SIGHTINGS)
+    assert rows_of(sightings, "doc_id", "first_id", "is_copy") == [(1, 5, True), (5, 5, False)]
+
+
+def test_a_backlog_is_worked_off_in_batches_whatever_its_files_are_called(
+    spark, tmp_path, monkeypatch
+):
+    inbox = tmp_path / "backlog"
+    inbox.mkdir()
+    for doc_id, name in enumerate(["part[1]", "{a,b}", "50% + more"]):
+        pq.write_table(pa.table({"doc_id": [doc_id], "text": ["a"]}), inbox / f"{name}.parquet")
+    monkeypatch.setattr(exact_dedup, "scratch_folder", lambda *_: str(tmp_path / "out"))
+
+    found = exact_dedup.find_duplicates(spark, str(inbox))
+    assert rows_of(found, "doc_id", "keep_id", "group_size") == [(0, 0, 3), (1, 0, 3), (2, 0, 3)]
+    assert Store(spark, str(tmp_path / "out")).notes["batch"] == 2
+
+
 def test_exactly_one_row_of_each_text_stays(spark):
     long = "word " * 200_000
     rows = [*ODD_ROWS, (1, long + "a"), (2, long + "b"), (3, long + "\na"), (None, "one  id")]
