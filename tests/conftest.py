@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from stallbook.plans.build import export_store, warehouse_of
-from stallbook.session import start_session
+from stallbook.session import settings, start_session
 from stallbook.sources.store import Store
 from tests.markets import TINY, dirty_market, write_market
 
@@ -78,3 +78,11 @@ def tiny_store(spark, tiny_dir, tmp_path):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "a store"))
+
+
+@pytest.fixture
+def as_if_many(spark, monkeypatch):
+    """Treat a table of over a hundred rows as one of millions."""
+    monkeypatch.setattr("stallbook.operators.joins._BROADCAST_ROWS", 100)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -59,6 +60,40 @@ def final_plan(frame):
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+def bytes_shuffled(spark, action):
+    """What an action's jobs shuffle. One that runs a stream returns it, and that is measured."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        group = getattr(action(), "runId", group)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, records = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(records.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
+def many_lines(spark, count, number=1):
+    """Line `number` of so many made-up orders, whose ids do not compress."""
+    return spark.range(count, numPartitions=1).selectExpr(
+        "left(sha2(string(id), 256), 50) AS order_id",
+        f"{number} AS order_item_id",
+        "'p1' AS product_id",
+        "'s1' AS seller_id",
+        "TIMESTAMP_NTZ '2023-01-02' AS shipping_limit_date",
+        "CAST(id AS decimal(10,2)) AS price",
+        "CAST(NULL AS decimal(10,2)) AS freight_value",
+    )
+
+
+def one_shuffle_of(rows):
+    """The bytes that it takes to shuffle all `rows` once."""
+    writer = rows.repartition(2, *rows.columns).write.format("noop").mode("append")
+    return bytes_shuffled(rows.sparkSession, writer.save)
+
+
 def sql_rows(data_dir, name):
     """The rows of one of the library's SQL statements, as a pandas DataFrame."""
     with duckdb_over(data_dir) as connection:
