@@ -7,6 +7,7 @@ whenever it comes, so a late line can replace a stored sale or withdraw it.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -15,11 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.functions.labels import freight_diagnosis
 from stallbook.functions.measures import TOTAL, freight_means, freight_totals
-from stallbook.operators.joins import hot_keys, narrowed
+from stallbook.operators.joins import hot_keys, is_few, narrowed
 from stallbook.operators.keys import ascending, first_per_key
 from stallbook.operators.rules import accepted, refused
+from stallbook.operators.sieve import overlap
 from stallbook.plans.fact import order_headers, screen_with_headers
-from stallbook.plans.staging import stage
+from stallbook.plans.staging import stage_stored
 from stallbook.reports.regions import FEW_LINES
 from stallbook.reports.sales import sales_by_month
 from stallbook.schema import FACT_SALES, MONEY, ORDER_ITEMS, REJECTED_LINES, Field, Table
@@ -102,17 +104,20 @@ def start_sales(
     headers = stored(order_headers(orders, dims, hot_keys(orders, "customer_id")), "order-headers")
 
     def apply(store: Store, batch: DataFrame) -> None:
-        with (
-            store.scratch(stage(batch, ORDER_ITEMS)) as arrived,
-            store.scratch(narrowed(headers, arrived, "order_id")) as own_headers,
-        ):
+        with ExitStack() as scratches:
+            arrived = scratches.enter_context(store.scratch(stage_stored(batch, ORDER_ITEMS)))
+            own_headers, own_dims = headers, dims
+            # Narrowing a table to a large batch would shuffle it once more than joining it does.
+            if is_few(arrived):
+                wanted = narrowed(headers, arrived, "order_id")
+                own_headers = scratches.enter_context(store.scratch(wanted))
+                own_dims = replace(
+                    dims,
+                    dim_product=narrowed(dims.dim_product, arrived, "product_id"),
+                    dim_seller=narrowed(dims.dim_seller, arrived, "seller_id"),
+                )
             # A line's order fixes its month, so a stored rival can lie in no other.
             winners, lost = _displace(store, arrived, months_of(own_headers, "purchase_date"))
-            own_dims = replace(
-                dims,
-                dim_product=narrowed(dims.dim_product, arrived, "product_id"),
-                dim_seller=narrowed(dims.dim_seller, arrived, "seller_id"),
-            )
             hot = hot_keys(arrived, "order_id", "product_id", "seller_id")
             screened = screen_with_headers(winners, own_headers, own_dims, hot)
             gained = store.append_screened(FACT_SALES.name, REJECTED_LINES.name, screened)
@@ -133,11 +138,10 @@ def _displace(store: Store, arrived: DataFrame, months: Months) -> tuple[DataFra
     if not store.paths(FACT_SALES.name, months) and not store.paths(REJECTED_LINES.name):
         return arrived, sales
 
-    held = checkpoint(
-        narrowed(sales.unionByName(rejected, allowMissingColumns=True), arrived, *key)
-    )
+    lines = overlap(arrived, sales.unionByName(rejected, allowMissingColumns=True), key)
+    held = checkpoint(narrowed(lines.rivals, lines.contested, *key))
     rivals = held.selectExpr(*ORDER_ITEMS.columns, "false AS is_new").union(
-        arrived.selectExpr(*ORDER_ITEMS.columns, "true")
+        lines.contested.selectExpr(*ORDER_ITEMS.columns, "true")
     )
     # On a tie the stored line stays, so exact repeats cause no rewriting.
     best = first_per_key(rivals, key, ascending([*ORDER_ITEMS.values, "is_new"]))
@@ -147,4 +151,4 @@ def _displace(store: Store, arrived: DataFrame, months: Months) -> tuple[DataFra
         if not removed.isEmpty():
             with store.scratch(removed.select(*key)) as keys:
                 store.delete(table.name, keys, months)
-    return winners, accepted(losers)
+    return winners.unionByName(lines.new), accepted(losers)
