@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stallbook.operators.joins import broadcast_if_few, hot_keys, matching, narrowed, salted_join
+from stallbook.operators.joins import hot_keys, is_few, matching, narrowed, salted_join
+from stallbook.operators.sieve import distinct_rows, overlap
 from stallbook.schema import FACT_SALES, ORDER_ITEMS, SALE_COLUMNS, TIME, Field, Table
 from stallbook.session import together
 from stallbook.sources.store import Store, months_of
@@ -142,19 +143,27 @@ def start_order_line_join(
 
 
 def _partners(store: Store, table: Table, batch: DataFrame, start: str, end: str) -> DataFrame:
-    """The table's rows for the batch's orders, in the months from any `start` to its `end`."""
+    """The table's rows for the batch's orders, in the months from any `start` to its `end`.
+
+    A large batch gets those months whole, as narrowing them would cost a shuffle of its own.
+    """
     spans = batch.selectExpr(*(f"trunc(date({time}), 'month')" for time in (start, end))).distinct()
     covered = spans.toDF("a", "b").selectExpr("explode(sequence(a, b, INTERVAL 1 MONTH)) AS month")
-    return narrowed(store.read(table.name, months=months_of(covered, "month")), batch, "order_id")
+    within_reach = store.read(table.name, months=months_of(covered, "month"))
+    return narrowed(within_reach, batch, "order_id") if is_few(batch) else within_reach
 
 
 def _append_unseen(store: Store, table: Table, rows: DataFrame) -> DataFrame:
     """Append the distinct rows that the table lacks, and return them."""
-    rows = rows.select(*table.columns).distinct()
-    if not store.paths(table.name):
-        return store.append(table.name, rows)
-    with store.scratch(rows) as batch:
-        # Asked this way round, a small batch is broadcast and the stored table is not shuffled.
-        same_months = store.read(table.name, months=months_of(batch, table.by_month))
-        seen = matching(same_months, broadcast_if_few(batch))
-        return store.append(table.name, matching(batch, seen, "left_anti"))
+    with store.scratch(rows.select(*table.columns)) as batch:
+        unseen = distinct_rows(batch)
+        if store.paths(table.name):
+            same_months = store.read(table.name, months=months_of(batch, table.by_month))
+            _, contested, rivals = overlap(batch, same_months, table.columns)
+            if is_few(contested):
+                # Asked this way round, neither the batch nor the stored table is shuffled.
+                seen = F.broadcast(matching(rivals, F.broadcast(contested)))
+            else:
+                seen = rivals
+            unseen = matching(unseen, seen, "left_anti")
+        return store.append(table.name, unseen)
