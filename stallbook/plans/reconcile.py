@@ -8,10 +8,13 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.functions.measures import TOTAL
+from stallbook.operators.joins import is_few
+from stallbook.operators.sieve import HASH, Sieve, key_hash
 from stallbook.plans.build import build_from_feeds, export_id
-from stallbook.plans.staging import stage
+from stallbook.plans.staging import stage_stored
 from stallbook.schema import FACT_SALES, SALE_COLUMNS, WAREHOUSE_TABLES, Table
 from stallbook.sources import files
 from stallbook.sources.export import read_export
@@ -25,7 +28,8 @@ def rebuild(spark: SparkSession, export_dir: str, deliveries: list[Store], locat
 
     def pooled(feed: Table) -> DataFrame:
         delivered = [delivery.read(feed.name) for delivery in deliveries]
-        return stage(reduce(DataFrame.union, delivered, read_export(spark, export_dir, feed)), feed)
+        received = reduce(DataFrame.union, delivered, read_export(spark, export_dir, feed))
+        return stage_stored(received, feed)
 
     sources = [export_id(spark, export_dir), *(each.notes["source"] for each in deliveries)]
     rebuilt = Store(spark, location)
@@ -49,6 +53,9 @@ def _compare(table: Table, live: DataFrame, rebuilt: DataFrame) -> DataFrame:
     is_fact = table is FACT_SALES
     # What a sale copies from the dimensions is reported there.
     values = [name for name in table.values if not is_fact or name in SALE_COLUMNS]
+    if not is_few(live):
+        unequal = _unequal(table, values, live, rebuilt)
+        live, rebuilt = unequal.caught(live), unequal.caught(rebuilt)
     sides = [
         rows.selectExpr(*table.key, f"struct({', '.join(values)}) AS {side}")
         for side, rows in (("live", live), ("rebuilt", rebuilt))
@@ -66,3 +73,15 @@ def _compare(table: Table, live: DataFrame, rebuilt: DataFrame) -> DataFrame:
         f"if(live IS NULL OR rebuilt IS NULL, NULL, concat_ws(',', {changed})) AS changed_columns",
         f"CAST({gain} AS {TOTAL}) AS revenue_change",
     )
+
+
+def _unequal(table: Table, values: list[str], live: DataFrame, rebuilt: DataFrame) -> Sieve:
+    """The keys of the rows that only one side has, told by 128 bits of each row's SHA-256."""
+    fields = (f"nvl(hex(string({name})), '-')" for name in (*table.key, *values))
+    digest = F.expr(f"unhex(left(sha2(concat_ws(',', {', '.join(fields)}), 256), 32)) AS digest")
+    old, new = (
+        rows.select(key_hash(table.key), digest, F.lit(sign).alias("sign"))
+        for rows, sign in ((live, -1), (rebuilt, 1))
+    )
+    balances = old.union(new).groupBy(HASH, "digest").agg(F.sum("sign").alias("balance"))
+    return Sieve(balances.where("balance <> 0"), table.key)
