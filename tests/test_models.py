@@ -18,7 +18,7 @@ from stallbook.plans.staging import staged_export
 from stallbook.schema import DIM_PRODUCT, PRODUCTS, REVIEWS
 from stallbook.session import settings
 from tests.markets import frame, product, warehouse_with
-from tests.support import AS_IF_LARGE, rows_of, sql_rows
+from tests.support import AS_IF_LARGE, bytes_shuffled, rows_of, sql_rows
 
 CUTOFF = "2023-10-01"
 
@@ -171,6 +171,32 @@ def test_products_bought_far_apart_still_lead_to_offers(spark):
     assert ("new", 1, "pegs") in rows_of(offers)
 
 
+def test_long_ids_change_no_offer_and_stay_out_of_the_large_shuffles(spark):
+    def offered(width):
+        def padded(number):
+            return f"concat(lpad({number}, 3, '0'), left(sha2(string({number}), 512), {width}))"
+
+        history = spark.range(3000, numPartitions=1).selectExpr(
+            f"{padded('id % 300')} AS customer_unique_id",
+            f"{padded('pmod(hash(id), 900)')} AS product_id",
+            "id AS purchase_date",
+            "id AS order_id",
+            "1 AS order_item_id",
+        )
+        found = []
+        shuffled = bytes_shuffled(
+            spark, lambda: found.extend(rows_of(next_purchase_offers(history, k=1)))
+        )
+        return [(person[:3], rank, offer[:3]) for person, rank, offer in found], shuffled
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        (short, few_bytes), (long, more_bytes) = offered(0), offered(97)
+    assert len(short) == 300
+    assert long == short
+    # The two ids of a purchase may be shuffled a few times, but not once for each rule.
+    assert more_bytes - few_bytes < 3 * 3000 * 2 * 97
+
+
 def test_offers_beat_the_best_sellers(spark, large_dir, sales):
     history, later = sales[sales.purchase_date < CUTOFF], sales[sales.purchase_date >= CUTOFF]
     had = history.groupby("customer_unique_id").product_id.agg(set)
