@@ -1,4 +1,6 @@
 import random
+import subprocess
+import sys
 from collections import Counter, defaultdict, deque
 from pathlib import Path
 
@@ -74,6 +76,25 @@ def test_remembering_words_changes_no_id(name, monkeypatch):
     assert encoder.encode(pa.array([b"", b""])).to_pylist() == [b"", b""]
 
 
+def test_an_encoder_leaves_no_freed_memory_with_its_process():
+    script = """
+import pyarrow as pa
+from stallbook.llm.queries import tokenizer_file
+from stallbook.llm.tokens import Encoder
+
+def resident_kb():
+    return int(open("/proc/self/status").read().partition("RssAnon:")[2].split()[0])
+
+encoder = Encoder(open(tokenizer_file(), encoding="utf-8").read())
+encoder.encode(pa.array([b"a b c d " * 1000] * 1000))
+held = resident_kb()
+pa.default_memory_pool().release_unused()
+print(held - resident_kb())
+"""
+    root = Path(__file__).parents[2]
+    assert int(subprocess.check_output([sys.executable, "-c", script], cwd=root)) < 16_000
+
+
 @pytest.fixture(scope="module")
 def rows():
     draw = random.Random(7)
