@@ -118,3 +118,11 @@ def test_anchors_too_large_for_a_task_are_split_without_loss(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_a_shared_passage_goes_by_its_bytes_however_many_words_it_has(spark):
+    draw = random.Random(11)
+    short, long = (" ".join(draw.choices("abcdefgh", k=201))[:size] for size in (399, 400))
+    texts = [f"<{short}>", f"[{short}]", f"<{long}>", f"[{long}]", prose(draw, 300)]
+    cleaned = remove_repeats(documents(spark, list(enumerate(texts)))).orderBy("doc_id")
+    assert [row.kept.decode() for row in cleaned.collect()] == [*texts[:2], "<>", "[]", texts[4]]
