@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.measures import summed
-from stallbook.operators.joins import matching, narrowed
+from stallbook.operators.joins import matching, narrowed, shortlisted
 from stallbook.operators.keys import ascending, first_per_key, refuse_repeats, refuse_stored
 from stallbook.operators.rules import accepted
 from stallbook.plans.database import publish_amendment
@@ -62,7 +62,9 @@ def load_delivery(warehouse: Store, staging: Store) -> None:
     load_dimensions(warehouse, staged_in(staging))
     lines, orders = staging.read(ORDER_ITEMS.name), staging.read(ORDERS.name)
     unseen = refuse_stored(lines, warehouse.read(FACT_SALES.name), FACT_SALES.key)
-    screened = screen_lines(unseen, orders, Dimensions.of(warehouse), hot_ids(lines, orders))
+    wanted = shortlisted(orders, lines, "order_id")
+    dims = Dimensions.of(warehouse).for_lines(lines).for_orders(wanted)
+    screened = screen_lines(unseen, wanted, dims, hot_ids(lines, orders))
     marked = screened.selectExpr("*", f"{len(loaded) + 1} AS delivery", f"{REASON} AS first_reason")
     warehouse.append_screened(FACT_SALES.name, REJECTED_DELIVERY_LINES.name, marked)
     publish_amendment(warehouse, deliveries=[*loaded, delivery])

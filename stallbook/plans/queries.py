@@ -230,7 +230,8 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     before = warehouse.at()
     incremental.load_csv(warehouse, data_dir)
     added = warehouse.read(FACT_SALES.name, since=before)
-    return fact.star_join(added, Dimensions.of(warehouse)).drop("seller_state", "product_weight_g")
+    dims = Dimensions.of(warehouse).for_lines(added).for_orders(added)
+    return fact.star_join(added, dims).drop("seller_state", "product_weight_g")
 
 
 def replay_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

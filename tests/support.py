@@ -88,6 +88,13 @@ def many_lines(spark, count, number=1):
     )
 
 
+def many_orders(spark, count):
+    """The made-up orders of `many_lines`, all of one customer."""
+    return many_lines(spark, count).selectExpr(
+        "order_id", "'c1' AS customer_id", "shipping_limit_date AS order_purchase_timestamp"
+    )
+
+
 def one_shuffle_of(rows):
     """The bytes that it takes to shuffle all `rows` once."""
     writer = rows.repartition(2, *rows.columns).write.format("noop").mode("append")
