@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.measures import summed
-from stallbook.operators.joins import matching, narrowed, shortlisted
+from stallbook.operators.joins import matching, shortlisted
 from stallbook.operators.keys import ascending, first_per_key, refuse_repeats, refuse_stored
 from stallbook.operators.rules import accepted
 from stallbook.plans.database import publish_amendment
@@ -111,10 +111,15 @@ def replay_delivered_lines(warehouse: Store, orders: DataFrame) -> DataFrame:
     return pending.select(*REJECTED_DELIVERY_LINES.columns).join(sold, key, "left")
 
 
-def known_orders(*loads: DataFrame) -> DataFrame:
-    """The staged orders of several loads, each with the row of the earliest load that has one."""
+def known_orders(*loads: DataFrame, for_lines: DataFrame | None = None) -> DataFrame:
+    """The staged orders of several loads, each with the row of the earliest load that has one.
+
+    With `for_lines`, most orders that these lines do not name are left out ahead of the shuffle.
+    """
     marked = [orders.withColumn("load", F.lit(number)) for number, orders in enumerate(loads)]
     every = reduce(DataFrame.unionByName, marked)
+    if for_lines is not None:
+        every = shortlisted(every, for_lines, *ORDERS.key)
     return first_per_key(every, ORDERS.key, ascending(["load"])).drop("load")
 
 
@@ -150,5 +155,7 @@ def _judge_again(
     warehouse: Store, rejected: DataFrame, screened: DataFrame, orders: DataFrame
 ) -> DataFrame:
     """`screen_lines` for stored `rejected` lines, which have been `screened` for their keys."""
-    wanted = checkpoint(narrowed(orders, rejected, "order_id"))
-    return screen_lines(screened, wanted, Dimensions.of(warehouse), hot_ids(rejected, wanted))
+    headers = orders.select("order_id", "customer_id", "order_purchase_timestamp")
+    wanted = checkpoint(shortlisted(headers, rejected, "order_id"))
+    dims = Dimensions.of(warehouse).for_lines(rejected).for_orders(wanted)
+    return screen_lines(screened, wanted, dims, hot_ids(rejected, wanted))

@@ -43,6 +43,8 @@ from stallbook.schema import (
     PRODUCT_CORRECTIONS,
     PRODUCTS,
     REASON,
+    REJECTED_DELIVERY_LINES,
+    REJECTED_LINES,
     REVIEWS,
     SALE_COLUMNS,
     SELLERS,
@@ -238,7 +240,7 @@ def replay_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's rejected lines that become sales after the delivery, with their old reason."""
     warehouse, delivery = _warehouse_and_delivery(spark, data_dir)
     incremental.load_delivery(warehouse, delivery)
-    orders = incremental.known_orders(staged_orders(spark, data_dir), delivery.read(ORDERS.name))
+    orders = _orders_to_replay(warehouse, data_dir, delivery)
     return incremental.replay_rejected_lines(warehouse, orders).select(*SALE_COLUMNS, REASON)
 
 
@@ -256,7 +258,9 @@ def replay_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     for staged in (delivery, followup):
         incremental.load_delivery(warehouse, staged)
         loads.append(staged.read(ORDERS.name))
-    pending = incremental.replay_delivered_lines(warehouse, incremental.known_orders(*loads))
+    waiting = warehouse.read(REJECTED_DELIVERY_LINES.name)
+    orders = incremental.known_orders(*loads, for_lines=waiting)
+    pending = incremental.replay_delivered_lines(warehouse, orders)
     return pending.select(*SALE_COLUMNS, "delivery", "first_reason", REASON)
 
 
@@ -401,7 +405,7 @@ def live_sales_by_date(
     built = warehouse.at()
     incremental.load_delivery(warehouse, delivery)
     loaded = warehouse.at()
-    orders = incremental.known_orders(staged_orders(spark, data_dir), delivery.read(ORDERS.name))
+    orders = _orders_to_replay(warehouse, data_dir, delivery)
     incremental.replay_rejected_lines(warehouse, orders)
     runs = {"built": (None, built), "loaded": (built, loaded), "replayed": (loaded, warehouse)}
     added = [
@@ -441,6 +445,11 @@ def _warehouse_and_delivery(spark: SparkSession, data_dir: str) -> list[Store]:
     )
 
 
+def _orders_to_replay(warehouse: Store, data_dir: str, delivery: Store) -> DataFrame:
+    loads = staged_orders(warehouse.spark, data_dir), delivery.read(ORDERS.name)
+    return incremental.known_orders(*loads, for_lines=warehouse.read(REJECTED_LINES.name))
+
+
 def _row_counts(versions: dict[str, Store], names: list[str]) -> DataFrame:
     """One row per table name, with a column of row counts for each of the labelled versions."""
     counts = [

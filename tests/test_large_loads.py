@@ -48,3 +48,15 @@ def test_stored_keys_are_exact_under_a_full_filter_or_another_type(spark, monkey
     stored = spark.range(0, 900, 3).selectExpr("nullif(id, 600) AS k")
     expected = [*((k, k % 3 == 0) for k in range(299)), (None, False)]
     assert rows_of(flag_stored(batch, stored, ["k"])) == expected
+
+
+def test_a_replay_shuffles_neither_the_stored_tables_nor_all_orders(spark, large_store, ids):
+    waiting, recovered = many_lines(spark, 150, 2), []
+    large_store.replace("rejected_lines", waiting.selectExpr("*", "'no_order' AS reason"))
+    loads = [large_store.append("orders", many_orders(spark, count)) for count in (50, 20_000)]
+    orders = incremental.known_orders(*loads, for_lines=waiting)
+    shuffled = bytes_shuffled(
+        spark, lambda: recovered.append(incremental.replay_rejected_lines(large_store, orders))
+    )
+    assert rows_of(recovered[0], *ORDER_ITEMS.columns) == rows_of(waiting)
+    assert shuffled < one_shuffle_of(ids) / 2
