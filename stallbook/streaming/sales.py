@@ -25,7 +25,7 @@ from stallbook.plans.staging import stage_stored
 from stallbook.reports.regions import FEW_LINES
 from stallbook.reports.sales import sales_by_month
 from stallbook.schema import FACT_SALES, MONEY, ORDER_ITEMS, REJECTED_LINES, Field, Table
-from stallbook.session import checkpoint, stored
+from stallbook.session import checkpoint, stored, stored_by_key
 from stallbook.sources.store import Months, Store, months_of
 from stallbook.streaming import sink
 from stallbook.warehouse import Dimensions
@@ -101,7 +101,7 @@ def start_sales(
 
     `lines` is the unstaged stream and `orders` are the staged orders.
     """
-    headers = stored(order_headers(orders, dims, hot_keys(orders, "customer_id")), "order-headers")
+    headers = _stored_headers(orders, dims)
 
     def apply(store: Store, batch: DataFrame) -> None:
         with ExitStack() as scratches:
@@ -118,8 +118,8 @@ def start_sales(
                 )
             # A line's order fixes its month, so a stored rival can lie in no other.
             winners, lost = _displace(store, arrived, months_of(own_headers, "purchase_date"))
-            hot = hot_keys(arrived, "order_id", "product_id", "seller_id")
-            screened = screen_with_headers(winners, own_headers, own_dims, hot)
+            hot = hot_keys(arrived, "product_id", "seller_id"), hot_keys(arrived, "order_id")
+            screened = screen_with_headers(winners, own_headers, own_dims, *hot)
             gained = store.append_screened(FACT_SALES.name, REJECTED_LINES.name, screened)
         for report in reports:
             report.update(store, gained, lost)
@@ -128,6 +128,14 @@ def start_sales(
     return sink.start(lines, location, tables, apply, interval)
 
 
+def _stored_headers(orders: DataFrame, dims: Dimensions) -> DataFrame:
+    """The `order_headers`. Many are shuffled by order once here, and not again in each batch."""
+    headers = order_headers(orders, dims, hot_keys(orders, "customer_id"))
+    if is_few(orders):
+        return stored(headers, "order-headers")
+    return stored_by_key(headers, "order_id", "order-headers")
+
+
 def _displace(store: Store, arrived: DataFrame, months: Months) -> tuple[DataFrame, DataFrame]:
     """Remove the stored lines that lose to an arrived one.
 
