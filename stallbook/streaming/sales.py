@@ -106,8 +106,6 @@ def start_sales(
     def apply(store: Store, batch: DataFrame) -> None:
         with ExitStack() as scratches:
             arrived = scratches.enter_context(store.scratch(stage_stored(batch, ORDER_ITEMS)))
-            own_headers, own_dims = headers, dims
-            # Narrowing a table to a large batch would shuffle it once more than joining it does.
             if is_few(arrived):
                 wanted = narrowed(headers, arrived, "order_id")
                 own_headers = scratches.enter_context(store.scratch(wanted))
@@ -116,6 +114,8 @@ def start_sales(
                     dim_product=narrowed(dims.dim_product, arrived, "product_id"),
                     dim_seller=narrowed(dims.dim_seller, arrived, "seller_id"),
                 )
+            else:
+                own_headers, own_dims = headers, dims.for_lines(arrived)
             # A line's order fixes its month, so a stored rival can lie in no other.
             winners, lost = _displace(store, arrived, months_of(own_headers, "purchase_date"))
             hot = hot_keys(arrived, "product_id", "seller_id"), hot_keys(arrived, "order_id")

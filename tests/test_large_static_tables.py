@@ -1,6 +1,9 @@
+from dataclasses import replace
+
 import pytest
 
-from stallbook.schema import ORDER_ITEMS
+from stallbook.operators.rules import conform
+from stallbook.schema import DIM_PRODUCT, ORDER_ITEMS
 from stallbook.sources.export import export_path, stream_export
 from stallbook.sources.store import Store
 from stallbook.streaming import sales
@@ -32,3 +35,12 @@ def test_a_large_batch_does_not_shuffle_the_orders(spark, tiny, tmp_path, monkey
     assert as_text(months) == f"2023 1 200 {sum(range(200))}.00"
     assert shuffled < one_shuffle_of(orders) / 2
     assert spark.sql("SHOW TABLES").collect() == tables
+
+
+def test_a_large_batch_does_not_shuffle_the_whole_catalogue(spark, tiny, tmp_path):
+    unsold = conform(many_lines(spark, 20_000).selectExpr("order_id AS product_id"), DIM_PRODUCT)
+    dims = replace(tiny, dim_product=tiny.dim_product.union(unsold))
+    orders = many_orders(spark, 200)
+    states, shuffled = one_batch(spark, tmp_path, orders, dims, sales.STATE_LOGISTICS)
+    assert as_text(states.select("lines", "avg_price")) == "200 99.50"
+    assert shuffled < one_shuffle_of(unsold) / 2
