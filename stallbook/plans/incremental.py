@@ -11,6 +11,7 @@ from stallbook.functions.measures import summed
 from stallbook.operators.joins import matching, shortlisted
 from stallbook.operators.keys import ascending, first_per_key, refuse_repeats, refuse_stored
 from stallbook.operators.rules import accepted
+from stallbook.operators.sieve import overlap
 from stallbook.plans.database import publish_amendment
 from stallbook.plans.dimensions import load_dimensions
 from stallbook.plans.fact import hot_ids, screen_lines
@@ -61,10 +62,10 @@ def load_delivery(warehouse: Store, staging: Store) -> None:
     warehouse.create(FACT_SALES, REJECTED_DELIVERY_LINES)
     load_dimensions(warehouse, staged_in(staging))
     lines, orders = staging.read(ORDER_ITEMS.name), staging.read(ORDERS.name)
-    unseen = refuse_stored(lines, warehouse.read(FACT_SALES.name), FACT_SALES.key)
+    unseen = _refuse_sold(lines, warehouse.read(FACT_SALES.name))
     wanted = shortlisted(orders, lines, "order_id")
     dims = Dimensions.of(warehouse).for_lines(lines).for_orders(wanted)
-    screened = screen_lines(unseen, wanted, dims, hot_ids(lines, orders))
+    screened = screen_lines(unseen, wanted, dims, hot_ids(lines, orders), lines)
     marked = screened.selectExpr("*", f"{len(loaded) + 1} AS delivery", f"{REASON} AS first_reason")
     warehouse.append_screened(FACT_SALES.name, REJECTED_DELIVERY_LINES.name, marked)
     publish_amendment(warehouse, deliveries=[*loaded, delivery])
@@ -151,6 +152,13 @@ def refresh_monthly_sales(warehouse: Store, reports: Store) -> None:
     reports.publish(monthly_sales_as_of=[warehouse.root, warehouse.version])
 
 
+def _refuse_sold(lines: DataFrame, sales: DataFrame) -> DataFrame:
+    """`refuse_stored` for stored lines. Of many, only those that hash like a sale are shuffled."""
+    key = FACT_SALES.key
+    new, contested, _ = overlap(lines, shortlisted(sales, lines, *key), key)
+    return refuse_stored(contested, sales, key).unionByName(new, allowMissingColumns=True)
+
+
 def _judge_again(
     warehouse: Store, rejected: DataFrame, screened: DataFrame, orders: DataFrame
 ) -> DataFrame:
